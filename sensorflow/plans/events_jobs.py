@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import keyed, records, scan, windows
 from sensorflow.plans import defaults
+from sensorflow.plans.reference_sql import EVENT_READINGS_CTE, nan_min
 from sensorflow.sources.tables import read_table
 
 EVENT_ORDER = ["seq", "ts", "temperature", "event_type", "props", "user_id"]
@@ -42,3 +43,24 @@ def events_count_tumbling_min(spark: SparkSession, data_dir: str, block: int = d
     """Minimum of every complete group of three readings per sensor."""
     return keyed.count_tumbling_min(_chunked(spark, data_dir, block), ["id"], ["_chunk"], EVENT_ORDER,
                                     size=defaults.COUNT_WINDOW)
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the jobs return.
+_EVENT_ORDER = "ORDER BY seq, ts, temperature, event_type, props, user_id"
+_EVENT_RUNNING = f"(PARTITION BY id {_EVENT_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+EVENTS_SLIDING_MIN_SQL = EVENT_READINGS_CTE + f"""
+SELECT id, ("timestamp" // 5 - k) * 5 AS window_start, ("timestamp" // 5 - k) * 5 + 15 AS window_end,
+       {nan_min('temperature')} AS min_temperature
+FROM event_readings, range(3) t(k) GROUP BY ALL"""
+
+EVENTS_ROLLING_REDUCE_SQL = EVENT_READINGS_CTE + f""",
+numbered AS (SELECT *, row_number() OVER (PARTITION BY id {_EVENT_ORDER}) AS n FROM event_readings)
+SELECT seq, id, 5 * (n + 1) + min("timestamp" - 5 * greatest(n, 2)) OVER {_EVENT_RUNNING} AS "timestamp",
+       sum(temperature) OVER {_EVENT_RUNNING} AS temperature
+FROM numbered"""
+
+EVENTS_COUNT_TUMBLING_MIN_SQL = EVENT_READINGS_CTE + f""",
+numbered AS (SELECT *, row_number() OVER (PARTITION BY id {_EVENT_ORDER}) AS n FROM event_readings)
+SELECT id, (n - 1) // 3 AS window_no, {nan_min('temperature')} AS min_temperature
+FROM numbered GROUP BY id, (n - 1) // 3 HAVING count(*) = 3"""

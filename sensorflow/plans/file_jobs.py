@@ -15,6 +15,7 @@ from sensorflow.operators import keyed, records, routing, windows
 from sensorflow.operators.records import FILE_ORDER
 from sensorflow.plans import common, defaults
 from sensorflow.plans.common import FILE_CHUNK, TOPIC_KEYS
+from sensorflow.plans.reference_sql import FILE_READINGS_CTE, TOPIC_READINGS_CTE, nan_min
 
 ROUTED_COLUMNS = ["path", "line_no", "id", "timestamp", "temperature", "route"]
 
@@ -108,3 +109,57 @@ def union_file_and_topic_readings(spark: SparkSession, data_dir: str) -> DataFra
     from_files = common.file_readings(spark, data_dir).select(F.lit("file").alias("source"), *cols)
     from_topic = common.topic_readings(spark, data_dir).select(F.lit("topic").alias("source"), *cols)
     return routing.union_all(from_files, from_topic)
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the jobs return.
+_FILE_RUNNING = "(PARTITION BY id ORDER BY path, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_ROUTE = "CASE WHEN temperature > 30 AND NOT isnan(temperature) THEN 'high' ELSE 'low' END"
+
+LAND_SENSOR_FILES_SQL = """
+SELECT path, line_no, min(value) AS value FROM sensor_files GROUP BY path, line_no"""
+
+FILE_INGEST_MANIFEST_SQL = FILE_READINGS_CTE + """,
+raw AS (SELECT path, count(*) AS rows_ FROM sensor_files GROUP BY path)
+SELECT c.path, count(*) AS lines, CAST(floor(any_value(r.rows_) / count(*)) AS BIGINT) AS copies,
+       count(*) FILTER (WHERE line = '') AS blank_lines,
+       count(*) FILTER (WHERE reason IS NULL) AS valid_lines,
+       count(*) FILTER (WHERE line <> '' AND reason IS NOT NULL) AS malformed_lines
+FROM file_classified c JOIN raw r USING (path) GROUP BY c.path"""
+
+ROUTE_HIGH_LOW_SQL = FILE_READINGS_CTE + f"""
+SELECT path, line_no, id, "timestamp", temperature, {_ROUTE} AS route FROM file_readings"""
+
+ROUTE_THEN_UNION_SQL = ROUTE_HIGH_LOW_SQL
+
+CONNECT_STATUS_SQL = FILE_READINGS_CTE + """
+SELECT path, line_no, id, temperature,
+       CASE WHEN temperature > 30 AND NOT isnan(temperature) THEN 'warming' ELSE 'healthy' END AS status
+FROM file_readings"""
+
+ROLLING_REDUCE_FILES_SQL = FILE_READINGS_CTE + f""",
+numbered AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY path, line_no) AS n FROM file_readings)
+SELECT path, line_no, id,
+       5 * (n + 1) + min("timestamp" - 5 * greatest(n, 2)) OVER {_FILE_RUNNING} AS "timestamp",
+       sum(temperature) OVER {_FILE_RUNNING} AS temperature
+FROM numbered"""
+
+COUNT_TUMBLING_MIN_FILES_SQL = FILE_READINGS_CTE + f""",
+numbered AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY path, line_no) AS n FROM file_readings)
+SELECT id, (n - 1) // 3 AS window_no, {nan_min('temperature')} AS min_temperature
+FROM numbered GROUP BY id, (n - 1) // 3 HAVING count(*) = 3"""
+
+COUNT_SLIDING_MIN_FILES_SQL = FILE_READINGS_CTE + f"""
+SELECT path, line_no, id,
+       {nan_min('temperature', ' OVER (PARTITION BY id ORDER BY path, line_no ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)')}
+         AS min_temperature
+FROM file_readings"""
+
+FILES_EVENT_TIME_SLIDING_MIN_SQL = FILE_READINGS_CTE + f"""
+SELECT id, ("timestamp" // 5 - k) * 5 AS window_start, ("timestamp" // 5 - k) * 5 + 15 AS window_end,
+       {nan_min('temperature')} AS min_temperature
+FROM file_readings, range(3) t(k) GROUP BY ALL"""
+
+UNION_FILE_AND_TOPIC_READINGS_SQL = FILE_READINGS_CTE.replace("WITH ", "WITH ", 1) + "," + TOPIC_READINGS_CTE.removeprefix("WITH ") + """
+SELECT 'file' AS source, id, "timestamp", temperature FROM file_readings
+UNION ALL
+SELECT 'topic' AS source, id, "timestamp", temperature FROM topic_readings"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.numbers import java_double_text
 from sensorflow.plans import common, defaults
+from sensorflow.plans.reference_sql import TOPIC_READINGS_CTE
 from sensorflow.sources.tables import read_table
 
 READING = ["id", "timestamp", "temperature"]
@@ -76,3 +77,32 @@ def stale_hash_fields(spark: SparkSession, data_dir: str, hash_name: str = defau
     ids = common.topic_readings(spark, data_dir, deduplicate=False).select(F.col("id").alias("field")).distinct()
     live = _hash(spark, data_dir).where(F.col("hash") == F.lit(hash_name))
     return live.join(ids, "field", "left_anti").select("field", "value")
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the jobs return.
+READINGS_TO_DATABASE_SQL = TOPIC_READINGS_CTE + """
+SELECT id, "timestamp", temperature FROM stored_readings
+UNION ALL
+SELECT id, "timestamp", temperature FROM topic_readings"""
+
+STORED_READINGS_DEDUPE_SQL = """
+SELECT DISTINCT id, "timestamp", temperature FROM stored_readings"""
+
+STORED_READINGS_UPSERT_SQL = TOPIC_READINGS_CTE + """,
+latest AS (
+  SELECT id, "timestamp", arg_max(temperature, (arrived, partition, "offset")) AS temperature
+  FROM topic_readings GROUP BY id, "timestamp")
+SELECT s.id, s."timestamp", s.temperature FROM stored_readings s
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.id = s.id AND l."timestamp" = s."timestamp")
+UNION ALL
+SELECT id, "timestamp", temperature FROM latest"""
+
+IDEMPOTENT_READING_APPEND_SQL = TOPIC_READINGS_CTE + """
+SELECT DISTINCT id, "timestamp", temperature FROM topic_readings t
+WHERE NOT EXISTS (SELECT 1 FROM stored_readings s
+                  WHERE s.id = t.id AND s."timestamp" = t."timestamp"
+                    AND (s.temperature = t.temperature OR (isnan(s.temperature) AND isnan(t.temperature))))"""
+
+STALE_HASH_FIELDS_SQL = TOPIC_READINGS_CTE + """
+SELECT field, value FROM sensor_temp_hash h
+WHERE hash = 'sensor_temp' AND NOT EXISTS (SELECT 1 FROM topic_readings r WHERE r.id = h.field)"""

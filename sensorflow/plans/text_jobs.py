@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sensorflow.functions.text import split_lines
 from sensorflow.operators import sketches, words
 from sensorflow.plans import defaults
+from sensorflow.plans.reference_sql import TOKENS_CTE
 from sensorflow.sources.tables import read_table
 
 TOKEN_ORDER = ["path", "line_no", "position"]
@@ -79,3 +80,32 @@ def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").where(F.col("text").isNotNull())
     lines = docs.select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("line_no", "value"))
     return words.word_count(words.tokenize(lines, ["doc_id", "line_no"]))
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the jobs return.
+TOKENIZE_LINES_SQL = TOKENS_CTE + """
+SELECT path, line_no, position, token FROM tokens"""
+
+BATCH_WORD_COUNT_SQL = TOKENS_CTE + """
+SELECT token AS word, count(*) AS n FROM tokens GROUP BY token"""
+
+WORD_COUNT_PER_FILE_SQL = TOKENS_CTE + """
+SELECT path, token AS word, count(*) AS n FROM tokens GROUP BY path, token"""
+
+STREAMING_WORD_TOTALS_SQL = TOKENS_CTE + """
+SELECT token AS word, count(*) AS n FROM tokens WHERE token <> '' GROUP BY token"""
+
+STREAMING_WORD_COUNT_SQL = TOKENS_CTE + """
+SELECT path, line_no, position, token AS word,
+       row_number() OVER (PARTITION BY token ORDER BY path, line_no, position) AS running_n
+FROM tokens WHERE token <> ''"""
+
+DOCUMENT_WORD_COUNT_SQL = """
+WITH docs AS (SELECT DISTINCT * FROM documents WHERE text IS NOT NULL),
+lines AS (SELECT unnest(string_split(text, chr(10))) AS line FROM docs),
+pieces AS (
+  SELECT CASE WHEN line = '' THEN [''::VARCHAR]
+              WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(line, ' '), ' ') END AS parts
+  FROM lines)
+SELECT token AS word, count(*) AS n FROM (SELECT unnest(parts) AS token FROM pieces) GROUP BY token"""

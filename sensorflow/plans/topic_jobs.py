@@ -18,6 +18,7 @@ from sensorflow.operators import keyed, records, windows
 from sensorflow.operators.records import TOPIC_ARRIVAL_ORDER
 from sensorflow.plans import common, defaults
 from sensorflow.plans.common import TOPIC_CHUNK, TOPIC_KEYS
+from sensorflow.plans.reference_sql import TOPIC_READINGS_CTE, nan_min
 
 READING_COLUMNS = ["partition", "offset", "id", "timestamp", "temperature"]
 
@@ -255,3 +256,124 @@ def archive_topic_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct record's value as text with its position and arrival."""
     return records.dedupe(records.topic_lines(common.topic(spark, data_dir)), records.TOPIC_POSITION).select(
         "partition", "offset", "arrived", F.col("line").alias("value"))
+
+
+# Reference SQL (DuckDB over the raw tables) stating what the jobs return.
+_ARRIVAL = 'ORDER BY arrived, partition, "offset"'
+_RUNNING = f"(PARTITION BY id {_ARRIVAL} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+PARSE_TOPIC_READINGS_SQL = TOPIC_READINGS_CTE + """
+SELECT partition, "offset", id, "timestamp", temperature FROM topic_readings"""
+
+QUARANTINE_REPORT_SQL = TOPIC_READINGS_CTE + """
+SELECT partition, "offset", line AS value, reason FROM topic_classified WHERE reason IS NOT NULL"""
+
+DEDUPE_TOPIC_RECORDS_SQL = """
+SELECT partition, "offset", count(*) AS copies FROM sensor_topic GROUP BY partition, "offset\""""
+
+TOPIC_PARTITION_SUMMARY_SQL = """
+SELECT partition, count(DISTINCT "offset") AS records, count(*) - count(DISTINCT "offset") AS redelivered,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_arrival, max("timestamp") AS last_arrival,
+       count(DISTINCT CASE WHEN value IS NULL THEN "offset" END) AS null_values
+FROM sensor_topic GROUP BY partition"""
+
+ROLLING_SUM_SQL = TOPIC_READINGS_CTE + f"""
+SELECT partition, "offset", id, first_value("timestamp") OVER {_RUNNING} AS "timestamp",
+       sum(temperature) OVER {_RUNNING} AS temperature
+FROM topic_readings"""
+
+ROLLING_REDUCE_TOPIC_SQL = TOPIC_READINGS_CTE + f""",
+numbered AS (SELECT *, row_number() OVER (PARTITION BY id {_ARRIVAL}) AS n FROM topic_readings)
+SELECT partition, "offset", id,
+       5 * (n + 1) + min("timestamp" - 5 * greatest(n, 2)) OVER {_RUNNING} AS "timestamp",
+       sum(temperature) OVER {_RUNNING} AS temperature
+FROM numbered"""
+
+COUNT_TUMBLING_MIN_SQL = TOPIC_READINGS_CTE + f""",
+numbered AS (SELECT *, row_number() OVER (PARTITION BY id {_ARRIVAL}) AS n FROM topic_readings)
+SELECT id, (n - 1) // 3 AS window_no, {nan_min('temperature')} AS min_temperature
+FROM numbered GROUP BY id, (n - 1) // 3 HAVING count(*) = 3"""
+
+COUNT_SLIDING_MIN_SQL = TOPIC_READINGS_CTE + f"""
+SELECT partition, "offset", id,
+       {nan_min('temperature', f' OVER (PARTITION BY id {_ARRIVAL} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)')}
+         AS min_temperature
+FROM topic_readings"""
+
+ROUTE_TRANSITIONS_SQL = TOPIC_READINGS_CTE + f""",
+routed AS (
+  SELECT *, CASE WHEN temperature > 30 AND NOT isnan(temperature) THEN 'high' ELSE 'low' END AS route
+  FROM topic_readings),
+paired AS (SELECT *, lag(route) OVER (PARTITION BY id {_ARRIVAL}) AS from_route FROM routed)
+SELECT partition, "offset", id, "timestamp", from_route, route AS to_route
+FROM paired WHERE from_route IS NOT NULL AND from_route <> route"""
+
+LATE_READING_COUNTS_SQL = TOPIC_READINGS_CTE + f""",
+marked AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY id {_ARRIVAL}
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+  FROM topic_readings)
+SELECT id, count(*) AS readings, count(*) FILTER (WHERE "timestamp" < m - 1) AS late
+FROM marked GROUP BY id"""
+
+_SLIDING_WINDOWS = """topic_readings, range(3) t(k)"""
+
+EVENT_TIME_SLIDING_MIN_SQL = TOPIC_READINGS_CTE + f"""
+SELECT id, ("timestamp" // 5 - k) * 5 AS window_start, ("timestamp" // 5 - k) * 5 + 15 AS window_end,
+       {nan_min('temperature')} AS min_temperature
+FROM {_SLIDING_WINDOWS} GROUP BY ALL"""
+
+EVENT_TIME_TUMBLING_MIN_SQL = TOPIC_READINGS_CTE + f"""
+SELECT id, ("timestamp" // 15) * 15 AS window_start, ("timestamp" // 15) * 15 + 15 AS window_end,
+       {nan_min('temperature')} AS min_temperature
+FROM topic_readings GROUP BY ALL"""
+
+EVENT_TIME_SLIDING_STATS_SQL = TOPIC_READINGS_CTE + f"""
+SELECT id, ("timestamp" // 5 - k) * 5 AS window_start, ("timestamp" // 5 - k) * 5 + 15 AS window_end,
+       count(*) AS readings, {nan_min('temperature')} AS min_temperature,
+       CASE WHEN bool_or(isnan(temperature)) THEN CAST('NaN' AS DOUBLE) ELSE max(temperature) END
+         AS max_temperature
+FROM {_SLIDING_WINDOWS} GROUP BY ALL"""
+
+PROCESSING_TUMBLING_MIN_SQL = TOPIC_READINGS_CTE + f"""
+SELECT id, make_timestamp((epoch_us(arrived) // 15000000) * 15000000) AS window_start,
+       make_timestamp((epoch_us(arrived) // 15000000) * 15000000 + 15000000) AS window_end,
+       {nan_min('temperature')} AS min_temperature
+FROM topic_readings GROUP BY ALL"""
+
+PROCESSING_SLIDING_MIN_SQL = TOPIC_READINGS_CTE + f"""
+SELECT id, make_timestamp((epoch_us(arrived) // 5000000 - k) * 5000000) AS window_start,
+       make_timestamp((epoch_us(arrived) // 5000000 - k) * 5000000 + 15000000) AS window_end,
+       {nan_min('temperature')} AS min_temperature
+FROM {_SLIDING_WINDOWS} GROUP BY ALL"""
+
+READINGS_SUMMARY_PER_SENSOR_SQL = TOPIC_READINGS_CTE + """
+SELECT id, count(*) AS readings,
+       count(*) FILTER (WHERE isnan(temperature) OR isinf(temperature)) AS nonfinite_readings,
+       min(temperature) FILTER (WHERE isfinite(temperature)) AS min_temperature,
+       max(temperature) FILTER (WHERE isfinite(temperature)) AS max_temperature,
+       avg(temperature) FILTER (WHERE isfinite(temperature)) AS mean_temperature,
+       min("timestamp") AS first_event, max("timestamp") AS last_event
+FROM topic_readings GROUP BY id"""
+
+ROUTE_COUNTS_PER_SENSOR_SQL = TOPIC_READINGS_CTE + """
+SELECT id, count(*) FILTER (WHERE temperature > 30 AND NOT isnan(temperature)) AS high,
+       count(*) FILTER (WHERE NOT (temperature > 30 AND NOT isnan(temperature))) AS low
+FROM topic_readings GROUP BY id"""
+
+LATEST_READING_BY_EVENT_TIME_SQL = TOPIC_READINGS_CTE + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, arrived DESC,
+                                                        partition DESC, "offset" DESC) AS r
+  FROM topic_readings)
+SELECT id, "timestamp", temperature, partition, "offset" FROM ranked WHERE r = 1"""
+
+ARRIVAL_LAG_SUMMARY_SQL = TOPIC_READINGS_CTE + """,
+lags AS (SELECT id, epoch_us(arrived) / 1000000.0 - "timestamp" AS lag FROM topic_readings)
+SELECT id, count(*) AS readings, min(lag) AS min_lag, max(lag) AS max_lag, avg(lag) AS mean_lag
+FROM lags GROUP BY id"""
+
+ARCHIVE_TOPIC_VALUES_SQL = """
+SELECT partition, "offset", min("timestamp") AS arrived, decode(min(value)) AS value
+FROM sensor_topic GROUP BY partition, "offset\""""
