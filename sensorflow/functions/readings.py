@@ -47,33 +47,40 @@ def _trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(TRIM_CHARS))
 
 
-def parse_reading(text: Column) -> Column:
-    """Parse one reading line into a struct.
-
-    Returns ``struct<id string, timestamp bigint, temperature double,
-    reason string>``.  ``reason`` is null for a valid line; otherwise it is
-    the first rule the line breaks and the typed fields are null.
+def reading_stages(text: Column) -> list[dict[str, Column]]:
+    """Parse a reading line as a sequence of projection stages.
+
+    Each stage is a mapping of new column names to expressions over the
+    previous stages' columns; apply them with successive ``withColumns``.
+    Staging matters for speed: as one nested expression the split, patterns
+    and casts would be evaluated once per reference (Catalyst does not share
+    subexpressions inside conditional branches); as separate projections
+    each is evaluated once per row, and Catalyst keeps the projections
+    apart because the expressions are not cheap to repeat.
+
+    The final columns are ``id``, ``timestamp``, ``temperature`` (null unless
+    valid) and ``reason`` (null for a valid line, else the first rule the
+    line breaks).
     """
-    fields = F.split(F.rtrim(text, F.lit(",")), ",", 4)
-    n_fields = F.size(fields)
-    f_id = _trimmed(F.get(fields, 0))
-    f_ts = _trimmed(F.get(fields, 1))
-    f_temp = _trimmed(F.get(fields, 2))
-    ts = F.when(f_ts.rlike(TIMESTAMP_PATTERN), f_ts.try_cast("bigint"))
-    temp = F.when(f_temp.rlike(TEMPERATURE_PATTERN), f_temp.try_cast("double"))
-    reason = (
-        F.when(text.isNull(), F.lit(REASON_NULL))
-        .when(n_fields < 3, F.lit(REASON_FIELDS))
-        .when(ts.isNull(), F.lit(REASON_TIMESTAMP))
-        .when(temp.isNull(), F.lit(REASON_TEMPERATURE))
-    )
-    valid = reason.isNull()
-    return F.struct(
-        F.when(valid, f_id).alias("id"),
-        F.when(valid, ts).alias("timestamp"),
-        F.when(valid, temp).alias("temperature"),
-        reason.alias("reason"),
-    )
+    return [
+        {"_fields": F.split(F.rtrim(text, F.lit(",")), ",", 4), "_null": text.isNull()},
+        {"_n": F.size(F.col("_fields")),
+         "_f1": _trimmed(F.get(F.col("_fields"), 0)),
+         "_f2": _trimmed(F.get(F.col("_fields"), 1)),
+         "_f3": _trimmed(F.get(F.col("_fields"), 2))},
+        {"_ts": F.when(F.col("_f2").rlike(TIMESTAMP_PATTERN), F.col("_f2").try_cast("bigint")),
+         "_temp": F.when(F.col("_f3").rlike(TEMPERATURE_PATTERN), F.col("_f3").try_cast("double"))},
+        {"reason": F.when(F.col("_null"), F.lit(REASON_NULL))
+                    .when(F.col("_n") < 3, F.lit(REASON_FIELDS))
+                    .when(F.col("_ts").isNull(), F.lit(REASON_TIMESTAMP))
+                    .when(F.col("_temp").isNull(), F.lit(REASON_TEMPERATURE))},
+        {"id": F.when(F.col("reason").isNull(), F.col("_f1")),
+         "timestamp": F.when(F.col("reason").isNull(), F.col("_ts")),
+         "temperature": F.when(F.col("reason").isNull(), F.col("_temp"))},
+    ]
+
+
+STAGE_COLUMNS = ["_fields", "_null", "_n", "_f1", "_f2", "_f3", "_ts", "_temp"]
 
 
 def is_high(temperature: Column, threshold: float = 30.0) -> Column:

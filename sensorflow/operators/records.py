@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.functions.readings import decode_utf8, parse_reading
+from sensorflow.functions.readings import STAGE_COLUMNS, decode_utf8, reading_stages
 
 TOPIC_POSITION = ["partition", "offset"]
 FILE_POSITION = ["path", "line_no"]
@@ -45,18 +45,37 @@ def dedupe(df: DataFrame, position: list[str]) -> DataFrame:
 
 
 def with_parsed(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the parsed reading fields and the validation ``reason``."""
-    parsed = parse_reading(F.col(line_col)).alias("r")
-    return df.select("*", parsed).select(
-        *[c for c in df.columns], "r.id", "r.timestamp", "r.temperature", "r.reason")
+    """Add the parsed reading fields ``id, timestamp, temperature`` and the
+    validation ``reason`` (null when the line is valid)."""
+    out = df
+    for stage in reading_stages(F.col(line_col)):
+        out = out.withColumns(stage)
+    return out.drop(*STAGE_COLUMNS)
 
 
 def valid_only(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).drop("reason")
+    """Keep valid lines, as typed readings (``id, timestamp, temperature``).
+
+    The rows are selected by a generator (a one-element array for a valid
+    line, none otherwise) rather than a filter.  A filter on the parsed
+    columns would be pushed below the parsing projections with every
+    column reference inlined, repeating the split, patterns and casts many
+    times per row; nothing is pushed below a generator.
+    """
+    keep = [c for c in parsed.columns if c not in ("id", "timestamp", "temperature", "reason")]
+    # Valid lines always have an id; saying so lets joins on it skip
+    # inferred null filters.
+    typed = F.struct(F.coalesce(F.col("id"), F.lit("")).alias("id"), "timestamp", "temperature")
+    chosen = F.when(F.col("reason").isNull(), F.array(typed))
+    return parsed.select(*keep, F.inline(chosen))
 
 
 def malformed_only(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull())
+    """Keep malformed lines with their ``reason`` (selected by a generator,
+    see ``valid_only``)."""
+    keep = [c for c in parsed.columns if c not in ("id", "timestamp", "temperature", "reason")]
+    chosen = F.when(F.col("reason").isNotNull(), F.array(F.struct(F.col("reason").alias("reason"))))
+    return parsed.select(*keep, F.inline(chosen))
 
 
 def topic_readings(topic: DataFrame, deduplicate: bool = True) -> DataFrame:
@@ -67,7 +86,7 @@ def topic_readings(topic: DataFrame, deduplicate: bool = True) -> DataFrame:
     latest value, existence).
     """
     parsed = with_parsed(topic_lines(topic))
-    readings = valid_only(parsed).drop("line")
+    readings = valid_only(parsed.drop("line"))
     return dedupe(readings, TOPIC_POSITION) if deduplicate else readings
 
 
@@ -82,7 +101,7 @@ def topic_quarantine(topic: DataFrame) -> DataFrame:
 def file_readings(files: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Valid file readings: ``path, line_no, id, timestamp, temperature``."""
     parsed = with_parsed(file_lines(files))
-    readings = valid_only(parsed).drop("line")
+    readings = valid_only(parsed.drop("line"))
     return dedupe(readings, FILE_POSITION) if deduplicate else readings
 
 

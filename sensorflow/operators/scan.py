@@ -104,11 +104,26 @@ def join_carry(rows: DataFrame, carried: DataFrame, keys: Sequence[str],
 
 
 def time_bucket(ts: Column, seconds: float) -> Column:
-    """Chunk id from a timestamp: whole buckets of ``seconds`` since the epoch."""
+    """Chunk id from a timestamp: whole buckets of ``seconds`` since the epoch.
+
+    Chunk ids are declared non-null (see ``non_null``).
+    """
     width = int(seconds * 1_000_000)
-    return F.floor(F.unix_micros(ts) / F.lit(width)).cast("bigint")
+    return non_null(F.floor(F.unix_micros(ts) / F.lit(width)).cast("bigint"), 0)
 
 
 def number_block(value: Column, block: int) -> Column:
     """Chunk id from an ordered integer column: blocks of ``block`` values."""
-    return F.floor(value / F.lit(block)).cast("bigint")
+    return non_null(F.floor(value / F.lit(block)).cast("bigint"), 0)
+
+
+def non_null(col: Column, default) -> Column:
+    """Declare a key or chunk column non-nullable.
+
+    The scan joins its summaries back on ``(key, chunk)``.  For nullable join
+    keys Spark infers ``IS NOT NULL`` filters and pushes them into one branch
+    only, so the two branches stop being identical and the shuffle of the
+    rows is planned twice instead of being reused.  Keys and chunks of a
+    scan are never null; coalescing states that to the optimizer.
+    """
+    return F.coalesce(col, F.lit(default))

@@ -33,11 +33,12 @@ def running_word_count(tokens: DataFrame, order: Sequence[str], chunk: Sequence[
     Uses the chunked scan keyed by the word, so a very frequent word is
     counted over many chunks in parallel rather than in one task.
     """
-    rows = tokens.withColumn("word", F.col(token))
+    rows = tokens.withColumn("word", scan.non_null(F.col(token), ""))
     pos = keyed.global_positions(rows, ["word"], chunk, order)
     return pos.withColumnRenamed(keyed.IDX, out)
 
 
 def line_chunks(df: DataFrame, block: int, path: str = "path", line_no: str = "line_no") -> DataFrame:
     """Chunk columns for a scan in (path, line) order: path and line block."""
-    return df.withColumns({"_cpath": F.col(path), "_chunk": scan.number_block(F.col(line_no), block)})
+    return df.withColumns({"_cpath": scan.non_null(F.col(path), ""),
+                           "_chunk": scan.number_block(F.col(line_no), block)})

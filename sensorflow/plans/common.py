@@ -42,7 +42,7 @@ def chunked_topic_readings(spark: SparkSession, data_dir: str,
 def chunked_file_readings(spark: SparkSession, data_dir: str, block: int = defaults.LINE_BLOCK) -> DataFrame:
     """Valid file readings with chunks ``(_cpath, _chunk)`` = (path, line block)."""
     readings = records.file_readings(files(spark, data_dir), deduplicate=False)
-    readings = readings.withColumns({"_cpath": F.col("path"),
+    readings = readings.withColumns({"_cpath": scan.non_null(F.col("path"), ""),
                                      "_chunk": scan.number_block(F.col("line_no"), block)})
     return readings.repartition("id", "_cpath", "_chunk").dropDuplicates(["id", "_cpath", "_chunk", "line_no"])
 

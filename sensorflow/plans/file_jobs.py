@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.numbers import java_double_text
-from sensorflow.functions.readings import parse_reading, route_label
+from sensorflow.functions.readings import route_label
 from sensorflow.operators import keyed, records, routing, windows
 from sensorflow.operators.records import FILE_ORDER
 from sensorflow.plans import common, defaults
@@ -30,10 +30,9 @@ def file_ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     malformed lines."""
     per_line = common.files(spark, data_dir).groupBy("path", "line_no").agg(
         F.count(F.lit(1)).alias("_rows"), F.first("value").alias("value"))
-    reason = parse_reading(F.col("value")).getField("reason")
     kind = (F.when(F.col("value") == F.lit(""), F.lit("blank"))
-            .when(reason.isNull(), F.lit("valid")).otherwise(F.lit("malformed")))
-    return per_line.withColumn("_kind", kind).groupBy("path").agg(
+            .when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("malformed")))
+    return records.with_parsed(per_line, "value").withColumn("_kind", kind).groupBy("path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.floor(F.sum("_rows") / F.count(F.lit(1))).cast("bigint").alias("copies"),
         F.count(F.when(F.col("_kind") == "blank", 1)).alias("blank_lines"),

@@ -1,0 +1,50 @@
+"""Synthetic sensor readings at any scale.
+
+The model of the simulating source: sensors ``sensor_1 .. sensor_N``, each
+with a fixed baseline ``mean + spread * N(0, 1)``; every tick (one second by
+default) each sensor emits ``baseline + noise * N(0, 1)``.  There is no
+drift: the baseline never changes.
+
+Rows are generated by ``spark.range`` and the normal draws come from a
+Box-Muller transform of two hashes of ``(seed, sensor, tick)``, so the
+output is the same for a given seed however the work is partitioned, and
+any number of readings can be produced in parallel.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_TWO_POW_63 = float(2 ** 63)
+
+
+def _uniform(*cols: Column) -> Column:
+    """A uniform draw in (0, 1) from a 64-bit hash of the columns."""
+    h = F.xxhash64(*cols).cast("double")
+    return (h + F.lit(_TWO_POW_63) + F.lit(0.5)) / F.lit(2 * _TWO_POW_63 + 1.0)
+
+
+def _normal(seed: int, salt: str, *cols: Column) -> Column:
+    u1 = _uniform(F.lit(seed), F.lit(salt + "/1"), *cols)
+    u2 = _uniform(F.lit(seed), F.lit(salt + "/2"), *cols)
+    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+
+
+def synthetic_readings(spark: SparkSession, sensors: int = 10, ticks: int = 60, start_millis: int = 0,
+                       tick_millis: int = 1000, seed: int = 0, mean: float = 50.0, spread: float = 2.0,
+                       noise: float = 1.0, partitions: int | None = None) -> DataFrame:
+    """Readings ``id, timestamp (epoch ms), temperature``: one per sensor per tick."""
+    n = sensors * ticks
+    rows = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
+    sensor = (F.col("id") % F.lit(sensors) + F.lit(1)).cast("bigint")
+    tick = (F.col("id") / F.lit(sensors)).cast("bigint")
+    baseline = F.lit(mean) + F.lit(spread) * _normal(seed, "baseline", sensor)
+    reading = baseline + F.lit(noise) * _normal(seed, "noise", sensor, tick)
+    return rows.select(
+        F.concat(F.lit("sensor_"), sensor.cast("string")).alias("id"),
+        (F.lit(start_millis) + tick * F.lit(tick_millis)).cast("bigint").alias("timestamp"),
+        reading.alias("temperature"),
+    )

@@ -18,9 +18,25 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of one table."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch read of one table.
+
+    With ``spread``, a table stored in fewer input splits than the cluster
+    has cores (a small file, one large row group) is spread round-robin so
+    the per-row work after the scan uses every core.  A large table has many
+    splits already and is left as scanned: no shuffle is added.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_if_narrow(df) if spread else df
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer
+    partitions than that; otherwise return it unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
