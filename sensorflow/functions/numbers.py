@@ -12,7 +12,7 @@ def nan_min(values: Column) -> Column:
     """Aggregate minimum that is NaN when any input is NaN.
 
     Spark's ``min`` skips NaN (it orders NaN above all numbers), while the
-    window programs' pairwise ``min`` keeps it.  Because NaN is the largest
+    windowed reduce's pairwise ``min`` keeps it.  Because NaN is the largest
     value, ``max`` is NaN exactly when a NaN is present.
     """
     return F.when(F.isnan(F.max(values)), F.lit(NAN)).otherwise(F.min(values))

@@ -1,7 +1,7 @@
 """Validation and typing of reading lines, as column expressions.
 
 A reading line is ``id, timestamp, temperature``.  The rules follow the way
-the ingest programs read a line on the JVM:
+the way a JVM reader of these lines treats them:
 
 * the text is split on ``,`` and trailing empty fields are not counted, so
   ``a,1,2,,`` has three fields and ``a,1,,`` only two;

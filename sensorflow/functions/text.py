@@ -1,4 +1,4 @@
-"""Tokenizing text lines the way the word-count programs split them."""
+"""Tokenizing text lines the way the word counts split them."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Constants of the sensor programs, used as default arguments."""
+"""Constants of the sensor jobs, used as default arguments."""
 
 # Route threshold in degrees: strictly above is high.
 HIGH_THRESHOLD = 30.0
