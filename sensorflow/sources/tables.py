@@ -26,16 +26,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     the per-row work after the scan uses every core.  A large table has many
     splits already and is left as scanned: no shuffle is added.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread_if_narrow(df) if spread else df
+    path = table_path(data_dir, name)
+    df = spark.read.parquet(path)
+    return spread_if_narrow(df, key=path) if spread else df
+
+
+# Split counts already looked up, per application and path: finding them
+# plans the scan, which is worth doing once per table, not once per job.
+_SPLITS: dict[tuple[str, str], int] = {}
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
+def spread_if_narrow(df: DataFrame, key: str | None = None) -> DataFrame:
     """Round-robin ``df`` over the default parallelism when it has fewer
     partitions than that; otherwise return it unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    sc = df.sparkSession.sparkContext
+    cache_key = (sc.applicationId, key) if key else None
+    splits = _SPLITS.get(cache_key) if cache_key else None
+    if splits is None:
+        splits = df.rdd.getNumPartitions()
+        if cache_key:
+            _SPLITS[cache_key] = splits
+    if splits < sc.defaultParallelism:
+        return df.repartition(sc.defaultParallelism)
     return df
 
 

@@ -16,7 +16,7 @@ LINES_SCHEMA = "path string, line_no bigint, value string"
 def _numbered(whole: DataFrame) -> DataFrame:
     """Split whole-file texts into numbered lines.  A final line break does
     not start an extra empty line."""
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
     return whole.select(
         F.col("_metadata.file_path").alias("path"),
         F.posexplode(F.split(body, "\n", -1)).alias("pos", "value"),
@@ -29,7 +29,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task (so line numbers are exact); files
     are read in parallel.  Blank lines are kept.
     """
-    return _numbered(spark.read.option("wholetext", "true").text(path))
+    return _numbered(spark.read.text(path, wholetext=True))
 
 
 def read_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def read_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     the checkpoint records which files were read, so a restart neither loses
     nor repeats a file.
     """
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _numbered(reader.text(folder))
+    return _numbered(reader.text(folder, wholetext=True))
