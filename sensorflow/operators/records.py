@@ -116,7 +116,8 @@ def file_quarantine(files: DataFrame) -> DataFrame:
 def epoch_seconds(type_name: str, ts: Column) -> Column:
     """Whole seconds since the epoch, rounded down, of a timestamp column.
 
-    A zone-less timestamp is read as UTC whatever the session zone is.
+    A zone-less timestamp is read in the session time zone, which
+    ``build_session`` sets to UTC.
     """
     if type_name == "timestamp_ntz":
         micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
@@ -125,7 +126,7 @@ def epoch_seconds(type_name: str, ts: Column) -> Column:
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")
 
 
-def events_as_readings(events: DataFrame) -> DataFrame:
+def events_as_readings(events: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Read the shared events table as readings.
 
     ``id`` is ``sensor_<user_id>``, ``timestamp`` the whole UTC seconds of
@@ -135,8 +136,15 @@ def events_as_readings(events: DataFrame) -> DataFrame:
     ties stay deterministic.
     """
     rows = events.where(
-        F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("value").isNotNull()
-    ).dropDuplicates()
+        F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("value").isNotNull())
+    if not deduplicate:
+        # For answers a repeated row cannot change (minimum, maximum), read
+        # only the three columns a reading needs.
+        return rows.select(
+            F.concat(F.lit("sensor_"), F.col("user_id").cast("string")).alias("id"),
+            epoch_seconds(events.schema["ts"].dataType.simpleString(), F.col("ts")).alias("timestamp"),
+            F.col("value").alias("temperature"))
+    rows = rows.dropDuplicates()
     return rows.select(
         F.col("event_id").alias("seq"),
         F.concat(F.lit("sensor_"), F.col("user_id").cast("string")).alias("id"),

@@ -18,8 +18,8 @@ from sensorflow.sources.tables import read_table
 EVENT_ORDER = ["seq", "ts", "temperature", "event_type", "props", "user_id"]
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.events_as_readings(read_table(spark, data_dir, "events"))
+def _readings(spark: SparkSession, data_dir: str, deduplicate: bool = True) -> DataFrame:
+    return records.events_as_readings(read_table(spark, data_dir, "events"), deduplicate)
 
 
 def _chunked(spark: SparkSession, data_dir: str, block: int) -> DataFrame:
@@ -28,7 +28,8 @@ def _chunked(spark: SparkSession, data_dir: str, block: int) -> DataFrame:
 
 def events_sliding_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum per sensor over 15 s event-time windows sliding by 5 s."""
-    return windows.windowed_min(_readings(spark, data_dir), defaults.WINDOW_SECONDS, defaults.SLIDE_SECONDS)
+    readings = _readings(spark, data_dir, deduplicate=False)
+    return windows.windowed_min(readings, defaults.WINDOW_SECONDS, defaults.SLIDE_SECONDS)
 
 
 def events_rolling_reduce(spark: SparkSession, data_dir: str, block: int = defaults.EVENT_BLOCK) -> DataFrame:

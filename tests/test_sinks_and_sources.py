@@ -158,3 +158,29 @@ def test_synthetic_readings_model_and_repeatability(spark):
     first = pa[pa.timestamp < 200_000].groupby("id")["temperature"].mean()
     second = pa[pa.timestamp >= 200_000].groupby("id")["temperature"].mean()
     assert (first - second).abs().max() < 0.5
+
+
+def test_ingest_and_route_outputs(spark):
+    import pandas as pd
+    from sensorflow.plans import outputs
+    from tests.helpers import write_table
+
+    folder = new_dir()
+    # Made-up topic records and file lines, some malformed.
+    write_topic(folder, topic_rows(["s, 1, 35", "bad", "s, 2, 20", None]))
+    write_table(folder, "sensor_files", pd.DataFrame({"path": ["p"] * 3, "line_no": [1, 2, 3],
+                                                      "value": ["s, 1, 35", "x, y", "s, 3, 30"]}))
+    out = new_dir("outputs-")
+    outputs.ingest_topic(spark, folder, out)
+    assert spark.read.parquet(os.path.join(out, "readings")).count() == 2
+    assert sorted(r["reason"] for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()) == [
+        "null_value", "too_few_fields"]
+    with pytest.raises(Exception):
+        outputs.ingest_topic(spark, folder, new_dir(), reject_malformed=True)
+    outputs.write_routes(spark, folder, os.path.join(out, "routes"))
+    assert spark.read.parquet(os.path.join(out, "routes", "route=high")).count() == 1
+    assert spark.read.parquet(os.path.join(out, "routes", "route=low")).count() == 1
+    outputs.write_labelled_outputs(spark, folder, os.path.join(out, "printed"))
+    co = [r.value for r in spark.read.text(os.path.join(out, "printed", "label=coMapStream")).collect()]
+    assert sorted(co) == ["coMapStream> (s,30.0,healthy)", "coMapStream> (s,35.0,warming)"]
+    assert spark.read.text(os.path.join(out, "printed", "label=all")).count() == 2
