@@ -139,3 +139,27 @@ def test_event_time_stream_late_rows(spark):
     got = {r["window_start"]: r["min_temperature"] for r in spark.read.parquet(out).collect()}
     assert got == {90: 20.0, 95: 5.0, 100: 5.0, 105: 30.0}
     assert rep.dropped_by_watermark > 0
+
+
+def test_word_totals_stream_equals_batch_after_restart(spark):
+    from sensorflow.streaming import delivery
+
+    folder = new_dir()
+    # Made-up prose lines split over four files.
+    lines = pd.DataFrame({"path": ["a"] * 6 + ["b"] * 4, "line_no": [1, 2, 3, 4, 5, 6, 1, 2, 3, 4],
+                          "value": ["x y x", "", "  y", "Y y,", "x", "z  z", "x x", " ", "y", "w"]})
+    write_table(folder, "prose_lines", lines)
+    src = new_dir("totals-")
+    for i, (lo, hi) in enumerate([(0, 3), (3, 5), (5, 8), (8, 10)]):
+        write_table(src, f"part-{i}", lines.iloc[lo:hi])
+        os.utime(os.path.join(src, f"part-{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
+    out, ckpt = os.path.join(new_dir(), "totals"), os.path.join(new_dir(), "c")
+
+    def stream():
+        return spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", "2").parquet(src)
+
+    delivery.word_totals_to_table(stream(), out, ckpt)
+    delivery.word_totals_to_table(stream(), out, ckpt)
+    got = delivery.read_word_totals(spark, out).toPandas()
+    expected = text_jobs.streaming_word_totals(spark, folder).toPandas()
+    assert_same_rows(got, expected)
