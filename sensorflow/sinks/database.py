@@ -31,8 +31,19 @@ def read_rows(spark: SparkSession, url: str, table: str, properties: dict[str, s
 
 
 def append_new_only(df: DataFrame, url: str, table: str, key: list[str], properties: dict[str, str] | None = None,
-                    column_map: dict[str, str] | None = None) -> None:
-    """Append rows whose ``key`` columns match no row already stored."""
+                    column_map: dict[str, str] | None = None, range_col: str | None = "timestamp") -> None:
+    """Append rows whose ``key`` columns match no row already stored.
+
+    Only stored rows inside the batch's ``range_col`` range are read: the
+    range is pushed down into the database query, so a micro-batch reads
+    the slice of the table it could collide with, not the whole table.
+    """
     rows = _mapped(df, column_map)
-    existing = read_rows(df.sparkSession, url, table, properties).select(*key)
-    rows.join(existing, key, "left_anti").write.jdbc(url, table, mode="append", properties=dict(properties or {}))
+    existing = read_rows(df.sparkSession, url, table, properties)
+    if range_col and range_col in rows.columns:
+        bounds = rows.agg(F.min(range_col).alias("lo"), F.max(range_col).alias("hi")).first()
+        if bounds is None or bounds["lo"] is None:
+            return
+        existing = existing.where(F.col(range_col).between(bounds["lo"], bounds["hi"]))
+    rows.join(existing.select(*key), key, "left_anti").write.jdbc(
+        url, table, mode="append", properties=dict(properties or {}))
