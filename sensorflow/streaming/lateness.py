@@ -1,0 +1,66 @@
+"""Counting late readings exactly, per micro-batch.
+
+Spark's own metric (``numRowsDroppedByWatermark``) counts partial window
+aggregates, not readings.  This job follows the same watermark rule - the
+largest event time seen in earlier micro-batches minus the delay - and
+classifies every reading of a micro-batch against it:
+
+* ``dropped``: every window holding the reading has closed
+  (the last one ends at or before the watermark), so it counts nowhere;
+* ``partly_late``: some of its windows have closed, the newer ones are
+  still open and count it;
+* on time otherwise.
+
+The watermark after each batch is written under the batch id in the output
+folder, so a micro-batch replayed after a restart recomputes the same
+counts from the same previous watermark.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sensorflow.streaming import runner
+
+
+def _previous_watermark(spark: SparkSession, out_dir: str, batch_id: int):
+    try:
+        done = spark.read.parquet(out_dir).where(F.col("batch_id") < F.lit(batch_id))
+    except AnalysisException:  # nothing written yet
+        return None
+    row = done.agg(F.max("watermark").alias("w")).first()
+    return None if row is None else row["w"]
+
+
+def late_counts(readings_stream: DataFrame, out_dir: str, checkpoint: str, size: int = 15, slide: int = 5,
+                delay: int = 1, time_col: str = "timestamp") -> runner.StreamReport:
+    """Write per micro-batch ``batch_id, readings, dropped, partly_late,
+    watermark`` (event time in the readings' unit) to ``out_dir``."""
+    def count(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        wm = _previous_watermark(spark, out_dir, batch_id)
+        t = F.col(time_col)
+        last_end = t - F.pmod(t, F.lit(slide)) + F.lit(size)
+        first_end = last_end - F.lit(((size - 1) // slide) * slide)
+        closed_all = F.lit(False) if wm is None else last_end <= F.lit(wm)
+        closed_some = F.lit(False) if wm is None else first_end <= F.lit(wm)
+        stats = batch.agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count(F.when(closed_all, 1)).alias("dropped"),
+            F.count(F.when(closed_some & ~closed_all, 1)).alias("partly_late"),
+            F.max(t).alias("max_time"),
+        ).first()
+        new_wm = wm
+        if stats["max_time"] is not None:
+            candidate = stats["max_time"] - delay
+            new_wm = candidate if wm is None else max(wm, candidate)
+        out = spark.createDataFrame(
+            [(batch_id, stats["readings"], stats["dropped"], stats["partly_late"], new_wm)],
+            "batch_id long, readings long, dropped long, partly_late long, watermark long")
+        out.drop("batch_id").write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+
+    return runner.run_for_each_batch(readings_stream.select(time_col), count, checkpoint, mode="append")

@@ -163,3 +163,26 @@ def test_word_totals_stream_equals_batch_after_restart(spark):
     got = delivery.read_word_totals(spark, out).toPandas()
     expected = text_jobs.streaming_word_totals(spark, folder).toPandas()
     assert_same_rows(got, expected)
+
+
+def test_late_counts_follow_the_watermark(spark):
+    """Micro-batches of (seconds, value), 15 s windows sliding by 5 s, 1 s delay."""
+    from sensorflow.streaming import lateness
+
+    batches = [[(100, 20)], [(106, 30)], [(106, 31)], [(101, 5), (80, 1)], [(200, 99)]]
+    src = new_dir("late-count-")
+    offset = 0
+    for i, batch in enumerate(batches):
+        rows = topic_rows([f"s, {t}, {v}" for t, v in batch], start_offset=offset, start_second=i * 10)
+        offset += len(batch)
+        write_topic(src, rows, name=f"part-{i}.parquet")
+        os.utime(os.path.join(src, f"part-{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
+    out, ckpt = os.path.join(new_dir(), "late"), os.path.join(new_dir(), "c")
+    stream = stream_jobs.stream_readings(
+        spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", "1").parquet(src))
+    lateness.late_counts(stream, out, ckpt)
+    got = {r["batch_id"]: (r["readings"], r["dropped"], r["partly_late"], r["watermark"])
+           for r in spark.read.parquet(out).collect()}
+    # Batch 3: watermark 105; (80) has all windows closed, (101) only [90,105).
+    assert got[3] == (2, 1, 1, 105)
+    assert got[0] == (1, 0, 0, 99) and got[4] == (1, 0, 0, 199)
