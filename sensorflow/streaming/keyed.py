@@ -40,11 +40,15 @@ def _plain(x):
 
 def fold_stream(stream: DataFrame, key: Sequence[str], order: Sequence[str], out_fields: Sequence[StructField],
                 step: Callable[[dict, pd.DataFrame], tuple[pd.DataFrame, dict]],
-                timeout: str = GroupStateTimeout.NoTimeout) -> DataFrame:
+                timeout: str = GroupStateTimeout.NoTimeout, skip_seen: bool = True) -> DataFrame:
     """Run ``step(carry, rows) -> (out_rows, carry)`` per key and micro-batch.
 
     ``rows`` are the key's new rows, sorted by ``order`` with copies removed;
-    ``out_rows`` must hold the key columns and ``out_fields``.
+    ``out_rows`` must hold the key columns and ``out_fields``.  With
+    ``skip_seen`` rows at or before the key's high-water mark are skipped
+    (redelivered records); without it every new row is folded, in
+    micro-batch order - Spark's checkpoint alone keeps a replayed
+    micro-batch from being folded twice.
     """
     key = list(key)
     order = list(order)
@@ -58,7 +62,8 @@ def fold_stream(stream: DataFrame, key: Sequence[str], order: Sequence[str], out
             raw_mark, raw_carry = state.get
             mark, carry = json.loads(raw_mark), json.loads(raw_carry)
         pdf = pdf.sort_values(order, kind="mergesort").drop_duplicates(order)
-        pdf = pdf[folds.after_high_water(pdf, order, mark)].reset_index(drop=True)
+        if skip_seen:
+            pdf = pdf[folds.after_high_water(pdf, order, mark)].reset_index(drop=True)
         if pdf.empty:
             return
         out, carry = step(carry, pdf)

@@ -186,3 +186,39 @@ def test_late_counts_follow_the_watermark(spark):
     # Batch 3: watermark 105; (80) has all windows closed, (101) only [90,105).
     assert got[3] == (2, 1, 1, 105)
     assert got[0] == (1, 0, 0, 99) and got[4] == (1, 0, 0, 199)
+
+
+def test_archive_stream_writes_each_record_once(spark, records):
+    src = _stream_dir(records, 3)
+    out, ckpt = os.path.join(new_dir(), "archive"), os.path.join(new_dir(), "c")
+    stream = stream_jobs.archive_values(spark.readStream.schema(spark.read.parquet(src).schema)
+                                        .option("maxFilesPerTrigger", "1").parquet(src))
+    runner.run_to_table(stream, out, ckpt)
+    got = spark.read.parquet(out)
+    distinct = {(r["partition"], r["offset"]) for r in records}
+    assert got.count() == len(distinct)
+    assert {(r["partition"], r["offset"]) for r in got.collect()} == distinct
+
+
+def test_rolling_reduce_files_stream(spark):
+    from sensorflow.plans import file_jobs
+
+    folder = new_dir()
+    # Made-up landing lines in three files read in path order; one is junk.
+    lines = pd.DataFrame({"path": ["d/a"] * 3 + ["d/b"] * 3 + ["d/c"] * 2,
+                          "line_no": [1, 2, 3, 1, 2, 3, 1, 2],
+                          "value": ["s, 100, 1", "t, 5, 2", "s, 200, 3", "s, 300, 4", "junk", "t, 1, 5",
+                                    "s, 50, 6", ""]})
+    write_table(folder, "sensor_files", lines)
+    src = new_dir("files-")
+    for i, path in enumerate(["d/a", "d/b", "d/c"]):
+        write_table(src, f"part-{i}", lines[lines.path == path])
+        os.utime(os.path.join(src, f"part-{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
+    out, ckpt = os.path.join(new_dir(), "out"), os.path.join(new_dir(), "c")
+    stream = stream_jobs.rolling_reduce_files_stream(
+        spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", "1").parquet(src))
+    runner.run_to_table(stream, out, ckpt)
+    cols = ["path", "line_no", "id", "timestamp", "temperature"]
+    got = spark.read.parquet(out).select(*cols).toPandas()
+    expected = file_jobs.rolling_reduce_files(spark, folder).select(*cols).toPandas()
+    assert_same_rows(got, expected)
