@@ -117,6 +117,42 @@ def number_block(value: Column, block: int) -> Column:
     return non_null(F.floor(value / F.lit(block)).cast("bigint"), 0)
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int) -> list[tuple]:
+    """Keys holding more than ``hot_rows`` rows.
+
+    Counted with a map-side partial aggregate; the list returned to the
+    driver has at most ``rows / hot_rows`` entries, a bound fixed by the
+    caller's threshold, however many distinct keys there are.
+    """
+    heavy = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > F.lit(hot_rows))
+    return [tuple(r[k] for k in keys) for r in heavy.select(*keys).collect()]
+
+
+def chunk_hot_keys(df: DataFrame, keys: Sequence[str], chunk: dict[str, Column], hot_rows: int | None) -> DataFrame:
+    """Add the chunk columns, cutting only hot keys into chunks.
+
+    A key with at most ``hot_rows`` rows is one chunk (all chunk columns
+    constant), so it is scanned by one task and adds one summary row.  A
+    hot key is cut by the fine chunk expressions.  ``hot_rows=None`` cuts
+    every key.
+    """
+    if hot_rows is None:
+        return df.withColumns(chunk)
+    heavy = hot_keys(df, keys, hot_rows)
+    if not heavy:
+        is_hot = F.lit(False)
+    elif len(keys) == 1:
+        is_hot = F.col(keys[0]).isin([h[0] for h in heavy])
+    else:
+        is_hot = F.struct(*keys).isin([F.struct(*[F.lit(v) for v in h]) for h in heavy])
+    types = dict(df.select(*[expr.alias(name) for name, expr in chunk.items()]).dtypes)
+    cols = {}
+    for name, expr in chunk.items():
+        default = "" if types[name] == "string" else 0
+        cols[name] = non_null(F.when(is_hot, expr).otherwise(F.lit(default).cast(types[name])), default)
+    return df.withColumns(cols)
+
+
 def non_null(col: Column, default) -> Column:
     """Declare a key or chunk column non-nullable.
 

@@ -38,7 +38,10 @@ def running_word_count(tokens: DataFrame, order: Sequence[str], chunk: Sequence[
     return pos.withColumnRenamed(keyed.IDX, out)
 
 
-def line_chunks(df: DataFrame, block: int, path: str = "path", line_no: str = "line_no") -> DataFrame:
-    """Chunk columns for a scan in (path, line) order: path and line block."""
-    return df.withColumns({"_cpath": scan.non_null(F.col(path), ""),
-                           "_chunk": scan.number_block(F.col(line_no), block)})
+def line_chunks(df: DataFrame, block: int, hot_rows: int | None = None, token: str = "token",
+                path: str = "path", line_no: str = "line_no") -> DataFrame:
+    """Chunk columns for a scan of tokens in (path, line) order: path and
+    line block for tokens with more than ``hot_rows`` occurrences (all
+    tokens when ``None``), one chunk for the others."""
+    return scan.chunk_hot_keys(df, [token], {"_cpath": F.col(path),
+                                             "_chunk": scan.number_block(F.col(line_no), block)}, hot_rows)

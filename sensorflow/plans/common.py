@@ -27,24 +27,30 @@ def file_readings(spark: SparkSession, data_dir: str, deduplicate: bool = True)
 
 
 def chunked_topic_readings(spark: SparkSession, data_dir: str,
-                           chunk_seconds: float = defaults.TOPIC_CHUNK_SECONDS) -> DataFrame:
-    """Valid topic readings with ``_chunk`` (an arrival-time bucket),
-    partitioned by ``(id, _chunk)`` and deduplicated inside that partitioning.
-
-    Copies of a record share id and chunk, so removing them after the one
-    shuffle by ``(id, _chunk)`` needs no second shuffle by position.
+                           chunk_seconds: float = defaults.TOPIC_CHUNK_SECONDS,
+                           hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
+    """Valid topic readings with ``_chunk``, partitioned by ``(id, _chunk)``
+    and deduplicated inside that partitioning.
+
+    A sensor with more than ``hot_rows`` records is cut into arrival-time
+    buckets of ``chunk_seconds``; any other sensor is one chunk.  Copies of
+    a record share id and chunk, so removing them after the one shuffle by
+    ``(id, _chunk)`` needs no second shuffle by position.
     """
     readings = records.topic_readings(topic(spark, data_dir), deduplicate=False)
-    readings = readings.withColumn("_chunk", scan.time_bucket(F.col("arrived"), chunk_seconds))
+    readings = scan.chunk_hot_keys(readings, ["id"], {"_chunk": scan.time_bucket(F.col("arrived"), chunk_seconds)},
+                                   hot_rows)
     return readings.repartition("id", "_chunk").dropDuplicates(["id", "_chunk", "partition", "offset"])
 
 
-def chunked_file_readings(spark: SparkSession, data_dir: str, block: int = defaults.LINE_BLOCK) -> DataFrame:
-    """Valid file readings with chunks ``(_cpath, _chunk)`` = (path, line block)."""
+def chunked_file_readings(spark: SparkSession, data_dir: str, block: int = defaults.LINE_BLOCK,
+                          hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
+    """Valid file readings with chunks ``(_cpath, _chunk)``: a sensor with
+    more than ``hot_rows`` lines is cut by (path, line block)."""
     readings = records.file_readings(files(spark, data_dir), deduplicate=False)
-    readings = readings.withColumns({"_cpath": scan.non_null(F.col("path"), ""),
-                                     "_chunk": scan.number_block(F.col("line_no"), block)})
-    return readings.repartition("id", "_cpath", "_chunk").dropDuplicates(["id", "_cpath", "_chunk", "line_no"])
+    readings = scan.chunk_hot_keys(readings, ["id"], {"_cpath": F.col("path"),
+                                                      "_chunk": scan.number_block(F.col("line_no"), block)}, hot_rows)
+    return readings.repartition("id", "_cpath", "_chunk").dropDuplicates(["id", "_cpath", "_chunk", "path", "line_no"])
 
 
 TOPIC_KEYS = ["id"]

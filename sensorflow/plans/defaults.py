@@ -23,5 +23,7 @@ INDEX_NAME, DOC_TYPE = "sensor", "readingData"
 # block for the events table.  Smaller values bound task memory for hot
 # keys more tightly at the price of a larger summary table.
 TOPIC_CHUNK_SECONDS = 10.0
+# Keys with more rows than this are cut into chunks; others are one chunk.
+HOT_KEY_ROWS = 1_000_000
 LINE_BLOCK = 1000
 EVENT_BLOCK = 1000

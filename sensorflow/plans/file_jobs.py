@@ -74,23 +74,26 @@ def labelled_print_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.select("path", "line_no", label.alias("label"), line.alias("line"))
 
 
-def rolling_reduce_files(spark: SparkSession, data_dir: str, block: int = defaults.LINE_BLOCK) -> DataFrame:
+def rolling_reduce_files(spark: SparkSession, data_dir: str, block: int = defaults.LINE_BLOCK,
+                         hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
     """Per sensor, in file order, the rolling reduce of each reading."""
-    rows = common.chunked_file_readings(spark, data_dir, block)
+    rows = common.chunked_file_readings(spark, data_dir, block, hot_rows)
     out = keyed.rolling_reduce(rows, TOPIC_KEYS, FILE_CHUNK, FILE_ORDER, step=defaults.REDUCE_STEP)
     return out.select("path", "line_no", "id", F.col("reduced_time").alias("timestamp"),
                       F.col("reduced_value").alias("temperature"))
 
 
-def count_tumbling_min_files(spark: SparkSession, data_dir: str, block: int = defaults.LINE_BLOCK) -> DataFrame:
+def count_tumbling_min_files(spark: SparkSession, data_dir: str, block: int = defaults.LINE_BLOCK,
+                             hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
     """Minimum of every complete group of three file readings per sensor."""
-    rows = common.chunked_file_readings(spark, data_dir, block)
+    rows = common.chunked_file_readings(spark, data_dir, block, hot_rows)
     return keyed.count_tumbling_min(rows, TOPIC_KEYS, FILE_CHUNK, FILE_ORDER, size=defaults.COUNT_WINDOW)
 
 
-def count_sliding_min_files(spark: SparkSession, data_dir: str, block: int = defaults.LINE_BLOCK) -> DataFrame:
+def count_sliding_min_files(spark: SparkSession, data_dir: str, block: int = defaults.LINE_BLOCK,
+                            hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
     """Per file reading, the minimum over it and the sensor's two previous ones."""
-    rows = common.chunked_file_readings(spark, data_dir, block)
+    rows = common.chunked_file_readings(spark, data_dir, block, hot_rows)
     out = keyed.count_sliding_min(rows, TOPIC_KEYS, FILE_CHUNK, FILE_ORDER, size=defaults.COUNT_WINDOW)
     return out.select("path", "line_no", "id", "min_temperature")
 

@@ -50,11 +50,13 @@ def streaming_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_count(_tokens(spark, data_dir).where(F.col("token") != F.lit("")))
 
 
-def streaming_word_count(spark: SparkSession, data_dir: str, block: int = defaults.LINE_BLOCK) -> DataFrame:
+def streaming_word_count(spark: SparkSession, data_dir: str, block: int = defaults.LINE_BLOCK,
+                         hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
     """Running count of each non-empty token in (path, line_no, position)
-    order: one row per token with the word's total so far."""
+    order: one row per token with the word's total so far.  Words with more
+    than ``hot_rows`` occurrences are counted over (path, line block) chunks."""
     tokens = _tokens(spark, data_dir).where(F.col("token") != F.lit(""))
-    chunked = words.line_chunks(tokens, block)
+    chunked = words.line_chunks(tokens, block, hot_rows)
     out = words.running_word_count(chunked, TOKEN_ORDER, ["_cpath", "_chunk"])
     return out.select("path", "line_no", "position", "word", "running_n")
 
