@@ -20,7 +20,9 @@ bucket, a block of line numbers, a block of event ids).
 
 The chunk must be monotone in the order: every row of an earlier chunk
 comes before every row of a later one.  Chunk sizes bound task memory; the
-number of chunks per key bounds the summary window.
+number of chunks per key bounds the summary window.  ``chunk_hot_keys`` cuts
+only keys above a row threshold, so ordinary keys stay one chunk and add a
+single summary row.
 """
 
 from __future__ import annotations
