@@ -39,21 +39,25 @@ def build_session(master: str | None = None, app_name: str = "sensorflow",
     return builder.getOrCreate()
 
 
+# Private fallback folders, per application, for sessions started without
+# ``spark.checkpoint.dir`` (local runs).
+_FALLBACK_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    A cluster names a folder every executor can reach; jobs write state and
-    lineage-cutting tables under it.  Only when the setting is absent (local
-    runs and tests) is a fresh private folder made and recorded, so that
-    later calls in the same session agree.
+    A cluster names a folder every executor can reach; jobs write staged
+    outputs and stream checkpoints under it.  Only when the setting is
+    absent (a local run) is a private folder made, once per application.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="sensorflow-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        return root
+    app = spark.sparkContext.applicationId
+    if app not in _FALLBACK_ROOTS:
+        _FALLBACK_ROOTS[app] = tempfile.mkdtemp(prefix="sensorflow-ckpt-")
+    return _FALLBACK_ROOTS[app]
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import pandas as pd
@@ -23,8 +22,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[8]", app_name="sensorflow-tests", shuffle_partitions=8,
-                            extra_conf={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="sensorflow-test-ckpt-")})
+    # The checkpoint folder is the one the environment names; when none is
+    # named, ``checkpoint_root`` makes a private one for the run.
+    session = build_session("local[8]", app_name="sensorflow-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
