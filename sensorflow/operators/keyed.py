@@ -50,7 +50,10 @@ def global_positions(df: DataFrame, keys: Sequence[str], chunk: Sequence[str],
     local = scan.with_positions(df, keys, chunk, order)
     carried = scan.carry(_chunk_counts(local, keys, chunk), keys, chunk, {COUNT: "sum"},
                          totals={COUNT: "sum"} if with_total else None)
-    out = scan.join_carry(local, carried, keys, chunk)
+    first = {f"{COUNT}_before": F.lit(None).cast("bigint")}
+    if with_total:
+        first[f"{COUNT}_total"] = F.count(F.lit(1)).over(Window.partitionBy(*keys, *chunk))
+    out = scan.attach_carry(local, carried, keys, chunk, first)
     out = out.withColumn(IDX, F.coalesce(F.col(f"{COUNT}_before"), F.lit(0)) + F.col(POS))
     drop = [COUNT, f"{COUNT}_before", POS]
     return out.drop(*drop)
@@ -79,7 +82,8 @@ def rolling_sum(df: DataFrame, keys: Sequence[str], chunk: Sequence[str], order:
         "_sum_before": F.sum("_chunk_sum").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
         "_key_first_t": F.first("_chunk_first_t").over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
     }).drop("_chunk_sum", "_chunk_first_t")
-    out = scan.join_carry(local, carried, keys, chunk)
+    out = scan.attach_carry(local, carried, keys, chunk, {
+        "_sum_before": F.lit(None).cast("double"), "_key_first_t": F.col("_first_t")})
     total = F.when(F.col("_sum_before").isNull(), F.col("_run")).otherwise(F.col("_sum_before") + F.col("_run"))
     return out.withColumns({out_value: total, out_time: F.col("_key_first_t")}).drop(
         POS, "_run", "_first_t", "_sum_before", "_key_first_t")
@@ -120,7 +124,9 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], chunk: Sequence[str], ord
                      ).otherwise(F.col("_chunk_wmin")) - F.lit(step) * F.col("_n_before")
     carried = carried.withColumn("_chunk_u", chunk_u).withColumn(
         "_u_before", F.min("_chunk_u").over(before)).drop(COUNT, "_chunk_sum", "_chunk_wmin", "_chunk_t1", "_chunk_u")
-    out = scan.join_carry(local, carried, keys, chunk)
+    out = scan.attach_carry(local, carried, keys, chunk, {
+        "_n_before": F.lit(0).cast("bigint"), "_sum_before": F.lit(None).cast("double"),
+        "_u_before": F.lit(None).cast(dict(local.dtypes)["_wmin"])})
     local_u = F.when(F.col("_n_before") == 0,
                      F.least(F.col("_wmin"), F.col("_t1") - F.lit(2 * step))
                      ).otherwise(F.col("_wmin")) - F.lit(step) * F.col("_n_before")
@@ -157,7 +163,7 @@ def count_sliding_min(df: DataFrame, keys: Sequence[str], chunk: Sequence[str],
     prev = F.concat(*lagged)
     carried = summary.withColumn("_prev", F.filter(prev, lambda x, i: i >= F.size(prev) - F.lit(size - 1))).drop(
         "_chunk_tail")
-    out = scan.join_carry(local, carried, keys, chunk)
+    out = scan.attach_carry(local, carried, keys, chunk, {"_prev": F.array().cast("array<double>")})
     need = F.lit(size) - F.col(POS)
     vals = F.concat(F.filter(F.col("_prev"), lambda x, i: i >= F.size(F.col("_prev")) - need), F.col("_lastk"))
     return out.withColumn(out_value, _array_min_nan(vals)).drop(POS, "_lastk", "_tail", "_prev")
@@ -190,7 +196,8 @@ def previous_value(df: DataFrame, keys: Sequence[str], chunk: Sequence[str], ord
     summary = local.groupBy(*keys, *chunk).agg(F.max_by(F.col(value), F.col(POS)).alias("_chunk_last"))
     ordered = Window.partitionBy(*keys).orderBy(*chunk)
     carried = summary.withColumn("_prev_last", F.lag("_chunk_last", 1).over(ordered)).drop("_chunk_last")
-    out = scan.join_carry(local, carried, keys, chunk)
+    out = scan.attach_carry(local, carried, keys, chunk,
+                            {"_prev_last": F.lit(None).cast(dict(local.dtypes)[value])})
     prev = F.when(F.col(POS) == 1, F.col("_prev_last")).otherwise(F.col("_lag"))
     return out.withColumn(out_value, prev).drop(POS, "_lag", "_prev_last")
 
@@ -206,7 +213,8 @@ def late_flags(df: DataFrame, keys: Sequence[str], chunk: Sequence[str], order:
     ordered = Window.partitionBy(*keys).orderBy(*chunk)
     carried = summary.withColumn(
         "_max_before", F.max("_chunk_max").over(ordered.rowsBetween(Window.unboundedPreceding, -1))).drop("_chunk_max")
-    joined = scan.join_carry(local, carried, keys, chunk)
+    joined = scan.attach_carry(local, carried, keys, chunk,
+                               {"_max_before": F.lit(None).cast(dict(local.dtypes)[time])})
     m = F.greatest(F.col("_prev_max"), F.col("_max_before"))
     flag = F.coalesce(F.col(time) < F.try_subtract(m, F.lit(delay)), F.lit(False))
     return joined.withColumn(out, flag).drop("_prev_max", "_max_before")

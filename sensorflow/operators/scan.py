@@ -97,6 +97,24 @@ def carry(summary: DataFrame, keys: Sequence[str], chunk: Sequence[str],
     return summary.withColumns(cols)
 
 
+SINGLE_CHUNK = "single_chunk"
+
+
+def is_single_chunk(df: DataFrame, chunk: Sequence[str]) -> bool:
+    """True when every key is one chunk (marked by ``chunk_hot_keys``)."""
+    return all(df.schema[c].metadata.get(SINGLE_CHUNK, False) for c in chunk)
+
+
+def attach_carry(rows: DataFrame, carried: DataFrame, keys: Sequence[str], chunk: Sequence[str],
+                 first_chunk: dict[str, Column]) -> DataFrame:
+    """Attach the carried summaries, or - when every key is one chunk -
+    the values a key's first chunk carries (``first_chunk``), with no
+    summary, shuffle or join at all."""
+    if is_single_chunk(rows, chunk):
+        return rows.withColumns(first_chunk)
+    return join_carry(rows, carried, keys, chunk)
+
+
 def join_carry(rows: DataFrame, carried: DataFrame, keys: Sequence[str],
                chunk: Sequence[str]) -> DataFrame:
     """Attach the carried summary of each row's chunk."""
@@ -141,13 +159,17 @@ def chunk_hot_keys(df: DataFrame, keys: Sequence[str], chunk: dict[str, Column],
     if hot_rows is None:
         return df.withColumns(chunk)
     heavy = hot_keys(df, keys, hot_rows)
+    types = dict(df.select(*[expr.alias(name) for name, expr in chunk.items()]).dtypes)
     if not heavy:
-        is_hot = F.lit(False)
-    elif len(keys) == 1:
+        out = df.withColumns({name: F.lit("" if types[name] == "string" else 0).cast(types[name])
+                              for name in chunk})
+        for name in chunk:
+            out = out.withMetadata(name, {SINGLE_CHUNK: True})
+        return out
+    if len(keys) == 1:
         is_hot = F.col(keys[0]).isin([h[0] for h in heavy])
     else:
         is_hot = F.struct(*keys).isin([F.struct(*[F.lit(v) for v in h]) for h in heavy])
-    types = dict(df.select(*[expr.alias(name) for name, expr in chunk.items()]).dtypes)
     cols = {}
     for name, expr in chunk.items():
         default = "" if types[name] == "string" else 0
