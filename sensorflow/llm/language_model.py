@@ -324,6 +324,7 @@ def score(docs: DataFrame, training: DataFrame, path: str | None = None) -> Data
         subwords, cache = Subwords(definition.value), {}
         first, last = (np.array([code], np.uint16).tobytes() for code in (START, END))
         common = {w: float(np.log10((c + 1) / smallest)) for w, c in frequent.value.items()}
+        weight = 1 - 0.99 * sum(frequent.value.values()) / max(n, 1)
 
         def work(ids, texts):
             lists = [words_of(t) for t in texts]
@@ -352,7 +353,7 @@ def score(docs: DataFrame, training: DataFrame, path: str | None = None) -> Data
             if sequences:
                 starts = np.cumsum(sizes) - sizes
                 model = np.add.reduceat(token_scores(weights, known, sequences), starts) + np.array(spelled)
-                words = np.log10((10.0 ** np.maximum(model, -300) + 10.0 ** np.array(shares)) / 2)
+                words = np.log10(weight * 10.0 ** np.maximum(model, -300) + (1 - weight) * 10.0 ** np.array(shares))
                 ends = np.cumsum([len(x) + 1 for x in lists])
                 out["score"] = np.add.reduceat(words, np.r_[0, ends[:-1]]).tolist()
             return out
