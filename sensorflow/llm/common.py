@@ -48,20 +48,20 @@ def id_remainder(doc_id: Column, modulus: int) -> Column:
 
 
 def map_columns(df: DataFrame, schema: pa.Schema,
-                start: Callable[[], Callable[..., dict[str, list]]]) -> DataFrame:
+                start: Callable[[], Callable[..., dict[str, list]]], rows: int = BATCH_ROWS) -> DataFrame:
     """Run a Python function over column batches inside Spark's tasks.
 
     ``start()`` is called once per task and returns a function that takes the
-    columns of ``df`` as lists, in order, and returns the output columns by
-    name.
+    columns of ``df`` as lists, in order and at most ``rows`` long, and returns
+    the output columns by name.
     """
     ddl = ", ".join(f"`{f.name}` {_sql_type(f.type)}" for f in schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for at in range(0, batch.num_rows, BATCH_ROWS):
-                part = batch.slice(at, BATCH_ROWS)
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
                 out = work(*(column.to_pylist() for column in part.columns))
                 yield pa.RecordBatch.from_pydict(out, schema=schema)
 

@@ -19,9 +19,12 @@ follows the last one.  Null and empty texts are an end token alone.
 
 from __future__ import annotations
 
+import os
+import uuid
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +44,17 @@ WINDOW, CONTEXT, WIDTH = 32, 8, 16
 #: Words at least this frequent are looked up in memory: so many at most, whatever the corpus.
 FREQUENT_WORDS = 500_000
 PASSES = 3
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 #: log10 share of a word that isn't looked up in memory.
 NEVER = -400.0
 
 
+@lru_cache(maxsize=1)
+def _known_words(model: str) -> dict[bytes, tuple]:
+    """Encoded words, kept by a Python worker for all its tasks with one model."""
+    return {}
+
+
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(LOWER_ASCII).split()
 
@@ -54,6 +63,7 @@ class Subwords:
     """Subword ids of single words, each with the space before it."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
 
@@ -276,7 +286,7 @@ def train(windows: DataFrame, prior: np.ndarray) -> dict[str, np.ndarray]:
     return weights
 
 
-def token_scores(weights: dict[str, np.ndarray], known: Vocabulary, texts: list[np.ndarray], together: int = 256) -> np.ndarray:
+def token_scores(weights: dict[str, np.ndarray], known: Vocabulary, texts: list[np.ndarray], together: int = 64) -> np.ndarray:
     """log10 probabilities of all tokens of all texts, in order.
 
     Each text is a sequence of codes that begins with START.
@@ -315,13 +325,13 @@ def score(docs: DataFrame, training: DataFrame, path: str | None = None) -> Data
     # At most FREQUENT_WORDS words can each make up one part in FREQUENT_WORDS.
     is_frequent = (F.col("n") * FREQUENT_WORDS >= n) | (F.length("word") == 0)
     frequent = spark.sparkContext.broadcast({bytes(r["word"]): r["n"] for r in counts.where(is_frequent).toLocalIterator()})
-    smallest = n + v + 1
+    smallest, model_name = n + v + 1, uuid.uuid4().hex
     schema = pa.schema([
         ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
         ("score", pa.float64()), ("others", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int32())])))])
 
     def start():
-        subwords, cache = Subwords(definition.value), {}
+        subwords, cache = Subwords(definition.value), _known_words(model_name)
         first, last = (np.array([code], np.uint16).tobytes() for code in (START, END))
         common = {w: float(np.log10((c + 1) / smallest)) for w, c in frequent.value.items()}
         weight = 1 - 0.99 * sum(frequent.value.values()) / max(n, 1)
@@ -360,7 +370,7 @@ def score(docs: DataFrame, training: DataFrame, path: str | None = None) -> Data
 
         return work
 
-    scored = map_columns(docs.select(F.col("doc_id").cast("bigint"), "text"), schema, start)
+    scored = map_columns(docs.select(F.col("doc_id").cast("bigint"), "text"), schema, start, rows=256)
     # A document's own figures travel as one more row among its rarer words.
     whole = F.struct(F.lit(None).cast("bigint").alias("word"), F.lit(0).alias("times"), "n_tokens", "n_known", "base_score", "score")
     none = [F.lit(None).cast(k).alias(c) for c, k in (("n_tokens", "bigint"), ("n_known", "bigint"), ("base_score", "double"), ("score", "double"))]

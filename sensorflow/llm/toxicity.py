@@ -17,6 +17,7 @@ scores the share of toxic rows (0 without rows).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,12 @@ class Distance:
         return np.concatenate(([saved.max(initial=0.0), np.log(n), saved.sum() / n], np.log1p(passed), np.sqrt(passed / n)))
 
 
+@lru_cache(maxsize=1)
+def _distance(toxic: bytes, ordinary: bytes) -> Distance:
+    """Kept by a Python worker for all its tasks with the same dictionaries."""
+    return Distance(toxic, ordinary)
+
+
 @dataclass(frozen=True)
 class Model:
     base: float
@@ -83,7 +90,7 @@ class Model:
         """A function from texts to probabilities, made once per task."""
         if self.weights is None:
             return lambda texts: [self.base] * len(texts)
-        distance = Distance(self.toxic, self.ordinary)
+        distance = _distance(self.toxic, self.ordinary)
 
         def score(texts):
             rows = np.array([distance.features(t) for t in texts]).reshape(len(texts), len(self.weights))
@@ -148,7 +155,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     schema = pa.schema([("toxic", pa.int32()), ("features", pa.list_(pa.float64()))])
 
     def start():
-        distance = Distance(toxic, usual)
+        distance = _distance(toxic, usual)
         return lambda labels, texts: {"toxic": labels, "features": [distance.features(t).tolist() for t in texts]}
 
     rows = map_columns(texts.select("toxic", "text"), schema, start).collect()
