@@ -10,9 +10,9 @@ agree in a coordinate with a probability equal to the sets' similarity.
 Coordinates are joined into bands; documents that share a band are candidates,
 and each link is confirmed on the full sets.  Documents with equal sets are one
 node from the start, and within a band all documents are first compared with the
-smallest id only.  The rest of a band's pairs is compared only where the
-documents are not connected yet, so a large group of copies costs one comparison
-per copy, not one per pair.
+smallest id only, so a large group of copies costs one comparison per copy, not
+one per pair.  Where documents that share a band are not connected yet, they are
+compared block by block.
 
 With 40 bands of 6 rows a pair at the least similarity of 0.8 is missed with a
 probability of 5e-6.  Null and empty texts have no shingles and no links.
@@ -34,6 +34,8 @@ SHINGLE_WORDS = 4
 PERCENT = 80
 BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
+#: Documents of a family that are compared with those of another block at once.
+BLOCK = 256
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
@@ -156,6 +158,51 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def block_links(rows: pa.Table, percent: int = PERCENT) -> pa.Table:
+    """Links between documents of one block that aren't connected yet.
+
+    Counts the shingles that each two documents share as a matrix product, over a
+    slice of the shingles at a time.
+    """
+    ids, component = rows["id"].to_numpy(), rows["component"].to_numpy()
+    sets = rows["shingles"].combine_chunks()
+    sizes = np.diff(sets.offsets.to_numpy())
+    _, place, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    owner, wanted = np.repeat(np.arange(len(ids)), sizes), times[place] > 1
+    # Shingles that only one document has are left out; the others are numbered anew.
+    owner, place = owner[wanted], (np.cumsum(times > 1) - 1)[place[wanted]]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    shared = np.zeros((len(ids), len(ids)), np.float32)
+    for first in range(0, int(place[-1]) + 1 if len(place) else 0, 8192):
+        part = slice(*np.searchsorted(place, (first, first + 8192)))
+        has = np.zeros((len(ids), 8192), np.float32)
+        has[owner[part], place[part] - first] = 1
+        shared += has @ has.T
+    similar = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+    a, b = np.nonzero(similar & (component[:, None] < component[None, :]))
+    return pa.table({"a": ids[a], "b": ids[b]})
+
+
+def remaining_links(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents that share a band but no path of known links.
+
+    All bands with the same first document are one family.  A family is dealt
+    into blocks, and each two blocks are compared in a task of their own, so
+    neither a row per pair nor a whole family is ever in one place.
+    """
+    placed = members.select("hub", "id").distinct().join(found, "id", "left").select(
+        "hub", "id", F.coalesce("component", "id").alias("component"))
+    split = placed.groupBy("hub").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                      F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("x < y")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    pairs = placed.join(split.select("hub", "blocks"), "hub").withColumn("own", own).select(
+        "hub", "id", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = pairs.select("hub", "id", "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+    return dealt.join(sets, "id").groupBy("hub", "one", "two").applyInArrow(
+        lambda rows: block_links(rows, percent), "a bigint, b bigint")
+
+
 def groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document."""
     sketches = staged(sketched(docs), "sketches")
@@ -169,14 +216,7 @@ def groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = staged(confirmed(near, sets, percent), "near-links")
     found = components(links)
 
-    # Pairs of a band that no path connects yet.
-    placed = members.join(found, "id", "left").select("id", "band", "hub", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_bands = staged(placed.join(split.select("band"), "band", "left_semi"), "open-bands")
-    one, two = (open_bands.select("band", "hub", F.col("id").alias(i), F.col("component").alias(f"of_{i}")) for i in "ab")
-    rest = one.join(two.drop("hub"), "band").where("of_a < of_b and a <> hub and b <> hub").select("a", "b").distinct()
-    more = confirmed(rest, sets, percent)
-    found = components(links.union(more))
+    found = components(links.union(remaining_links(members, found, sets, percent)))
 
     named = same.join(found, "id", "left").select("content", F.coalesce("component", "id").alias("component_id"))
     placed = sketches.select("doc_id", "n_shingles", "content").join(named, "content", "left")
