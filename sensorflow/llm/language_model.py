@@ -25,6 +25,7 @@ import zlib
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,21 +39,24 @@ from sensorflow.llm.tokens import tokenizer_file
 #: Codes: the end, all subwords without a code, then the most frequent subwords.
 CODES, END, OTHER = 1024, 0, 1
 START = CODES  # only ever a context
+#: More than the tokenizer has ids.
+SUBWORDS = 60_000
 #: The first codes are classes of their own; OTHER stands for the later ones as well.
 CLASSES = 128
 WINDOW, CONTEXT, WIDTH = 32, 8, 16
 #: Words at least this frequent are looked up in memory: so many at most, whatever the corpus.
 FREQUENT_WORDS = 500_000
 PASSES = 3
-CACHED_WORDS = 250_000
+CACHED_WORDS = 1_000_000
 #: log10 share of a word that isn't looked up in memory.
 NEVER = -400.0
 
 
 @lru_cache(maxsize=1)
-def _known_words(model: str) -> dict[bytes, tuple]:
-    """Encoded words, kept by a Python worker for all its tasks with one model."""
-    return {}
+def _known_words(model: str) -> tuple[dict[bytes, bytes], dict[bytes, float]]:
+    """Codes of words, and the cost of those with subwords that have no code; kept
+    by a Python worker for all its tasks with one model."""
+    return {}, {}
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -120,10 +124,16 @@ class Vocabulary:
     rare: dict[int, float]
     unseen: float
 
-    def encode(self, ids: list[int]) -> tuple[list[int], float]:
-        """A word's codes, and the log10 shares of its subwords that have none."""
-        found = [self.codes.get(i, OTHER) for i in ids]
-        return found, sum([self.rare.get(i, self.unseen) for i, c in zip(ids, found) if c == OTHER])
+    def encode(self, ids: list[int]) -> list[int]:
+        return [self.codes.get(i, OTHER) for i in ids]
+
+    def by_id(self) -> tuple[np.ndarray, np.ndarray]:
+        """Code of each subword id, and log10 share of those without one."""
+        codes, shares = np.full(SUBWORDS, OTHER, np.uint16), np.full(SUBWORDS, self.unseen)
+        shares[list(self.rare)] = list(self.rare.values())
+        codes[list(self.codes)] = list(self.codes.values())
+        shares[list(self.codes)] = 0.0
+        return codes, shares
 
 
 def class_of(codes: np.ndarray) -> np.ndarray:
@@ -136,7 +146,7 @@ def vocabulary(pairs: DataFrame, texts: int) -> Vocabulary:
     common = sorted(sizes, key=lambda i: (-sizes[i], i))[:CODES - 2]
     codes = {i: 2 + rank for rank, i in enumerate(common)}
     rest = {i: n for i, n in sizes.items() if i not in codes}
-    total = sum(rest.values()) + 60_000  # each id of the tokenizer's vocabulary could come
+    total = sum(rest.values()) + SUBWORDS  # each of them could come
     rare = {i: float(np.log10((n + 1) / total)) for i, n in rest.items()}
 
     def code_of(name):
@@ -251,7 +261,7 @@ def training_windows(docs: DataFrame, known: Vocabulary, definition) -> DataFram
             for at, part, ends in parts:
                 row = [START] if at == 0 else []
                 for _ in part:
-                    row += known.encode(next(encoded))[0]
+                    row += known.encode(next(encoded))
                 row = (row + [END] * ends)[:WINDOW + 1]
                 rows.append(row + [-1] * (WINDOW + 1 - len(row)))
             return {"tokens": rows}
@@ -286,7 +296,7 @@ def train(windows: DataFrame, prior: np.ndarray) -> dict[str, np.ndarray]:
     return weights
 
 
-def token_scores(weights: dict[str, np.ndarray], known: Vocabulary, texts: list[np.ndarray], together: int = 64) -> np.ndarray:
+def token_scores(weights: dict[str, np.ndarray], known: Vocabulary, texts: list[np.ndarray], together: int = 16) -> np.ndarray:
     """log10 probabilities of all tokens of all texts, in order.
 
     Each text is a sequence of codes that begins with START.
@@ -331,7 +341,8 @@ def score(docs: DataFrame, training: DataFrame, path: str | None = None) -> Data
         ("score", pa.float64()), ("others", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int32())])))])
 
     def start():
-        subwords, cache = Subwords(definition.value), _known_words(model_name)
+        subwords, (cache, costs) = Subwords(definition.value), _known_words(model_name)
+        codes_of, shares_of = known.by_id()
         first, last = (np.array([code], np.uint16).tobytes() for code in (START, END))
         common = {w: float(np.log10((c + 1) / smallest)) for w, c in frequent.value.items()}
         weight = 1 - 0.99 * sum(frequent.value.values()) / max(n, 1)
@@ -340,18 +351,24 @@ def score(docs: DataFrame, training: DataFrame, path: str | None = None) -> Data
             lists = [words_of(t) for t in texts]
             if len(cache) > CACHED_WORDS:
                 cache.clear()
+                costs.clear()
             new = list(set().union(*lists).difference(cache)) if lists else []
-            for word, found in zip(new, subwords.ids(new)):
-                codes, extra = known.encode(found)
-                cache[word] = np.array(codes, np.uint16).tobytes(), len(codes), extra, common.get(word, NEVER)
+            if new:
+                found = subwords.ids(new)
+                ids_of = np.fromiter(chain.from_iterable(found), np.intp)
+                ends = np.cumsum([len(f) for f in found])
+                codes, starts = codes_of[ids_of].tobytes(), np.r_[0, ends[:-1]]
+                cache.update((w, codes[2 * i:2 * j]) for w, i, j in zip(new, starts.tolist(), ends.tolist()))
+                spelt = np.add.reduceat(shares_of[ids_of], starts)
+                costs.update((new[i], float(spelt[i])) for i in np.flatnonzero(spelt))
             out = {name: [] for name in schema.names}
             sequences, spelled, sizes, shares = [], [], [], []
             for doc_id, words in zip(ids, lists):
                 found = [cache[w] for w in words]
-                sequences.append(np.frombuffer(first + b"".join([c for c, *_ in found]) + last, np.uint16).astype(np.intp))
-                sizes += [size for _, size, *_ in found] + [1]
-                spelled += [extra for *_, extra, _ in found] + [0.0]
-                own = [share for *_, share in found] + [common.get(b"", NEVER)]
+                sequences.append(np.frombuffer(first + b"".join(found) + last, np.uint16).astype(np.intp))
+                sizes += [len(codes) // 2 for codes in found] + [1]
+                spelled += [costs.get(w, 0.0) for w in words] + [0.0]
+                own = [common.get(w, NEVER) for w in words] + [common.get(b"", NEVER)]
                 shares += own
                 seen = [x for x in own if x > NEVER]
                 others = Counter([w for w, x in zip(words, own) if x == NEVER])
