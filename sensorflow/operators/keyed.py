@@ -100,12 +100,14 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], chunk: Sequence[str], ord
     (the ``max(i, 2)`` term), and later chunks shift by ``step * rows_before``.
     """
     w_local = scan.local_window(keys, chunk, order)
+    # The unrolled terms can leave the bigint range where the result doesn't.
+    exact_time = F.col(time).cast("decimal(38,0)")
     local = df.withColumns({
         POS: F.row_number().over(w_local),
         "_run": F.sum(F.col(value)).over(scan.running(w_local)),
-        "_t1": F.first(F.col(time)).over(scan.running(w_local)),
+        "_t1": F.first(exact_time).over(scan.running(w_local)),
     }).withColumn(
-        "_wmin", F.min(F.col(time) - F.lit(step) * F.col(POS)).over(scan.running(w_local)))
+        "_wmin", F.min(exact_time - F.lit(step) * F.col(POS)).over(scan.running(w_local)))
     summary = local.groupBy(*keys, *chunk).agg(
         F.count(F.lit(1)).alias(COUNT),
         F.max_by(F.col("_run"), F.col(POS)).alias("_chunk_sum"),
@@ -133,7 +135,7 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], chunk: Sequence[str], ord
     n = F.col("_n_before") + F.col(POS)
     red_time = F.lit(step) * (n + F.lit(1)) + F.least(local_u, F.col("_u_before"))
     total = F.when(F.col("_sum_before").isNull(), F.col("_run")).otherwise(F.col("_sum_before") + F.col("_run"))
-    return out.withColumns({out_time: red_time, out_value: total}).drop(
+    return out.withColumns({out_time: red_time.cast("bigint"), out_value: total}).drop(
         POS, "_run", "_wmin", "_t1", "_n_before", "_sum_before", "_u_before")
 
 

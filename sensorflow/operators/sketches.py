@@ -25,8 +25,11 @@ _CANDIDATE_SCHEMA = "word string, excess long, slack long, tokens long"
 
 
 def approx_distinct(values: Column, lg_k: int = 16) -> Column:
-    """Estimated number of distinct values (HLL, ~0.4% error at lg_k=16)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(values, lg_k))
+    """Estimated number of distinct strings (HLL, ~0.4% error at lg_k=16).
+
+    A sketch passes over empty strings, so every value gets a first letter.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), values), lg_k))
 
 
 def _local_candidates(error: float):

@@ -44,7 +44,7 @@ def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final totals of the streaming word count: every non-empty token.
 
-    ``sensorflow.streaming.words`` keeps the same totals incrementally over a
+    ``sensorflow.plans.stream_jobs.word_totals_stream`` keeps the same totals incrementally over a
     stream of lines; this is the batch form of its final state.
     """
     return words.word_count(_tokens(spark, data_dir).where(F.col("token") != F.lit("")))

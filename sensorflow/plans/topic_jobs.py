@@ -176,7 +176,7 @@ def approx_distinct_sensors_per_window(spark: SparkSession, data_dir: str,
     readings = common.topic_readings(spark, data_dir, deduplicate=False)
     win = windows.assign_windows(readings.select("id", "timestamp"), "timestamp", size, size)
     return win.groupBy("window_start", "window_end").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("id"), lg_k)).alias("sensors"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), F.col("id")), lg_k)).alias("sensors"))
 
 
 def readings_summary_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:

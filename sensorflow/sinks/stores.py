@@ -27,8 +27,7 @@ def hash_payload(df: DataFrame, hash_name: str, field_col: str = "id", value_col
 def write_hash(payload: DataFrame, client_factory: Callable[[], object], batch_size: int = 500) -> None:
     """Set every ``(hash, field) = value`` of the payload.
 
-    The client needs ``hset_many(hash, mapping)`` and ``close()``; see
-    ``redis_client_factory`` for a real one.
+    The client needs ``hset_many(hash, mapping)`` and ``close()``.
     """
     def send(rows: Iterable) -> None:
         client = client_factory()
@@ -86,25 +85,3 @@ def index_documents(payload: DataFrame, index: str, client_factory: Callable[[],
             client.close()
 
     payload.foreachPartition(send)
-
-
-def redis_client_factory(host: str = "localhost", port: int = 6379, db: int = 0):
-    """Factory of hash clients backed by the ``redis`` package, if installed."""
-    def make():
-        try:
-            import redis
-        except ImportError as exc:  # the package is optional
-            raise RuntimeError("the redis package is not installed") from exc
-
-        class _Client:
-            def __init__(self):
-                self._r = redis.Redis(host=host, port=port, db=db)
-
-            def hset_many(self, name, mapping):
-                self._r.hset(name, mapping=mapping)
-
-            def close(self):
-                self._r.close()
-
-        return _Client()
-    return make

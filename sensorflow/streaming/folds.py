@@ -85,17 +85,6 @@ def running_count(state: dict, n: int):
     return np.arange(c + 1, c + n + 1, dtype="int64"), {"count": c + n}
 
 
-def after_high_water(pdf: pd.DataFrame, order: list[str], mark: list | None) -> pd.Series:
-    """Rows strictly after the high-water mark in lexicographic ``order``.
-
-    A row at or before the mark was already folded (a replay after a
-    restart, or a redelivered copy) and is skipped.
-    """
-    if mark is None:
-        return pd.Series(True, index=pdf.index)
-    greater = pd.Series(False, index=pdf.index)
-    equal = pd.Series(True, index=pdf.index)
-    for col, m in zip(order, mark):
-        greater = greater | (equal & (pdf[col] > m))
-        equal = equal & (pdf[col] == m)
-    return greater
+def after_marks(pdf: pd.DataFrame, partition: str, offset: str, marks: dict[str, int]) -> pd.Series:
+    """Rows beyond the last offset folded from their own partition."""
+    return pdf[offset] > pdf[partition].astype(str).map(marks).fillna(-1)

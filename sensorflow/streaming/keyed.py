@@ -4,12 +4,12 @@
 folds in ``sensorflow.streaming.folds`` inside ``applyInPandasWithState``
 (append mode, one output row per input row or per completed count window).
 
-Each key's state holds the fold's carry and a *high-water mark*: the scan
-order of the last row folded.  Rows at or before the mark are skipped, so
-a redelivered record, or a micro-batch replayed after a restart from the
-checkpoint, adds nothing twice.  Results equal the batch operators whenever
-the scan order rises across micro-batches (for example records read in
-arrival order).  Rows of one key in one micro-batch are handled by one task;
+Each key's state holds the fold's carry and, per topic partition, the last
+offset folded.  Offsets rise within a partition, so a record at or below its own
+partition's mark is a redelivery and is skipped, while one from a slower
+partition is folded whenever it comes.  Rows are folded in micro-batch order, and
+by scan order within a micro-batch; results equal the batch operators whenever
+the scan order rises across micro-batches.  Rows of one key in one micro-batch are handled by one task;
 bound the micro-batch size (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``)
 to bound that.
 """
@@ -19,7 +19,6 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,28 +26,19 @@ from pyspark.sql.types import StructField, StructType
 
 from sensorflow.streaming import folds
 
-STATE_SCHEMA = "mark string, carry string"
-
-
-def _plain(x):
-    if isinstance(x, np.generic):
-        return x.item()
-    if isinstance(x, pd.Timestamp):
-        return int(x.value // 1000)
-    return x
+STATE_SCHEMA = "marks string, carry string"
 
 
 def fold_stream(stream: DataFrame, key: Sequence[str], order: Sequence[str], out_fields: Sequence[StructField],
                 step: Callable[[dict, pd.DataFrame], tuple[pd.DataFrame, dict]],
-                timeout: str = GroupStateTimeout.NoTimeout, skip_seen: bool = True) -> DataFrame:
+                timeout: str = GroupStateTimeout.NoTimeout, position: tuple[str, str] | None = None) -> DataFrame:
     """Run ``step(carry, rows) -> (out_rows, carry)`` per key and micro-batch.
 
     ``rows`` are the key's new rows, sorted by ``order`` with copies removed;
-    ``out_rows`` must hold the key columns and ``out_fields``.  With
-    ``skip_seen`` rows at or before the key's high-water mark are skipped
-    (redelivered records); without it every new row is folded, in
-    micro-batch order - Spark's checkpoint alone keeps a replayed
-    micro-batch from being folded twice.
+    ``out_rows`` must hold the key columns and ``out_fields``.  ``position``
+    names the partition and offset columns by which redelivered records are
+    known; without it every new row is folded.  Spark's checkpoint keeps a
+    replayed micro-batch from being folded twice either way.
     """
     key = list(key)
     order = list(order)
@@ -57,18 +47,20 @@ def fold_stream(stream: DataFrame, key: Sequence[str], order: Sequence[str], out
 
     def run(key_values: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(batches), ignore_index=True)
-        mark, carry = None, {}
+        marks, carry = {}, {}
         if state.exists:
-            raw_mark, raw_carry = state.get
-            mark, carry = json.loads(raw_mark), json.loads(raw_carry)
+            raw_marks, raw_carry = state.get
+            marks, carry = json.loads(raw_marks), json.loads(raw_carry)
         pdf = pdf.sort_values(order, kind="mergesort").drop_duplicates(order)
-        if skip_seen:
-            pdf = pdf[folds.after_high_water(pdf, order, mark)].reset_index(drop=True)
+        if position:
+            pdf = pdf[folds.after_marks(pdf, *position, marks)]
+        pdf = pdf.reset_index(drop=True)
         if pdf.empty:
             return
         out, carry = step(carry, pdf)
-        last = [_plain(pdf[c].iloc[-1]) for c in order]
-        state.update((json.dumps(last), json.dumps(carry)))
+        if position:
+            marks |= {str(k): int(v) for k, v in pdf.groupby(position[0])[position[1]].max().items()}
+        state.update((json.dumps(marks), json.dumps(carry)))
         for k, v in zip(key, key_values):
             out[k] = v
         if len(out):

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.numbers import nan_min
 
-# Largest epoch seconds Spark timestamps can hold (about year 294,000).
-_MAX_SECONDS = 9_223_372_036
+# Spark timestamps hold microseconds: epoch seconds up to about year 294,000.
+_MAX_SECONDS = 9_223_372_000_000
 
 
 def event_time(time: Column, unit: str = "seconds") -> Column:

@@ -12,12 +12,12 @@ from tests.helpers import new_dir, topic_rows, write_table, write_topic
 
 # Six reading lines of four made-up sensors; lines 3/5 share id and time.
 READING_LINES = [
-    "sensor_1, 1547718199, 35.80018327300259",
-    "sensor_6, 1547718201, 15.402984393403084",
-    "sensor_7, 1547718202, 6.720945201171228",
-    "sensor_10, 1547718205, 38.101067604893444",
-    "sensor_7, 1547718202, 10.0",
-    "sensor_10, 1547718205, 10.0",
+    "sensor_1, 1749000199, 35.25",
+    "sensor_6, 1749000201, 15.5",
+    "sensor_7, 1749000202, 6.75",
+    "sensor_10, 1749000205, 38.125",
+    "sensor_7, 1749000202, 10.0",
+    "sensor_10, 1749000205, 10.0",
 ]
 
 
@@ -36,19 +36,19 @@ def _by_offset(df):
 
 def test_rolling_reduce_and_sum(spark, reading_dir):
     red = _by_offset(topic_jobs.rolling_reduce_topic(spark, reading_dir))
-    assert [red[i]["timestamp"] for i in range(6)] == [1547718199, 1547718201, 1547718202, 1547718205,
-                                                     1547718207, 1547718210]
-    assert red[4]["temperature"] == pytest.approx(16.720945201171226)
-    assert red[5]["temperature"] == pytest.approx(48.101067604893444)
+    assert [red[i]["timestamp"] for i in range(6)] == [1749000199, 1749000201, 1749000202, 1749000205,
+                                                     1749000207, 1749000210]
+    assert red[4]["temperature"] == pytest.approx(16.75)
+    assert red[5]["temperature"] == pytest.approx(48.125)
     rs = _by_offset(topic_jobs.rolling_sum(spark, reading_dir))
-    assert rs[4]["timestamp"] == 1547718202 and rs[4]["temperature"] == pytest.approx(16.720945201171226)
+    assert rs[4]["timestamp"] == 1749000202 and rs[4]["temperature"] == pytest.approx(16.75)
 
 
 def test_count_windows(spark, reading_dir):
     assert topic_jobs.count_tumbling_min(spark, reading_dir).count() == 0
     sliding = _by_offset(topic_jobs.count_sliding_min(spark, reading_dir))
     assert [sliding[i]["min_temperature"] for i in range(6)] == [
-        35.80018327300259, 15.402984393403084, 6.720945201171228, 38.101067604893444, 6.720945201171228, 10.0]
+        35.25, 15.5, 6.75, 38.125, 6.75, 10.0]
 
 
 def test_event_time_sliding_windows(spark, reading_dir):
@@ -57,14 +57,14 @@ def test_event_time_sliding_windows(spark, reading_dir):
     first = {}
     for r in rows:
         first[r["id"]] = min(first.get(r["id"], r["window_start"]), r["window_start"])
-    assert first == {"sensor_1": 1547718185, "sensor_6": 1547718190, "sensor_7": 1547718190,
-                     "sensor_10": 1547718195}
+    assert first == {"sensor_1": 1749000185, "sensor_6": 1749000190, "sensor_7": 1749000190,
+                     "sensor_10": 1749000195}
 
 
 def test_routes_and_labels(spark, reading_dir):
     labels = {r["line_no"]: r["line"] for r in file_jobs.labelled_print_lines(spark, reading_dir).collect()}
-    assert labels[1] == "high> SensorRecord(sensor_1,1547718199,35.80018327300259)"
-    assert labels[5] == "low> SensorRecord(sensor_7,1547718202,10.0)"
+    assert labels[1] == "high> SensorRecord(sensor_1,1749000199,35.25)"
+    assert labels[5] == "low> SensorRecord(sensor_7,1749000202,10.0)"
     status = {r["line_no"]: r["status"] for r in file_jobs.connect_status(spark, reading_dir).collect()}
     assert [status[i] for i in range(1, 7)] == ["warming", "healthy", "healthy", "warming", "healthy", "healthy"]
 
@@ -150,3 +150,10 @@ def test_tokens(spark):
     assert counts == {"a": 2, "b": 1, "": 3}
     running = sorted((r["line_no"], r["position"], r["running_n"]) for r in text_jobs.streaming_word_count(spark, folder).collect())
     assert running == [(1, 1, 1), (1, 3, 1), (2, 2, 2)]
+
+
+def test_rolling_reduce_takes_the_lowest_time(spark):
+    folder = new_dir()
+    write_topic(folder, topic_rows([f"sensor_1, {t}, 1.0" for t in (5, -2**63, 7)]))
+    got = _by_offset(topic_jobs.rolling_reduce_topic(spark, folder))
+    assert [got[i]["timestamp"] for i in range(3)] == [5, -2**63 + 5, -2**63 + 10]

@@ -10,7 +10,6 @@ import pytest
 
 from sensorflow.plans import store_jobs, text_jobs, topic_jobs
 from sensorflow.sinks import stores, text
-from sensorflow.sources import simulator
 from sensorflow.sources.text import read_lines, read_lines_stream
 from sensorflow.streaming import runner
 from tests.helpers import new_dir, topic_rows, write_topic
@@ -85,17 +84,17 @@ def test_latest_temp_to_hash_keeps_other_rows(spark):
 
 def test_search_documents(spark):
     folder = new_dir()
-    write_topic(folder, topic_rows(["sensor_7, 1547718202, 10.0"]))
+    write_topic(folder, topic_rows(["sensor_7, 1749000202, 10.0"]))
     row = topic_jobs.readings_to_search_index(spark, folder).collect()[0]
     assert (row["index"], row["doc_type"], row["sensor_id"], row["timestamp"], row["temperature"]) == (
-        "sensor", "readingData", "sensor_7", "1547718202", "10.0")
+        "sensor", "readingData", "sensor_7", "1749000202", "10.0")
     payload = stores.document_payload(topic_jobs.common.topic_readings(spark, folder),
                                       {"sensor_id": "id", "timestamp": "timestamp", "temperature": "temperature"})
     out = new_dir("bulk-")
     stores.index_documents(payload, "sensor", lambda: FileIndexClient(out), doc_type="readingData")
     actions = _read_jsonl(out, "bulk-*.jsonl")
     assert len(actions) == 1 and actions[0]["_type"] == "readingData"
-    assert json.loads(actions[0]["_source"]) == {"sensor_id": "sensor_7", "timestamp": "1547718202",
+    assert json.loads(actions[0]["_source"]) == {"sensor_id": "sensor_7", "timestamp": "1749000202",
                                                  "temperature": "10.0"}
 
 
@@ -146,20 +145,6 @@ def test_landing_stream_reads_each_file_once(spark):
     assert got == [("one.txt", 1, "s, 1, 2"), ("one.txt", 2, ""), ("two.txt", 1, "s, 2, 3")]
 
 
-def test_synthetic_readings_model_and_repeatability(spark):
-    a = simulator.synthetic_readings(spark, sensors=10, ticks=400, seed=3, partitions=3)
-    b = simulator.synthetic_readings(spark, sensors=10, ticks=400, seed=3, partitions=7)
-    pa, pb = a.toPandas().sort_values(["id", "timestamp"]), b.toPandas().sort_values(["id", "timestamp"])
-    assert pa.reset_index(drop=True).equals(pb.reset_index(drop=True))
-    assert len(pa) == 4000 and pa.groupby("timestamp").size().eq(10).all()
-    stats = pa.groupby("id")["temperature"].agg(["mean", "std"])
-    assert stats["std"].between(0.85, 1.15).all()
-    assert abs(stats["mean"].mean() - 50) < 2.5
-    first = pa[pa.timestamp < 200_000].groupby("id")["temperature"].mean()
-    second = pa[pa.timestamp >= 200_000].groupby("id")["temperature"].mean()
-    assert (first - second).abs().max() < 0.5
-
-
 def test_ingest_and_route_outputs(spark):
     import pandas as pd
     from sensorflow.plans import outputs

@@ -222,3 +222,19 @@ def test_rolling_reduce_files_stream(spark):
     got = spark.read.parquet(out).select(*cols).toPandas()
     expected = file_jobs.rolling_reduce_files(spark, folder).select(*cols).toPandas()
     assert_same_rows(got, expected)
+
+
+def test_slower_partition_loses_nothing(spark):
+    """Made-up records of one sensor; partition 1 is read after partition 0."""
+    rows = topic_rows([f"sensor_1, {1748822400 + i}, {i}.0" for i in range(6)], partition=0)
+    for i, row in enumerate(rows):
+        row["partition"] = i % 2
+    folder = new_dir("slow-")
+    for number, part in enumerate((rows[::2], rows[1::2] + rows[:1])):
+        write_topic(folder, part, name=f"part-{number}.parquet")
+        os.utime(os.path.join(folder, f"part-{number}.parquet"), (1_000_000 + number, 1_000_000 + number))
+    stream = spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", "1").parquet(folder)
+    out = os.path.join(new_dir("slow-out-"), "out")
+    runner.run_to_table(stream_jobs.rolling_sum_stream(stream), out, os.path.join(new_dir("slow-ckpt-"), "c"))
+    got = spark.read.parquet(out).toPandas()
+    assert len(got) == 6 and got["temperature"].max() == 15.0
