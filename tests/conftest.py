@@ -92,6 +92,9 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-
     cols = list(expected.columns)
     assert list(got.columns) == cols, f"columns {list(got.columns)} != {cols}"
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
+    # pandas shows whole numbers with nulls as floats; take the expected kind.
+    whole = [c for c in cols if pd.api.types.is_float_dtype(got[c]) and not pd.api.types.is_float_dtype(expected[c])]
+    got = got.astype({c: "Int64" for c in whole if pd.api.types.is_integer_dtype(expected[c])})
     float_cols = [i for i, c in enumerate(cols) if pd.api.types.is_float_dtype(expected[c]) or pd.api.types.is_float_dtype(got[c])]
     key_cols = [i for i in range(len(cols)) if i not in float_cols]
     g = _rows(got, cols)
