@@ -10,8 +10,9 @@ windows, and the results are averaged between passes.
 
 Scoring cuts a text into overlapping windows, and each token is scored once, in
 the window in which it has the most context.  A subword of the shared class is
-also charged its share of that class after the subword before it, so the scores are probabilities of the
-whole text, spaces aside.
+also charged its share of that class after the subword before it.  A word's
+probability is the mean of the one the model gives its subwords and its share of
+the training text, which counts for frequent words only.
 
 Words are lower-cased (A-Z only) and split at ASCII white space; an end token
 follows the last one.  Null and empty texts are an end token alone.
@@ -345,7 +346,6 @@ def score(docs: DataFrame, training: DataFrame, path: str | None = None) -> Data
         codes_of, shares_of = known.by_id()
         first, last = (np.array([code], np.uint16).tobytes() for code in (START, END))
         common = {w: float(np.log10((c + 1) / smallest)) for w, c in frequent.value.items()}
-        weight = 1 - 0.99 * sum(frequent.value.values()) / max(n, 1)
 
         def work(ids, texts):
             lists = [words_of(t) for t in texts]
@@ -380,7 +380,7 @@ def score(docs: DataFrame, training: DataFrame, path: str | None = None) -> Data
             if sequences:
                 starts = np.cumsum(sizes) - sizes
                 model = np.add.reduceat(token_scores(weights, known, sequences), starts) + np.array(spelled)
-                words = np.log10(weight * 10.0 ** np.maximum(model, -300) + (1 - weight) * 10.0 ** np.array(shares))
+                words = np.log10((10.0 ** np.maximum(model, -300) + 10.0 ** np.array(shares)) / 2)
                 ends = np.cumsum([len(x) + 1 for x in lists])
                 out["score"] = np.add.reduceat(words, np.r_[0, ends[:-1]]).tolist()
             return out
