@@ -11,8 +11,8 @@ windows, and the results are averaged between passes.
 Scoring cuts a text into overlapping windows, and each token is scored once, in
 the window in which it has the most context.  A subword of the shared class is
 also charged its share of that class after the subword before it.  A word's
-probability is the mean of the one the model gives its subwords and its share of
-the training text, which counts for frequent words only.
+probability is the mean of the one the model gives its subwords and its smoothed
+share of the training text, the one that the base line takes.
 
 Words are lower-cased (A-Z only) and split at ASCII white space; an end token
 follows the last one.  Null and empty texts are an end token alone.
@@ -20,12 +20,13 @@ follows the last one.  Null and empty texts are an end token alone.
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 import zlib
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -49,32 +50,45 @@ WINDOW, CONTEXT, WIDTH = 32, 8, 16
 FREQUENT_WORDS = 500_000
 PASSES = 3
 CACHED_WORDS = 1_000_000
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 #: log10 share of a word that isn't looked up in memory.
 NEVER = -400.0
 
 
-@lru_cache(maxsize=1)
-def _known_words(model: str) -> tuple[dict[bytes, bytes], dict[bytes, float]]:
-    """Codes of words, and the cost of those with subwords that have no code; kept
-    by a Python worker for all its tasks with one model."""
-    return {}, {}
-
-
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(LOWER_ASCII).split()
 
 
 class Subwords:
-    """Subword ids of single words, each with the space before it."""
+    """Subword ids of words, each with the space before it."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
 
-    def ids(self, words: list[bytes]) -> list[list[int]]:
-        texts = [" " + w.decode("utf-8", "replace") for w in words]
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.opens_word = np.zeros(SUBWORDS, bool)
+        self.opens_word[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
+
+    def ids(self, words: list[bytes], together: int = 256) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in order, and how many each word has."""
+        groups = [words[at:at + together] for at in range(0, len(words), together)]
+        ids, sizes = [np.empty(0, np.intp)], [np.empty(0, np.intp)]
+        for group, encoded in zip(groups, self._encode([b" ".join(g) for g in groups])):
+            starts = np.flatnonzero(self.opens_word[encoded])
+            if len(starts) == len(group):
+                ids.append(encoded)
+                sizes.append(np.diff(starts, append=len(encoded)))
+            else:  # white space beyond ASCII can join the space before the next word
+                single = self._encode(group)
+                ids += single
+                sizes.append(np.array([len(x) for x in single]))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        texts = [" " + t.decode("utf-8", "replace") for t in texts]
+        return [np.array(e.ids, np.intp) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -101,11 +115,16 @@ def subword_pairs(counts: DataFrame, definition) -> DataFrame:
         subwords = Subwords(definition.value)
 
         def work(words, numbers):
-            pairs: Counter = Counter()
-            for ids, n in zip(subwords.ids(words), numbers):
-                for pair in zip([-1, *ids], [*ids, -1]):
-                    pairs[pair] += n
-            return {"a": [a for a, _ in pairs], "b": [b for _, b in pairs], "n": list(pairs.values())}
+            ids, sizes = subwords.ids(words)
+            ends, times = np.cumsum(sizes), np.repeat(np.array(numbers, np.int64), sizes)
+            before = np.r_[-1, ids[:-1]]
+            before[ends[:-1]] = -1
+            pairs = np.r_[before * SUBWORDS + ids, ids[ends - 1] * SUBWORDS + SUBWORDS - 1]
+            pairs, place = np.unique(pairs, return_inverse=True)
+            n = np.zeros(len(pairs), np.int64)
+            np.add.at(n, place, np.r_[times, np.array(numbers, np.int64)])
+            a, b = np.divmod(pairs, SUBWORDS)
+            return {"a": a, "b": np.where(b == SUBWORDS - 1, -1, b), "n": n}
 
         return work
 
@@ -125,9 +144,6 @@ class Vocabulary:
     rare: dict[int, float]
     unseen: float
 
-    def encode(self, ids: list[int]) -> list[int]:
-        return [self.codes.get(i, OTHER) for i in ids]
-
     def by_id(self) -> tuple[np.ndarray, np.ndarray]:
         """Code of each subword id, and log10 share of those without one."""
         codes, shares = np.full(SUBWORDS, OTHER, np.uint16), np.full(SUBWORDS, self.unseen)
@@ -174,7 +190,7 @@ def vocabulary(pairs: DataFrame, texts: int) -> Vocabulary:
 
 SHAPES = {"token": (CODES + 1, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
           "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
-_MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+_VISIBLE = np.tri(WINDOW, dtype=np.float32)
 
 
 def fresh_weights() -> dict[str, np.ndarray]:
@@ -189,11 +205,19 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    return x @ np.ones(x.shape[-1], x.dtype)
+
+
 def attend(weights: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
     """Masked self-attention over a batch of windows of codes."""
     x = weights["token"][inputs] + weights["place"]
     query, key, value = (x @ weights[k] for k in ("query", "key", "value"))
-    focus = _softmax(query @ key.transpose(0, 2, 1) * np.float32(WIDTH ** -0.5) + _MASK)
+    focus = (query * np.float32(WIDTH ** -0.5)) @ key.transpose(0, 2, 1)
+    # Within these bounds exp() needs no shift.
+    focus = np.exp(np.clip(focus, -40, 40, out=focus), out=focus)
+    focus *= _VISIBLE
+    focus /= _row_sums(focus)[..., None]
     return x, query, key, value, focus, x + focus @ value
 
 
@@ -202,10 +226,10 @@ def log_likelihoods(weights: dict[str, np.ndarray], prior: np.ndarray, inputs: n
     hidden = attend(weights, inputs)[-1]
     logits = hidden @ weights["out"]
     logits += weights["bias"]
-    logits += prior[inputs]
-    chosen = np.take_along_axis(logits, targets[..., None], axis=-1)[..., 0]
+    logits += np.take(prior, inputs, axis=0)
+    chosen = logits.reshape(-1, CLASSES)[np.arange(targets.size), targets.ravel()].reshape(targets.shape)
     # Logits stay near log probabilities, so exp() is safe without a shift.
-    return chosen - np.log(np.exp(logits, out=logits).sum(axis=-1))
+    return chosen - np.log(_row_sums(np.exp(logits, out=logits)))
 
 
 def gradients(weights: dict[str, np.ndarray], prior: np.ndarray, inputs: np.ndarray, targets: np.ndarray,
@@ -248,7 +272,7 @@ def training_windows(docs: DataFrame, known: Vocabulary, definition) -> DataFram
     schema = pa.schema([("tokens", pa.list_(pa.int32()))])
 
     def start():
-        subwords = Subwords(definition.value)
+        subwords, (codes_of, _) = Subwords(definition.value), known.by_id()
 
         def work(ids, texts):
             parts = []
@@ -257,12 +281,13 @@ def training_windows(docs: DataFrame, known: Vocabulary, definition) -> DataFram
                 at = zlib.crc32(b"window %d" % (doc_id or 0)) % (len(words) + 1)
                 at = max(at - CONTEXT, 0)
                 parts.append((at, words[at:at + WINDOW], at + WINDOW > len(words)))
-            encoded = iter(subwords.ids([w for _, part, _ in parts for w in part]))
+            codes, sizes = subwords.ids([w for _, part, _ in parts for w in part])
+            encoded = iter(np.split(codes_of[codes], np.cumsum(sizes)[:-1]))
             rows = []
             for at, part, ends in parts:
                 row = [START] if at == 0 else []
                 for _ in part:
-                    row += known.encode(next(encoded))
+                    row += next(encoded).tolist()
                 row = (row + [END] * ends)[:WINDOW + 1]
                 rows.append(row + [-1] * (WINDOW + 1 - len(row)))
             return {"tokens": rows}
@@ -318,10 +343,63 @@ def token_scores(weights: dict[str, np.ndarray], known: Vocabulary, texts: list[
     for at in range(0, len(inputs), together):
         part = slice(at, at + together)
         likely = log_likelihoods(weights, known.prior, inputs[part], class_of(targets[part])) / np.log(10)
-        parts.append((likely + known.share[inputs[part], targets[part]])[counted[part]])
+        wanted = counted[part]
+        parts.append(likely[wanted] + known.share[inputs[part][wanted], targets[part][wanted]])
     return np.concatenate(parts)
 
 
+class WordTable:
+    """Codes of the words that a worker has met, and what is known of each word.
+
+    ``spelt`` is the log10 share of the subwords without a code, and ``share`` the
+    log10 share of the training text for words that are looked up in memory.
+    """
+
+    def __init__(self, subwords: Subwords, known: Vocabulary, shares: dict[bytes, float]):
+        self.subwords, self.shares = subwords, shares
+        self.codes_of, self.shares_of = known.by_id()
+        self.forget()
+
+    def forget(self) -> None:
+        """Keep the end of a text only."""
+        self.places = {b"": 0}
+        self.codes, self.starts, self.sizes = np.array([END], np.uint16), np.array([0]), np.array([1])
+        self.spelt, self.share = np.zeros(1), np.array([self.shares.get(b"", NEVER)])
+
+    def find(self, words: list[bytes]) -> np.ndarray:
+        """Places of the words in this table."""
+        if len(self.places) > CACHED_WORDS:
+            self.forget()
+        new = list(set(words).difference(self.places))
+        if new:
+            ids, sizes = self.subwords.ids(new)
+            starts = np.cumsum(sizes) - sizes
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+            self.starts = np.r_[self.starts, starts + len(self.codes)]
+            self.codes = np.r_[self.codes, self.codes_of[ids]]
+            self.sizes = np.r_[self.sizes, sizes]
+            self.spelt = np.r_[self.spelt, np.add.reduceat(self.shares_of[ids], starts)]
+            self.share = np.r_[self.share, [self.shares.get(w, NEVER) for w in new]]
+        return np.fromiter(map(self.places.__getitem__, words), np.intp, len(words))
+
+    def spell(self, places: np.ndarray) -> np.ndarray:
+        """Codes of the words at these places, one after the other."""
+        sizes = self.sizes[places]
+        ends = np.cumsum(sizes)
+        return self.codes[np.repeat(self.starts[places] - ends + sizes, sizes) + np.arange(ends[-1])]
+
+
+_tables: dict[str, WordTable] = {}
+
+
+def word_table(model: str, make: Callable[[], WordTable]) -> WordTable:
+    """The model's table, kept by a Python worker for all its tasks."""
+    if model not in _tables:
+        _tables.clear()
+        _tables[model] = make()
+    return _tables[model]
+
+
 def score(docs: DataFrame, training: DataFrame, path: str | None = None) -> DataFrame:
     """Base line and model score of ``docs``, learning from ``training``."""
     spark = docs.sparkSession
@@ -335,73 +413,50 @@ def score(docs: DataFrame, training: DataFrame, path: str | None = None) -> Data
 
     # At most FREQUENT_WORDS words can each make up one part in FREQUENT_WORDS.
     is_frequent = (F.col("n") * FREQUENT_WORDS >= n) | (F.length("word") == 0)
-    frequent = spark.sparkContext.broadcast({bytes(r["word"]): r["n"] for r in counts.where(is_frequent).toLocalIterator()})
     smallest, model_name = n + v + 1, uuid.uuid4().hex
-    schema = pa.schema([
-        ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
-        ("score", pa.float64()), ("others", pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int32())])))])
+    frequent = spark.sparkContext.broadcast({
+        bytes(r["word"]): math.log10((r["n"] + 1) / smallest) for r in counts.where(is_frequent).toLocalIterator()})
+    other = pa.struct([("word", pa.binary()), ("likely", pa.float64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
+                        ("score", pa.float64()), ("others", pa.list_(other))])
 
     def start():
-        subwords, (cache, costs) = Subwords(definition.value), _known_words(model_name)
-        codes_of, shares_of = known.by_id()
-        first, last = (np.array([code], np.uint16).tobytes() for code in (START, END))
-        common = {w: float(np.log10((c + 1) / smallest)) for w, c in frequent.value.items()}
+        table = word_table(model_name, lambda: WordTable(Subwords(definition.value), known, frequent.value))
 
         def work(ids, texts):
-            lists = [words_of(t) for t in texts]
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
-                costs.clear()
-            new = list(set().union(*lists).difference(cache)) if lists else []
-            if new:
-                found = subwords.ids(new)
-                ids_of = np.fromiter(chain.from_iterable(found), np.intp)
-                ends = np.cumsum([len(f) for f in found])
-                codes, starts = codes_of[ids_of].tobytes(), np.r_[0, ends[:-1]]
-                cache.update((w, codes[2 * i:2 * j]) for w, i, j in zip(new, starts.tolist(), ends.tolist()))
-                spelt = np.add.reduceat(shares_of[ids_of], starts)
-                costs.update((new[i], float(spelt[i])) for i in np.flatnonzero(spelt))
-            out = {name: [] for name in schema.names}
-            sequences, spelled, sizes, shares = [], [], [], []
-            for doc_id, words in zip(ids, lists):
-                found = [cache[w] for w in words]
-                sequences.append(np.frombuffer(first + b"".join(found) + last, np.uint16).astype(np.intp))
-                sizes += [len(codes) // 2 for codes in found] + [1]
-                spelled += [costs.get(w, 0.0) for w in words] + [0.0]
-                own = [common.get(w, NEVER) for w in words] + [common.get(b"", NEVER)]
-                shares += own
-                seen = [x for x in own if x > NEVER]
-                others = Counter([w for w, x in zip(words, own) if x == NEVER])
-                out["doc_id"].append(doc_id)
-                out["n_tokens"].append(len(words) + 1)
-                out["n_known"].append(len(seen))
-                out["base_score"].append(sum(seen) - (0.0 if b"" in common else float(np.log10(smallest))))
-                out["others"].append([{"word": w, "times": c} for w, c in others.items()])
-            if sequences:
-                starts = np.cumsum(sizes) - sizes
-                model = np.add.reduceat(token_scores(weights, known, sequences), starts) + np.array(spelled)
-                words = np.log10((10.0 ** np.maximum(model, -300) + 10.0 ** np.array(shares)) / 2)
-                ends = np.cumsum([len(x) + 1 for x in lists])
-                out["score"] = np.add.reduceat(words, np.r_[0, ends[:-1]]).tolist()
-            return out
+            lists = [[*words_of(t), b""] for t in texts]
+            words = list(chain.from_iterable(lists))
+            lengths = np.array([len(x) for x in lists])
+            starts = np.cumsum(lengths) - lengths
+            places = table.find(words)
+            sizes, share = table.sizes[places], table.share[places]
+            first = np.cumsum(sizes) - sizes
+            texts = [np.r_[np.uint16(START), codes] for codes in np.split(table.spell(places), first[starts[1:]])]
+            likely = np.add.reduceat(token_scores(weights, known, texts), first) + table.spelt[places]
+            found = share > NEVER
+            mixed = np.log10((10.0 ** np.maximum(likely, -300) + 10.0 ** share) / 2, where=found, out=np.zeros(len(share)))
+            others = np.flatnonzero(~found)
+            rows = pa.StructArray.from_arrays([pa.array([words[i] for i in others], pa.binary()), pa.array(likely[others])], fields=list(other))
+            return {"doc_id": ids, "n_tokens": lengths, "n_known": np.add.reduceat(found.astype(np.int64), starts),
+                    "base_score": np.add.reduceat(np.where(found, share, 0.0), starts), "score": np.add.reduceat(mixed, starts),
+                    "others": pa.ListArray.from_arrays(np.searchsorted(others, np.r_[starts, len(words)]).astype(np.int32), rows)}
 
         return work
 
     scored = map_columns(docs.select(F.col("doc_id").cast("bigint"), "text"), schema, start, rows=256)
     # A document's own figures travel as one more row among its rarer words.
-    whole = F.struct(F.lit(None).cast("bigint").alias("word"), F.lit(0).alias("times"), "n_tokens", "n_known", "base_score", "score")
+    whole = F.struct(F.lit(None).cast("bigint").alias("word"), F.lit(None).cast("double").alias("likely"), "n_tokens", "n_known", "base_score", "score")
     none = [F.lit(None).cast(k).alias(c) for c, k in (("n_tokens", "bigint"), ("n_known", "bigint"), ("base_score", "double"), ("score", "double"))]
     rows = scored.select("doc_id", F.explode(F.concat(F.array(whole), F.transform(
-        "others", lambda o: F.struct(F.xxhash64(o["word"]).alias("word"), o["times"].alias("times"), *none)))).alias("row"))
+        "others", lambda o: F.struct(F.xxhash64(o["word"]).alias("word"), o["likely"].alias("likely"), *none)))).alias("row"))
     rows = rows.select("doc_id", "row.*")
     rest = counts.where(~is_frequent).select(F.xxhash64("word").alias("word"), "n")
-    times, seen = F.col("times"), F.coalesce("n", F.lit(0))
+    share = F.when(F.col("likely").isNotNull(), (F.coalesce("n", F.lit(0)) + 1) / F.lit(float(smallest)))
     return rows.join(rest, "word", "left").groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.sum(F.when(seen > 0, times).otherwise(0))).alias("n_known"),
+        F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + F.count("n")).alias("n_known"),
         F.lit(n).cast("bigint").alias("train_tokens"),
-        (F.sum("base_score") + F.sum(times * F.log10((seen + 1) / F.lit(float(smallest))))).alias("base_score"),
-        F.sum("score").alias("score"))
+        F.sum(F.coalesce("base_score", F.log10(share))).alias("base_score"),
+        F.sum(F.coalesce("score", F.log10((F.pow(F.lit(10.0), "likely") + share) / 2))).alias("score"))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
