@@ -44,8 +44,8 @@ START = CODES  # only ever a context
 #: More than the tokenizer has ids.
 SUBWORDS = 60_000
 #: The first codes are classes of their own; OTHER stands for the later ones as well.
-CLASSES = 128
-WINDOW, CONTEXT, WIDTH = 32, 8, 16
+CLASSES = 64
+WINDOW, CONTEXT, WIDTH = 32, 4, 16
 #: Words at least this frequent are looked up in memory: so many at most, whatever the corpus.
 FREQUENT_WORDS = 500_000
 PASSES = 3
@@ -209,24 +209,51 @@ def _row_sums(x: np.ndarray) -> np.ndarray:
     return x @ np.ones(x.shape[-1], x.dtype)
 
 
+def _visible_exp(x: np.ndarray) -> np.ndarray:
+    """exp() of attention scores, zero for later places; within these bounds it needs no shift."""
+    x = np.exp(np.clip(x, -40, 40, out=x), out=x)
+    x *= _VISIBLE
+    return x
+
+
 def attend(weights: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
     """Masked self-attention over a batch of windows of codes."""
     x = weights["token"][inputs] + weights["place"]
     query, key, value = (x @ weights[k] for k in ("query", "key", "value"))
-    focus = (query * np.float32(WIDTH ** -0.5)) @ key.transpose(0, 2, 1)
-    # Within these bounds exp() needs no shift.
-    focus = np.exp(np.clip(focus, -40, 40, out=focus), out=focus)
-    focus *= _VISIBLE
+    focus = _visible_exp((query * np.float32(WIDTH ** -0.5)) @ key.transpose(0, 2, 1))
     focus /= _row_sums(focus)[..., None]
     return x, query, key, value, focus, x + focus @ value
 
 
-def log_likelihoods(weights: dict[str, np.ndarray], prior: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+@dataclass(frozen=True)
+class ScoringTables:
+    """All that depends on a single code or place alone, worked out once."""
+
+    #: Query, key and value side by side.
+    token: np.ndarray
+    place: np.ndarray
+    token_logits: np.ndarray
+    place_logits: np.ndarray
+    out: np.ndarray
+
+
+def scoring_tables(weights: dict[str, np.ndarray], prior: np.ndarray) -> ScoringTables:
+    heads = np.hstack([weights["query"] * np.float32(WIDTH ** -0.5), weights["key"], weights["value"]])
+    return ScoringTables(weights["token"] @ heads, weights["place"] @ heads,
+                         prior + weights["bias"] + weights["token"] @ weights["out"], weights["place"] @ weights["out"], weights["out"])
+
+
+def log_likelihoods(tables: ScoringTables, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log probability of each target class."""
-    hidden = attend(weights, inputs)[-1]
-    logits = hidden @ weights["out"]
-    logits += weights["bias"]
-    logits += np.take(prior, inputs, axis=0)
+    heads = np.take(tables.token, inputs, axis=0)
+    heads += tables.place
+    query, key, value = (heads[..., i * WIDTH:(i + 1) * WIDTH] for i in range(3))
+    focus = _visible_exp(query @ key.transpose(0, 2, 1))
+    seen = focus @ value
+    seen /= _row_sums(focus)[..., None]
+    logits = seen @ tables.out
+    logits += np.take(tables.token_logits, inputs, axis=0)
+    logits += tables.place_logits
     chosen = logits.reshape(-1, CLASSES)[np.arange(targets.size), targets.ravel()].reshape(targets.shape)
     # Logits stay near log probabilities, so exp() is safe without a shift.
     return chosen - np.log(_row_sums(np.exp(logits, out=logits)))
@@ -322,7 +349,7 @@ def train(windows: DataFrame, prior: np.ndarray) -> dict[str, np.ndarray]:
     return weights
 
 
-def token_scores(weights: dict[str, np.ndarray], known: Vocabulary, texts: list[np.ndarray], together: int = 16) -> np.ndarray:
+def token_scores(tables: ScoringTables, known: Vocabulary, texts: list[np.ndarray], together: int = 32) -> np.ndarray:
     """log10 probabilities of all tokens of all texts, in order.
 
     Each text is a sequence of codes that begins with START.
@@ -342,7 +369,7 @@ def token_scores(weights: dict[str, np.ndarray], known: Vocabulary, texts: list[
     parts = []
     for at in range(0, len(inputs), together):
         part = slice(at, at + together)
-        likely = log_likelihoods(weights, known.prior, inputs[part], class_of(targets[part])) / np.log(10)
+        likely = log_likelihoods(tables, inputs[part], class_of(targets[part])) / np.log(10)
         wanted = counted[part]
         parts.append(likely[wanted] + known.share[inputs[part][wanted], targets[part][wanted]])
     return np.concatenate(parts)
@@ -410,6 +437,7 @@ def score(docs: DataFrame, training: DataFrame, path: str | None = None) -> Data
                              F.coalesce(F.sum(F.when(F.length("word") == 0, F.col("n"))), F.lit(0))).first()
     known = vocabulary(staged(subword_pairs(counts, definition), "subword-pairs"), texts)
     weights = train(staged(training_windows(training, known, definition), "training-windows"), known.prior)
+    tables = scoring_tables(weights, known.prior)
 
     # At most FREQUENT_WORDS words can each make up one part in FREQUENT_WORDS.
     is_frequent = (F.col("n") * FREQUENT_WORDS >= n) | (F.length("word") == 0)
@@ -432,7 +460,7 @@ def score(docs: DataFrame, training: DataFrame, path: str | None = None) -> Data
             sizes, share = table.sizes[places], table.share[places]
             first = np.cumsum(sizes) - sizes
             texts = [np.r_[np.uint16(START), codes] for codes in np.split(table.spell(places), first[starts[1:]])]
-            likely = np.add.reduceat(token_scores(weights, known, texts), first) + table.spelt[places]
+            likely = np.add.reduceat(token_scores(tables, known, texts), first) + table.spelt[places]
             found = share > NEVER
             mixed = np.log10((10.0 ** np.maximum(likely, -300) + 10.0 ** share) / 2, where=found, out=np.zeros(len(share)))
             others = np.flatnonzero(~found)

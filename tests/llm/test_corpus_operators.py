@@ -118,7 +118,7 @@ def test_attention_gradients():
     tokens = random.integers(0, language_model.CLASSES, (2, language_model.WINDOW + 1))
     inputs, targets, counted = tokens[:, :-1], tokens[:, 1:], np.ones((2, language_model.WINDOW))
     found = language_model.gradients(weights, prior, inputs, targets, counted)
-    loss = lambda: -language_model.log_likelihoods(weights, prior, inputs, targets).mean()
+    loss = lambda: -language_model.log_likelihoods(language_model.scoring_tables(weights, prior), inputs, targets).mean()
     for name in weights:
         at = np.unravel_index(np.abs(found[name]).argmax(), found[name].shape)
         weights[name][at] += 1e-4
