@@ -44,8 +44,8 @@ START = CODES  # only ever a context
 #: More than the tokenizer has ids.
 SUBWORDS = 60_000
 #: The first codes are classes of their own; OTHER stands for the later ones as well.
-CLASSES = 64
-WINDOW, CONTEXT, WIDTH = 32, 4, 16
+CLASSES = 128
+WINDOW, CONTEXT, WIDTH = 32, 8, 16
 #: Words at least this frequent are looked up in memory: so many at most, whatever the corpus.
 FREQUENT_WORDS = 500_000
 PASSES = 3
@@ -349,7 +349,7 @@ def train(windows: DataFrame, prior: np.ndarray) -> dict[str, np.ndarray]:
     return weights
 
 
-def token_scores(tables: ScoringTables, known: Vocabulary, texts: list[np.ndarray], together: int = 32) -> np.ndarray:
+def token_scores(tables: ScoringTables, known: Vocabulary, texts: list[np.ndarray], together: int = 16) -> np.ndarray:
     """log10 probabilities of all tokens of all texts, in order.
 
     Each text is a sequence of codes that begins with START.
