@@ -4,25 +4,17 @@
 * ``frequent_items``  - words whose share of all tokens is at least
   ``support``, with counts overestimated by at most ``error * N``.
 
-``frequent_items`` prunes before the shuffle.  Each input split counts its
-own tokens (vectorized, in pandas) and forwards only the words whose local
-count exceeds ``error`` times the split's token total, minus that slack.
-A word's estimate is ``error * N`` plus the forwarded remainders, which
-never undercounts and overcounts by at most ``error * N`` in total.  The
-shuffle carries at most ``1 / error`` words per split, however large the
-vocabulary, and no split's counts leave its task.
+Both sketches are built per input split and merged, so what is shuffled has
+the sketches' size, however large the vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_CANDIDATE_SCHEMA = "word string, excess long, slack long, tokens long"
-
 
 def approx_distinct(values: Column, lg_k: int = 16) -> Column:
     """Estimated number of distinct strings (HLL, ~0.4% error at lg_k=16).
@@ -32,30 +24,6 @@ def approx_distinct(values: Column, lg_k: int = 16) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), values), lg_k))
 
 
-def _local_candidates(error: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts: list[pd.Series] = []
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            parts.append(batch["word"].value_counts(dropna=False))
-            if len(parts) >= 16:
-                # Fold the per-batch counts so memory follows the split's
-                # vocabulary, not its token count.
-                parts = [pd.concat(parts).groupby(level=0, dropna=False).sum()]
-        if total == 0:
-            return
-        counts = pd.concat(parts).groupby(level=0, dropna=False).sum()
-        slack = int(error * total)
-        kept = counts[counts > slack]
-        yield pd.DataFrame({"word": kept.index.astype(object),
-                            "excess": kept.to_numpy(dtype="int64") - slack,
-                            "slack": 0, "tokens": 0})
-        # The split's slack and token total travel once, under no word.
-        yield pd.DataFrame({"word": [None], "excess": [0], "slack": [slack], "tokens": [total]})
-    return run
-
-
 def frequent_items(tokens: DataFrame, token: str = "token", support: float = 0.001,
                    error: float = 0.0001) -> DataFrame:
     """Words with estimated count at least ``support * N``.
@@ -64,14 +32,11 @@ def frequent_items(tokens: DataFrame, token: str = "token", support: float = 0.0
     word with ``n(w) >= support * N`` is reported and none with
     ``n(w) < (support - error) * N``.
     """
-    words = tokens.select(F.col(token).alias("word"))
-    cand = words.mapInPandas(_local_candidates(error), _CANDIDATE_SCHEMA)
-    merged = cand.groupBy("word").agg(F.sum("excess").alias("excess"), F.sum("slack").alias("slack"),
-                                      F.sum("tokens").alias("tokens"))
-    totals = merged.where(F.col("word").isNull()).select(F.col("slack").alias("_eN"), F.col("tokens").alias("_N"))
-    # ``totals`` has exactly one row, so broadcasting it is bounded by
-    # construction; the product attaches the two scalars to each candidate.
-    scored = merged.where(F.col("word").isNotNull()).select("word", "excess").crossJoin(F.broadcast(totals))
-    n_est = F.col("excess") + F.col("_eN")
-    return (scored.where(n_est >= F.lit(support) * F.col("_N"))
-            .select("word", n_est.cast("bigint").alias("n_est")))
+    # A sketch that tracks m items overestimates by at most 3.5 N / m.
+    tracked = 2 ** math.ceil(math.log2(3.5 / error))
+    # No more words than this can have an estimate that is large enough.
+    reported = math.ceil(1 / (support - error))
+    top = F.call_function("approx_top_k", F.concat(F.lit("#"), F.col(token)), F.lit(reported), F.lit(tracked))
+    found = tokens.agg(top.alias("top"), F.count(token).alias("total")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= F.lit(support) * F.col("total")).select(
+        F.substring("item", 2, 2**31 - 1).alias("word"), F.col("count").alias("n_est"))

@@ -32,11 +32,12 @@ def ingest_topic(spark: SparkSession, data_dir: str, out_dir: str, reject_malfor
 
 
 def write_routes(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """High and low file readings to ``out_dir/route=high`` and
-    ``out_dir/route=low``; malformed lines to ``out_dir/../quarantine``."""
-    file_jobs.route_high_low(spark, data_dir).write.mode("overwrite").partitionBy("route").parquet(out_dir)
+    """High and low file readings to ``out_dir/readings/route=high`` and
+    ``route=low``; malformed lines to ``out_dir/quarantine``."""
+    file_jobs.route_high_low(spark, data_dir).write.mode("overwrite").partitionBy("route").parquet(
+        os.path.join(out_dir, "readings"))
     quarantine = records.file_quarantine(common.files(spark, data_dir))
-    quarantine.write.mode("overwrite").parquet(os.path.join(os.path.dirname(out_dir.rstrip("/")), "quarantine"))
+    quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
 
 
 def write_labelled_outputs(spark: SparkSession, data_dir: str, out_dir: str) -> None:

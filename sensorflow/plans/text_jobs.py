@@ -115,9 +115,8 @@ SELECT token AS word, count(*) AS n FROM (SELECT unnest(parts) AS token FROM pie
 
 def word_count_folder(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Count every token of all text files under ``input_path`` and write
-    the counts as ``(word,n)`` text lines under ``output_path``."""
-    from sensorflow.sources.text import read_lines
-
-    counts = words.word_count(words.tokenize(read_lines(spark, input_path), ["path", "line_no"]))
+    the counts as ``(word,n)`` text lines under ``output_path``.  Large files
+    are read in splits."""
+    counts = words.word_count(words.tokenize(spark.read.text(input_path, lineSep="\n"), []))
     lines = F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("n").cast("string"), F.lit(")"))
     counts.select(lines.alias("value")).write.mode("overwrite").text(output_path)

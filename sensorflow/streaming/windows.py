@@ -39,12 +39,13 @@ def _bound(ts: Column, unit: str) -> Column:
 
 def event_time_min(readings: DataFrame, size_seconds: int = 15, slide_seconds: int | None = 5,
                    delay: str = "1 second", unit: str = "seconds", key: str = "id",
-                   time_col: str = "timestamp", value_col: str = "temperature") -> DataFrame:
+                   time_col: str = "timestamp", value_col: str = "temperature", counted: bool = False) -> DataFrame:
     """Minimum per key over event-time windows, emitted when closed.
 
     ``delay`` is the watermark's out-of-order bound (``'0 seconds'`` for
     input assumed in time order).  Output: ``key, window_start, window_end``
-    (in the input's unit) and ``min_temperature``.
+    (in the input's unit) and ``min_temperature``; with ``counted`` also
+    ``readings``, the number of readings in the window.
     """
     stamped = readings.withColumn("event_time", event_time(F.col(time_col), unit)).where(
         F.col("event_time").isNotNull())
@@ -52,9 +53,27 @@ def event_time_min(readings: DataFrame, size_seconds: int = 15, slide_seconds: i
     win = F.window("event_time", size, f"{slide_seconds} seconds") if slide_seconds else F.window("event_time", size)
     agg = (stamped.withWatermark("event_time", delay)
            .groupBy(F.col(key), win.alias("w"))
-           .agg(nan_min(F.col(value_col)).alias("min_temperature")))
+           .agg(nan_min(F.col(value_col)).alias("min_temperature"), F.count(F.lit(1)).alias("readings")))
     return agg.select(key, _bound(F.col("w.start"), unit).alias("window_start"),
-                      _bound(F.col("w.end"), unit).alias("window_end"), "min_temperature")
+                      _bound(F.col("w.end"), unit).alias("window_end"), "min_temperature", *["readings"] * counted)
+
+
+def dropped_readings(readings: DataFrame, streamed: DataFrame, size_seconds: int = 15, slide_seconds: int = 5,
+                     delay_seconds: int = 1) -> DataFrame:
+    """How many readings of each closed window the stream kept and dropped.
+
+    ``streamed`` is what ``event_time_min(counted=True)`` wrote for all of
+    ``readings``.  Both count a record as often as it was delivered.  Output:
+    ``id, window_start, window_end, kept, dropped``.
+    """
+    everything = event_time_min(readings, size_seconds, slide_seconds, f"{delay_seconds} seconds", counted=True)
+    stamped = readings.where(event_time(F.col("timestamp")).isNotNull())
+    last = stamped.agg(F.max("timestamp").alias("last"))  # one row
+    closed = everything.join(F.broadcast(last), F.col("window_end") <= F.col("last") - delay_seconds)
+    keys = ["id", "window_start", "window_end"]
+    kept = F.coalesce("kept", F.lit(0))
+    return closed.join(streamed.select(*keys, F.col("readings").alias("kept")), keys, "left").select(
+        *keys, kept.alias("kept"), (F.col("readings") - kept).alias("dropped"))
 
 
 def processing_time_min(readings: DataFrame, size_seconds: int = 15, slide_seconds: int | None = None,

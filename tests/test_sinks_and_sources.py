@@ -124,7 +124,12 @@ def test_text_folder_word_count_and_line_numbers(spark):
     assert lines == [("a.txt", 1, "to be or"), ("a.txt", 2, "not to be"), ("b.txt", 1, "be"), ("b.txt", 2, ""),
                      ("b.txt", 3, "Word word,")]
     out = os.path.join(new_dir(), "counts")
-    text_jobs.word_count_folder(spark, src, out)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5")  # a file is then read by several tasks
+    try:
+        text_jobs.word_count_folder(spark, src, out)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     counts = sorted(r.value for r in spark.read.text(out).collect())
     assert counts == sorted(["(to,2)", "(be,3)", "(or,1)", "(not,1)", "(,1)", "(Word,1)", "(word,,1)"])
 
@@ -163,8 +168,10 @@ def test_ingest_and_route_outputs(spark):
     with pytest.raises(Exception):
         outputs.ingest_topic(spark, folder, new_dir(), reject_malformed=True)
     outputs.write_routes(spark, folder, os.path.join(out, "routes"))
-    assert spark.read.parquet(os.path.join(out, "routes", "route=high")).count() == 1
-    assert spark.read.parquet(os.path.join(out, "routes", "route=low")).count() == 1
+    assert spark.read.parquet(os.path.join(out, "routes", "readings", "route=high")).count() == 1
+    assert spark.read.parquet(os.path.join(out, "routes", "readings", "route=low")).count() == 1
+    assert spark.read.parquet(os.path.join(out, "routes", "quarantine")).count() == 1
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 2
     outputs.write_labelled_outputs(spark, folder, os.path.join(out, "printed"))
     co = [r.value for r in spark.read.text(os.path.join(out, "printed", "label=coMapStream")).collect()]
     assert sorted(co) == ["coMapStream> (s,30.0,healthy)", "coMapStream> (s,35.0,warming)"]

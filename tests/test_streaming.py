@@ -165,9 +165,9 @@ def test_word_totals_stream_equals_batch_after_restart(spark):
     assert_same_rows(got, expected)
 
 
-def test_late_counts_follow_the_watermark(spark):
+def test_dropped_readings_follow_the_watermark(spark):
     """Micro-batches of (seconds, value), 15 s windows sliding by 5 s, 1 s delay."""
-    from sensorflow.streaming import lateness
+    from sensorflow.streaming import windows
 
     batches = [[(100, 20)], [(106, 30)], [(106, 31)], [(101, 5), (80, 1)], [(200, 99)]]
     src = new_dir("late-count-")
@@ -178,18 +178,22 @@ def test_late_counts_follow_the_watermark(spark):
         write_topic(src, rows, name=f"part-{i}.parquet")
         os.utime(os.path.join(src, f"part-{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
     out, ckpt = os.path.join(new_dir(), "late"), os.path.join(new_dir(), "c")
-    stream = stream_jobs.stream_readings(
-        spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", "1").parquet(src))
-    lateness.late_counts(stream, out, ckpt)
-    got = {r["batch_id"]: (r["readings"], r["dropped"], r["partly_late"], r["watermark"])
-           for r in spark.read.parquet(out).collect()}
-    # Batch 3: watermark 105; (80) has all windows closed, (101) only [90,105).
-    assert got[3] == (2, 1, 1, 105)
-    assert got[0] == (1, 0, 0, 99) and got[4] == (1, 0, 0, 199)
+    stream = stream_jobs.event_time_sliding_min_stream(
+        spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", "1").parquet(src), counted=True)
+    runner.run_to_table(stream, out, ckpt)
+    readings = stream_jobs.stream_readings(spark.read.parquet(src))
+    got = {r["window_start"]: (r["kept"], r["dropped"])
+           for r in windows.dropped_readings(readings, spark.read.parquet(out)).collect()}
+    # The watermark is 105 when 101 and 80 come: 80 has all windows closed, 101 only [90, 105).
+    assert got == {70: (0, 1), 75: (0, 1), 80: (0, 1), 90: (1, 1), 95: (4, 0), 100: (4, 0), 105: (2, 0)}
 
 
 def test_archive_stream_writes_each_record_once(spark, records):
+    # One partition is two hours behind the others.
+    slow = [dict(r, partition=9, timestamp=r["timestamp"] - pd.Timedelta(hours=2)) for r in records[:5]]
     src = _stream_dir(records, 3)
+    write_topic(src, slow, name="slow.parquet")
+    records = records + slow
     out, ckpt = os.path.join(new_dir(), "archive"), os.path.join(new_dir(), "c")
     stream = stream_jobs.archive_values(spark.readStream.schema(spark.read.parquet(src).schema)
                                         .option("maxFilesPerTrigger", "1").parquet(src))
