@@ -55,16 +55,13 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one table.
 
-    When ``<name>.parquet`` is a folder of part files it is watched as a file
-    stream.  When it is a single file, its parent folder is watched with a
-    glob filter on the file name.  Each file is an atomic unit of a
-    micro-batch.
+    ``<name>.parquet`` may be one file or a folder of part files, in any store
+    that Spark reads.  Each file is an atomic unit of a micro-batch.
     """
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    # A path without a pattern would have to be a folder.
+    return reader.parquet(path.removesuffix(".parquet") + "[.]parquet")

@@ -242,3 +242,19 @@ def test_slower_partition_loses_nothing(spark):
     runner.run_to_table(stream_jobs.rolling_sum_stream(stream), out, os.path.join(new_dir("slow-ckpt-"), "c"))
     got = spark.read.parquet(out).toPandas()
     assert len(got) == 6 and got["temperature"].max() == 15.0
+
+
+def test_republished_messages_hold_every_record_once(spark, records):
+    from sensorflow.plans import republish
+
+    folder = new_dir("republish-")
+    write_topic(folder, records)
+    got = republish.republished_messages(spark, folder).toPandas()
+    assert set(got.pop("topic")) == {"test"}
+    assert_same_rows(got, topic_jobs.republish_temperatures(spark, folder).toPandas())
+
+
+def test_republishing_skips_redelivered_records_after_a_stop(spark, records):
+    again = [dict(r, timestamp=r["timestamp"] + pd.Timedelta(hours=3)) for r in records[:5]]
+    got = _run_twice(spark, stream_jobs.publish_payload, records + again).toPandas()
+    assert len(got) == len(got.drop_duplicates(["partition", "offset"])) > 0
