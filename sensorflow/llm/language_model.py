@@ -4,9 +4,9 @@ All training documents are counted: words for a unigram base line, and subword
 pairs for the model.  The most frequent subwords are classes of their own, the
 others share one.  The model's logits are the log odds of the class after the
 subword before it, as counted, plus what one head of masked self-attention makes
-of the wider context.  Its weights are trained in numpy on one window of every
-training document: each Spark task improves the shared weights on its own
-windows, and the results are averaged between passes.
+of the wider context.  Its weights are trained in numpy on consecutive windows
+that cover every training document whole: each Spark task improves the shared
+weights on its own windows, and the results are averaged between passes.
 
 Scoring cuts a text into overlapping windows, and each token is scored once, in
 the window in which it has the most context.  A subword of the shared class is
@@ -23,9 +23,8 @@ from __future__ import annotations
 import math
 import os
 import uuid
-import zlib
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import chain
 
@@ -199,12 +198,6 @@ def fresh_weights() -> dict[str, np.ndarray]:
     return {k: (random.standard_normal(s) * scale.get(k, 0.25)).astype(np.float32) for k, s in SHAPES.items()}
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    x /= x.sum(axis=-1, keepdims=True)
-    return x
-
-
 def _row_sums(x: np.ndarray) -> np.ndarray:
     return x @ np.ones(x.shape[-1], x.dtype)
 
@@ -218,8 +211,8 @@ def _visible_exp(x: np.ndarray) -> np.ndarray:
 
 def attend(weights: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
     """Masked self-attention over a batch of windows of codes."""
-    x = weights["token"][inputs] + weights["place"]
-    query, key, value = (x @ weights[k] for k in ("query", "key", "value"))
+    x = np.take(weights["token"], inputs, axis=0) + weights["place"]
+    query, key, value = ((x.reshape(-1, WIDTH) @ weights[k]).reshape(x.shape) for k in ("query", "key", "value"))
     focus = _visible_exp((query * np.float32(WIDTH ** -0.5)) @ key.transpose(0, 2, 1))
     focus /= _row_sums(focus)[..., None]
     return x, query, key, value, focus, x + focus @ value
@@ -263,65 +256,71 @@ def gradients(weights: dict[str, np.ndarray], prior: np.ndarray, inputs: np.ndar
               counted: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean negative log likelihood over the counted tokens."""
     x, query, key, value, focus, hidden = attend(weights, inputs)
-    d_logits = _softmax(hidden @ weights["out"] + weights["bias"] + prior[inputs])
-    np.put_along_axis(d_logits, targets[..., None], np.take_along_axis(d_logits, targets[..., None], -1) - 1, -1)
-    d_logits *= (counted / max(counted.sum(), 1))[..., None]
     flat = lambda a: a.reshape(-1, a.shape[-1])
-    d_hidden = d_logits @ weights["out"].T
+    shares = counted.ravel() / max(counted.sum(), 1)
+    d_logits = flat(hidden) @ weights["out"]
+    d_logits += weights["bias"]
+    d_logits += np.take(prior, inputs.ravel(), axis=0)
+    np.exp(d_logits, out=d_logits)  # safe without a shift, as in log_likelihoods
+    d_logits *= (shares / _row_sums(d_logits))[:, None]
+    d_logits[np.arange(targets.size), targets.ravel()] -= shares
+    d_hidden = (d_logits @ weights["out"].T).reshape(hidden.shape)
     d_value = focus.transpose(0, 2, 1) @ d_hidden
     d_focus = d_hidden @ value.transpose(0, 2, 1)
     d_scores = focus * (d_focus - (d_focus * focus).sum(axis=-1, keepdims=True)) * np.float32(WIDTH ** -0.5)
     d_query, d_key = d_scores @ key, d_scores.transpose(0, 2, 1) @ query
     d_x = d_hidden + d_query @ weights["query"].T + d_key @ weights["key"].T + d_value @ weights["value"].T
-    d_token = np.zeros_like(weights["token"])
-    np.add.at(d_token, inputs.ravel(), flat(d_x))
+    places = inputs.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+    d_token = np.bincount(places.ravel(), d_x.ravel(), weights["token"].size).reshape(-1, WIDTH).astype(x.dtype)
     return {"token": d_token, "place": d_x.sum(axis=0), "query": flat(x).T @ flat(d_query), "key": flat(x).T @ flat(d_key),
-            "value": flat(x).T @ flat(d_value), "out": flat(hidden).T @ flat(d_logits), "bias": flat(d_logits).sum(axis=0)}
+            "value": flat(x).T @ flat(d_value), "out": flat(hidden).T @ d_logits, "bias": d_logits.sum(axis=0)}
 
 
-def improve(weights: dict[str, np.ndarray], prior: np.ndarray, tokens: np.ndarray, rate: float = 0.01,
-            batch: int = 64) -> dict[str, np.ndarray]:
-    """One pass of Adam over rows of WINDOW + 1 tokens; -1 fills short rows."""
+def improve(weights: dict[str, np.ndarray], prior: np.ndarray, parts: Iterable[np.ndarray], rate: float = 0.01,
+            batch: int = 64) -> tuple[dict[str, np.ndarray], int]:
+    """One pass of Adam over rows of WINDOW + 1 tokens, and their number; -1 fills short rows."""
     weights = {k: v.copy() for k, v in weights.items()}
     mean, square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
-    for step, at in enumerate(range(0, len(tokens), batch), 1):
-        rows = tokens[at:at + batch]
+    seen = 0
+    batches = (tokens[at:at + batch] for tokens in parts for at in range(0, len(tokens), batch))
+    for step, rows in enumerate(batches, 1):
+        seen += len(rows)
         counted, filled = (rows[:, 1:] >= 0).astype(np.float32), np.maximum(rows, 0)
         for k, g in gradients(weights, prior, filled[:, :-1], class_of(filled[:, 1:]), counted).items():
             mean[k] = 0.9 * mean[k] + 0.1 * g
             square[k] = 0.99 * square[k] + 0.01 * g * g
             weights[k] -= np.float32(rate) * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)
-    return weights
+    return weights, seen
+
+
+def windows_of(codes: np.ndarray) -> np.ndarray:
+    """Rows of WINDOW + 1 tokens that predict each code of a text once.
+
+    A row begins with the last token of the row before it; -1 fills the last one.
+    """
+    tokens = np.full(-(-len(codes) // WINDOW) * WINDOW + 1, -1, np.int32)
+    tokens[0], tokens[1:len(codes) + 1] = START, codes
+    return np.lib.stride_tricks.sliding_window_view(tokens, WINDOW + 1)[::WINDOW]
 
 
 def training_windows(docs: DataFrame, known: Vocabulary, definition) -> DataFrame:
-    """One window of each document, at a place that its id decides."""
+    """The windows of all documents; those of neighbouring documents are shuffled."""
     schema = pa.schema([("tokens", pa.list_(pa.int32()))])
 
     def start():
-        subwords, (codes_of, _) = Subwords(definition.value), known.by_id()
+        table, random = WordTable(Subwords(definition.value), known, {}), np.random.default_rng(7)
 
-        def work(ids, texts):
-            parts = []
-            for doc_id, text in zip(ids, texts):
-                words = words_of(text)
-                at = zlib.crc32(b"window %d" % (doc_id or 0)) % (len(words) + 1)
-                at = max(at - CONTEXT, 0)
-                parts.append((at, words[at:at + WINDOW], at + WINDOW > len(words)))
-            codes, sizes = subwords.ids([w for _, part, _ in parts for w in part])
-            encoded = iter(np.split(codes_of[codes], np.cumsum(sizes)[:-1]))
-            rows = []
-            for at, part, ends in parts:
-                row = [START] if at == 0 else []
-                for _ in part:
-                    row += next(encoded).tolist()
-                row = (row + [END] * ends)[:WINDOW + 1]
-                rows.append(row + [-1] * (WINDOW + 1 - len(row)))
-            return {"tokens": rows}
+        def work(texts):
+            lists = [[*words_of(t), b""] for t in texts]
+            places = table.find(list(chain.from_iterable(lists)))
+            ends = np.cumsum(table.sizes[places])[np.cumsum([len(x) for x in lists]) - 1]
+            rows = np.concatenate([windows_of(codes) for codes in np.split(table.spell(places), ends[:-1])])
+            random.shuffle(rows)
+            return {"tokens": pa.ListArray.from_arrays(np.arange(0, rows.size + 1, WINDOW + 1, dtype=np.int32), rows.ravel())}
 
         return work
 
-    return map_columns(docs.select(F.col("doc_id").cast("bigint"), "text"), schema, start)
+    return map_columns(docs.select("text"), schema, start, rows=256)
 
 
 def train(windows: DataFrame, prior: np.ndarray) -> dict[str, np.ndarray]:
@@ -329,12 +328,12 @@ def train(windows: DataFrame, prior: np.ndarray) -> dict[str, np.ndarray]:
     weights = fresh_weights()
     for number in range(PASSES):
         def run(batches, weights=weights, rate=0.01 / (number + 1)):
-            rows = [np.array(b.column(0).to_pylist()) for b in batches if b.num_rows]
-            if rows:
-                rows = np.concatenate(rows)
-                flat = np.concatenate([v.ravel() for v in improve(weights, prior, rows, rate).values()])
-                yield pa.RecordBatch.from_pydict({"i": np.arange(len(flat)), "w": flat.astype(np.float64) * len(rows),
-                                                  "n": np.full(len(flat), float(len(rows)))})
+            parts = (b.column(0).flatten().to_numpy().reshape(-1, WINDOW + 1) for b in batches)
+            improved, seen = improve(weights, prior, parts, rate)
+            if seen:
+                flat = np.concatenate([v.ravel() for v in improved.values()])
+                yield pa.RecordBatch.from_pydict({"i": np.arange(len(flat)), "w": flat.astype(np.float64) * seen,
+                                                  "n": np.full(len(flat), float(seen))})
 
         rows = windows.mapInArrow(run, "i bigint, w double, n double").groupBy("i").agg(
             (F.sum("w") / F.sum("n")).alias("w")).collect()

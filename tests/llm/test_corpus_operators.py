@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from sensorflow.llm import language_model, near_duplicates, quality, site_lines, toxicity
+from sensorflow.llm.tokens import tokenizer_file
 from tests.llm.helpers import documents, sentence, write_tables
 
 
@@ -111,6 +112,22 @@ def test_language_model(spark):
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(x), sum(counts[w] > 0 for w in x), total)
 
 
+def test_attention_learns_from_whole_texts(spark):
+    texts = [sentence(1, 500), sentence(2, 31), "", None]
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        definition = spark.sparkContext.broadcast(file.read())
+    docs = documents(spark, texts).coalesce(1)
+    pairs = language_model.subword_pairs(language_model.word_counts(docs), definition)
+    known = language_model.vocabulary(pairs, len(texts))
+    rows = [r.tokens for r in language_model.training_windows(docs, known, definition).collect()]
+    table = language_model.WordTable(language_model.Subwords(definition.value), known, {})
+    expected = Counter()
+    for text in texts:
+        expected.update(table.spell(table.find([*language_model.words_of(text), b""])).tolist())
+    assert Counter(t for row in rows for t in row[1:] if t >= 0) == expected
+    assert {len(row) for row in rows} == {language_model.WINDOW + 1}
+
+
 def test_attention_gradients():
     random = np.random.default_rng(3)
     weights = {k: v.astype(np.float64) for k, v in language_model.fresh_weights().items()}
