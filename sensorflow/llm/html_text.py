@@ -3,9 +3,9 @@
 The standard library's parser streams a page's tags and text.  Block elements
 cut the text into lines, and each line gets the ratio of its characters to its
 tags.  The ratios are smoothed with a Gaussian; lines above one standard
-deviation form the content cluster, and the element that holds nearly all of
-their text is the content region.  All of the region's lines are returned, so
-short paragraphs of an article stay.
+deviation form the content cluster, and the deepest element that holds all of
+them is the content region.  All of the region's lines are returned, so short
+paragraphs of an article stay.  Links and copyright notices don't widen it.
 
 Elements that are never part of an article (scripts, menus, forms, ...) are
 skipped by tag, role or class name before any ratio is taken.  A null or empty
@@ -38,11 +38,14 @@ AROUND = frozenset("ad ads advert adverts advertisement banner breadcrumb breadc
                    "contentinfo cookie cookies disqus footer form header masthead menu modal nav navbar navigation "
                    "newsletter notice popup promo promotion related replies search share sharing sidebar social "
                    "sponsor sponsored subscribe toolbar widget".split())
+#: Stands for the region of a page without one element around its content.
+WHOLE_PAGE = -1
 _NAME = re.compile(r"[a-z]+")
 _LAYOUT = frozenset(("has", "with", "no", "without"))
 
-#: Share of the content cluster's text that the content region must hold.
-REGION_SHARE = 0.8
+#: Lines and elements with a larger share of their text in links surround an article.
+LINKED_SHARE = 0.8
+_NOTICE = re.compile(r"(copyright )?(©|\(c\) ?\d{4})", re.IGNORECASE)
 
 
 def _surrounds(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
@@ -147,43 +150,36 @@ def main_text(html: str | None) -> str:
             break
     else:
         kind = ""
+        lines = [x for x in lines if not _NOTICE.match(x[0])] or lines
     if not lines:
         return ""
     ratios = smoothed(np.array([len(text) / max(tags, 1) for text, tags, *_ in lines]))
     content = ratios >= min(ratios.std(), ratios.max())
-    # Characters of the content cluster below each element.
-    held: dict[int, int] = {}
-    for (text, _, linked, inside, _), chosen in zip(lines, content):
-        for n in inside if chosen else ():
-            held[n] = held.get(n, 0) + len(text) - linked
-    most = max(held.values(), default=0)
-    # A marked article is not narrowed further: its title may stand beside its body.
-    regions = [n for n, size in held.items() if size >= REGION_SHARE * most
-               and not (kind and any(page.kinds[m] == kind for m in _above(n, lines)))]
-    region = max(regions, default=None)
+    cluster = [x for x, chosen in zip(lines, content) if chosen]
+    cluster = [x for x in cluster if x[2] <= LINKED_SHARE * len(x[0])] or cluster
+    region = WHOLE_PAGE
+    for n in sorted(set(cluster[0][3]).intersection(*(x[3] for x in cluster))):
+        region = n
+        if page.kinds[n] == kind:  # a marked article is not narrowed further: its title may stand beside its body
+            break
     return " ".join(text for text, *_ in _region_lines(lines, region))
 
 
-def _above(element: int, lines: list) -> tuple[int, ...]:
-    inside = next(x[3] for x in lines if element in x[3])
-    return inside[:inside.index(element)]
-
-
-def _region_lines(lines: list, region: int | None) -> list:
+def _region_lines(lines: list, region: int) -> list:
     """The region's lines, and a title right before them, without lists of links."""
-    inside = [i for i, x in enumerate(lines) if region is None or region in x[3]]
+    inside = [i for i, x in enumerate(lines) if region == WHOLE_PAGE or region in x[3]]
     if inside[0] and lines[inside[0] - 1][4]:
         inside.insert(0, inside[0] - 1)
     sizes: dict[int, list[int]] = {}
     for i in inside:
         text, _, linked, elements, _ = lines[i]
         for n in elements:
-            if region is not None and n > region:
+            if n > region:
                 size = sizes.setdefault(n, [0, 0, 0])
                 size[0] += len(text)
                 size[1] += linked
                 size[2] += 1
-    menus = {n for n, (size, linked, count) in sizes.items() if count > 1 and linked > 0.8 * size}
+    menus = {n for n, (size, linked, count) in sizes.items() if count > 1 and linked > LINKED_SHARE * size}
     return [lines[i] for i in inside if not menus.intersection(lines[i][3])]
 
 

@@ -28,6 +28,22 @@ def test_main_text_keeps_the_article_only(open_tag, close_tag):
     assert html_text.main_text(PAGE.format(open=open_tag, close=close_tag, words=words)) == expected
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='post'><div>{long}</div><div>{short}</div></div>",
+    "<div>{long}</div><div>{short}</div>",
+    "<div><blockquote>{long}</blockquote><p>{short}</p></div>",
+    "<div><table><tr><td>{long}</td></tr></table><p>{short}</p></div>",
+    "<article>{long}</article><article>{short}</article>",
+])
+@pytest.mark.parametrize("around", ["{}", "<html><body>{}</body></html>"])
+def test_main_text_keeps_all_parts_of_an_article(page, around):
+    paragraphs = [sentence(i, 40) for i in range(10)]
+    long, short = ("".join(f"<p>{x}</p>" for x in part) for part in (paragraphs[:9], paragraphs[9:]))
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/a'>About us</a></li></ul>"
+    html = around.format(menu + page.format(long=long, short=short) + "<div>&copy; 2020 Site</div>")
+    assert html_text.main_text(html) == " ".join(paragraphs)
+
+
 @pytest.mark.parametrize("html, text", [(None, ""), ("", ""), ("plain  words", "plain words"), ("<p>a<br>b", "a b"),
                                         ("<nav>x</nav>", ""), ("<p>5 < 6 &lt; 7", "5 < 6 < 7"), ("<script>x", "")])
 def test_main_text_of_odd_pages(html, text):
