@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorflow.plans import common
@@ -10,25 +10,46 @@ from sensorflow.plans.reference_sql import FILE_READINGS_CTE, TOPIC_READINGS_CTE
 from sensorflow.sources.tables import read_table
 
 SILENCE_SECONDS = 15
+#: Seconds of one sensor that are put in order together.
+STRETCH_SECONDS = 3600
 
 
 def reporting_sessions(spark: SparkSession, data_dir: str, silence: int = SILENCE_SECONDS) -> DataFrame:
     """Per sensor, the periods in which it reported without falling silent for
     more than ``silence`` seconds, with the end of the period before.
 
-    Readings are counted per second before the sensor's seconds are put in
-    order, so a busy sensor brings one row per second to the ordered step,
-    however many readings it sent.
+    Readings are counted per second, and each sensor's seconds are put in order
+    within stretches of ``STRETCH_SECONDS``.  Only one row per stretch is needed
+    to join the sessions that cross into the next one, so no task has to order
+    all seconds of a busy sensor.
     """
     seconds = common.topic_readings(spark, data_dir).groupBy("id", "timestamp").agg(F.count("*").alias("n"))
-    in_order = Window.partitionBy("id").orderBy("timestamp")
-    exact = F.col("timestamp").cast("decimal(38,0)")
-    marked = seconds.withColumn("before", F.lag("timestamp").over(in_order)).withColumn(
-        "begins", F.coalesce(exact - F.col("before").cast("decimal(38,0)") > silence, F.lit(True)))
-    numbered = marked.withColumn("session", F.sum(F.col("begins").cast("bigint")).over(in_order))
-    return numbered.groupBy("id", "session").agg(
+    stretch = Window.partitionBy("id", "stretch")
+    in_order = stretch.orderBy("timestamp")
+    marked = seconds.withColumn("stretch", F.expr(f"timestamp div {STRETCH_SECONDS}")).withColumn(
+        "before", F.lag("timestamp").over(in_order)).withColumn("begins", _silent("before", "timestamp", silence))
+    parts = marked.withColumn("part", F.sum(F.col("begins").cast("bigint")).over(in_order)).groupBy("id", "stretch", "part").agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"), F.sum("n").alias("readings"),
-        F.max(F.when(F.col("begins"), F.col("before"))).alias("previous_end")).drop("session")
+        F.max(F.when(F.col("begins"), F.col("before"))).alias("previous_end"))
+
+    # Only the first part of a stretch can go on with a session of the stretch before.
+    stretches = Window.partitionBy("id").orderBy("stretch")
+    first = parts.withColumn("last_start", F.max("session_start").over(stretch)).withColumn(
+        "last_end", F.max("session_end").over(stretch)).where("part = 1").withColumn(
+        "previous_end", F.lag("last_end").over(stretches)).withColumn("begins", _silent("previous_end", "session_start", silence))
+    started = F.when(F.col("begins") | (F.col("last_start") > F.col("session_start")), F.col("last_start"))
+    going_on = F.last(started, ignorenulls=True).over(stretches.rowsBetween(Window.unboundedPreceding, -1))
+    first = first.withColumn("going_on", going_on).select(
+        "id", F.when(F.col("begins"), F.col("session_start")).otherwise(F.col("going_on")).alias("session_start"),
+        "session_end", "readings", F.when(F.col("begins"), F.col("previous_end")).alias("previous_end"))
+    return first.union(parts.where("part > 1").select(first.columns)).groupBy("id", "session_start").agg(
+        F.max("session_end").alias("session_end"), F.sum("readings").alias("readings"), F.max("previous_end").alias("previous_end"))
+
+
+def _silent(before: str, after: str, silence: int) -> Column:
+    """Whether more than ``silence`` seconds lie between two readings, or there is none before."""
+    exact = F.col(after).cast("decimal(38,0)") - F.col(before).cast("decimal(38,0)")
+    return F.coalesce(exact > silence, F.lit(True))
 
 
 def reconcile_reading_sources(spark: SparkSession, data_dir: str) -> DataFrame:

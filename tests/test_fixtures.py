@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pandas as pd
 import pytest
 
-from sensorflow.plans import file_jobs, text_jobs, topic_jobs
+from sensorflow.plans import audit_jobs, file_jobs, text_jobs, topic_jobs
 from tests.helpers import new_dir, topic_rows, write_table, write_topic
 
 # Six reading lines of four made-up sensors; lines 3/5 share id and time.
@@ -157,3 +158,25 @@ def test_rolling_reduce_takes_the_lowest_time(spark):
     write_topic(folder, topic_rows([f"sensor_1, {t}, 1.0" for t in (5, -2**63, 7)]))
     got = _by_offset(topic_jobs.rolling_reduce_topic(spark, folder))
     assert [got[i]["timestamp"] for i in range(3)] == [5, -2**63 + 5, -2**63 + 10]
+
+
+def test_reporting_sessions_across_stretches(spark):
+    # Made-up times: sessions over several stretches, silences at and beside their borders, extreme values.
+    times = {"long": [*range(3000, 12000, 15), 12001, 14399, 14400, 14416, 18000], "zero": [-3601, -3600, -5, 0, 5, 3599, 3615],
+             "far": [-2**63, 7200, 7200, 2**63 - 1], "once": [3600]}
+    folder = new_dir()
+    write_topic(folder, topic_rows([f"{k}, {t}, 1.5" for k, v in times.items() for t in v]))
+    expected = []
+    for sensor, seconds in times.items():
+        sessions = []
+        for t in seconds:
+            if sessions and t - sessions[-1][2] <= 15:
+                sessions[-1][2:4] = t, sessions[-1][3] + 1
+            else:
+                sessions.append([sensor, t, t, 1, sessions[-1][2] if sessions else None])
+        expected += map(tuple, sessions)
+    found = audit_jobs.reporting_sessions(spark, folder)
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[:2]) == sorted(expected, key=lambda r: r[:2])
+    # No step puts all seconds of a sensor in order.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(id#" in plan and not re.search(r"windowspecdefinition\(id#\d+, timestamp#", plan)
