@@ -7,7 +7,7 @@ document with a smaller id is removed, so the first document keeps its text.
    windows mostly share one, so their hashes travel as one short record.  Records
    are dealt into parts by anchor, and only windows of one part are compared.
 2. **Confirm.**  Windows count as equal if their 64-bit hashes agree within a part.
-   Parts grow in number with the texts, so chance matches stay rare: about 20
+   Parts grow in number with the texts, so chance matches stay rare: about 4
    windows in 100 TB.
 3. **Locate.**  Each batch of documents compiles an Aho-Corasick automaton of the
    confirmed passages that its own documents hold, and streams all its documents
@@ -42,7 +42,7 @@ WINDOW, ANCHOR = 13, 5
 #: Places in a window at which its anchor can start.
 PLACES = WINDOW - ANCHOR + 1
 #: Texts whose records share a part.
-PART_BYTES = 64_000_000
+PART_BYTES = 12_000_000
 #: Documents read at once.
 BATCH_ROWS = 256
 
