@@ -1,14 +1,14 @@
-"""Per-key running folds in a fixed order, built on the chunked scan.
+"""Per-key running folds in a fixed order, built on the sliced scan.
 
-Every function takes rows that already carry the key columns, the chunk
-columns (see ``sensorflow.operators.scan``) and the order columns, and
-returns one output per input row (or per count window).  The order must be
-total within a key - ties make results depend on the physical plan - so
-callers pass unique tie-breakers (partition and offset, path and line).
+Every function takes rows from ``sensorflow.operators.scan.sliced``, their keys
+and the order columns, and returns one output per input row (or per count
+window).  The order must be total within a key - ties make results depend on the
+physical plan - so callers pass unique tie-breakers (partition and offset, path
+and line).
 
 The folds:
 
-* ``global_positions``   - 1-based index of each row within its key.
+* ``positions``          - 1-based index of each row within its key.
 * ``rolling_sum``        - running sum of a value; the key's first time kept.
 * ``rolling_reduce``     - the pairwise fold ``(min(t_prev, t) + step,
   v_prev + v)``; it is not associative, but it unrolls to
@@ -26,154 +26,140 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.numbers import NAN, nan_min
 from sensorflow.operators import scan
-from sensorflow.operators.scan import COUNT, POS
 
 IDX = "_idx"
+_POS = "_pos"
 
+# Sums of a slice are kept scaled down by this power of two, so that they can't
+# overflow where the key's sum doesn't.
+_SCALE = 2.0 ** -64
+_INF = float("inf")
 
-def _chunk_counts(rows: DataFrame, keys, chunk, more: dict[str, Column] | None = None) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias(COUNT)] + [c.alias(n) for n, c in (more or {}).items()]
-    return rows.groupBy(*keys, *chunk).agg(*aggs)
 
+def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_idx``, the 1-based position of each row within its key."""
+    local = df.withColumn(_POS, F.row_number().over(scan.in_slice(keys, order)))
+    out = scan.with_earlier(local, keys, {"_n": F.count("*")}, lambda sums, slices: sums.withColumn(
+        "_n_before", F.sum("_n").over(scan.before(slices))))
+    return out.withColumn(IDX, F.coalesce("_n_before", F.lit(0)) + F.col(_POS)).drop(_POS, "_n_before", scan.SLICE)
 
-def global_positions(df: DataFrame, keys: Sequence[str], chunk: Sequence[str],
-                     order: Sequence, with_total: bool = False) -> DataFrame:
-    """Add ``_idx``, the 1-based position of each row within its key.
 
-    With ``with_total`` also add ``_n_total``, the key's row count.
-    """
-    local = scan.with_positions(df, keys, chunk, order)
-    carried = scan.carry(_chunk_counts(local, keys, chunk), keys, chunk, {COUNT: "sum"},
-                         totals={COUNT: "sum"} if with_total else None)
-    first = {f"{COUNT}_before": F.lit(None).cast("bigint")}
-    if with_total:
-        first[f"{COUNT}_total"] = F.count(F.lit(1)).over(Window.partitionBy(*keys, *chunk))
-    out = scan.attach_carry(local, carried, keys, chunk, first)
-    out = out.withColumn(IDX, F.coalesce(F.col(f"{COUNT}_before"), F.lit(0)) + F.col(POS))
-    drop = [COUNT, f"{COUNT}_before", POS]
-    return out.drop(*drop)
-
-
-def rolling_sum(df: DataFrame, keys: Sequence[str], chunk: Sequence[str], order: Sequence,
-                value: str = "temperature", time: str = "timestamp",
-                out_value: str = "sum_value", out_time: str = "first_time") -> DataFrame:
+def _running_sum(df: DataFrame, window, value: str) -> DataFrame:
+    """Running sums within the slice: ``_run`` as it is, ``_wide`` scaled down, and the
+    highest and lowest ``_wide`` so far."""
+    upto = scan.so_far(window)
+    return df.withColumns({"_run": F.sum(value).over(upto), "_wide": F.sum(F.col(value) * _SCALE).over(upto)}).withColumns(
+        {"_high": F.max("_wide").over(upto), "_low": F.min("_wide").over(upto)})
+
+
+def _sum_summary() -> dict[str, Column]:
+    return {"_sum": F.max_by("_wide", _POS), "_top": F.max("_high"), "_bottom": F.min("_low")}
+
+
+def _overflow(carried: Column, high: str, low: str) -> Column:
+    """The infinity that a sum reached on the way, if any; it can't come back from it."""
+    return F.when((carried + F.col(high)) / _SCALE == _INF, _INF).when((carried + F.col(low)) / _SCALE == -_INF, -_INF)
+
+
+def _hand_on_sum(sums: DataFrame, slices) -> DataFrame:
+    before = scan.before(slices)
+    plain = sums.withColumn("_plain", F.sum("_sum").over(before))
+    stuck = plain.withColumn("_stuck", _overflow(F.coalesce("_plain", F.lit(0.0)), "_top", "_bottom"))
+    return stuck.withColumn("_sum_before", F.col("_plain") + F.coalesce(
+        F.first("_stuck", ignorenulls=True).over(before), F.lit(0.0))).drop("_plain", "_stuck")
+
+
+def _total() -> Column:
+    """The key's sum up to a row: the slice's own sum where the key begins in it."""
+    carried = F.col("_sum_before")
+    return (F.when(carried.isNull(), F.col("_run"))
+            .otherwise(F.coalesce(_overflow(carried, "_high", "_low") + F.col("_wide"), (carried + F.col("_wide")) / _SCALE)))
+
+
+_SUM_COLUMNS = [_POS, "_run", "_wide", "_high", "_low", "_sum_before", scan.SLICE]
+
+
+def rolling_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str = "temperature",
+                time: str = "timestamp", out_value: str = "sum_value", out_time: str = "first_time") -> DataFrame:
     """Running sum of ``value`` per key and the key's first ``time``.
 
-    Sums are added in scan order within a chunk and chunk totals in chunk
-    order; NaN and infinities propagate as in IEEE arithmetic.
+    Values are added in order within a slice, and slices in their order; NaN,
+    infinities and overflow stay in the sum as in IEEE arithmetic.
     """
-    w_local = scan.local_window(keys, chunk, order)
-    local = df.withColumns({
-        POS: F.row_number().over(w_local),
-        "_run": F.sum(F.col(value)).over(scan.running(w_local)),
-        "_first_t": F.first(F.col(time)).over(scan.running(w_local)),
-    })
-    summary = local.groupBy(*keys, *chunk).agg(
-        F.max_by(F.col("_run"), F.col(POS)).alias("_chunk_sum"),
-        F.min_by(F.col("_first_t"), F.col(POS)).alias("_chunk_first_t"),
-    )
-    ordered = Window.partitionBy(*keys).orderBy(*chunk)
-    carried = summary.withColumns({
-        "_sum_before": F.sum("_chunk_sum").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
-        "_key_first_t": F.first("_chunk_first_t").over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
-    }).drop("_chunk_sum", "_chunk_first_t")
-    out = scan.attach_carry(local, carried, keys, chunk, {
-        "_sum_before": F.lit(None).cast("double"), "_key_first_t": F.col("_first_t")})
-    total = F.when(F.col("_sum_before").isNull(), F.col("_run")).otherwise(F.col("_sum_before") + F.col("_run"))
-    return out.withColumns({out_value: total, out_time: F.col("_key_first_t")}).drop(
-        POS, "_run", "_first_t", "_sum_before", "_key_first_t")
-
-
-def rolling_reduce(df: DataFrame, keys: Sequence[str], chunk: Sequence[str], order: Sequence,
-                   value: str = "temperature", time: str = "timestamp", step: int = 5,
-                   out_value: str = "reduced_value", out_time: str = "reduced_time") -> DataFrame:
+    window = scan.in_slice(keys, order)
+    local = _running_sum(df.withColumns({_POS: F.row_number().over(window), "_first": F.first(time).over(scan.so_far(window))}),
+                         window, value)
+    out = scan.with_earlier(local, keys, {**_sum_summary(), "_begin": F.min_by("_first", _POS)}, lambda sums, slices: (
+        _hand_on_sum(sums, slices).withColumn("_first_before", F.first("_begin").over(scan.before(slices)))))
+    return out.withColumns({out_value: _total(), out_time: F.coalesce("_first_before", "_first")}).drop(
+        "_first", "_first_before", *_SUM_COLUMNS)
+
+
+def rolling_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str = "temperature",
+                   time: str = "timestamp", step: int = 5, out_value: str = "reduced_value",
+                   out_time: str = "reduced_time") -> DataFrame:
     """Fold each row into the key's previous result.
 
     ``R1 = r1``; ``Rk = (min(R(k-1).time, rk.time) + step, R(k-1).value + rk.value)``.
-    The time uses the closed form above: with ``w = t - step * pos`` inside a
-    chunk, the first chunk's running minimum also includes ``t_first - 2 * step``
-    (the ``max(i, 2)`` term), and later chunks shift by ``step * rows_before``.
+    The time uses the closed form above.  Within a slice its terms are worked out as
+    if the key began there; a later slice lacks the ``max(i, 2)`` of the key's first
+    row and shifts by ``step`` for each row before it.
     """
-    w_local = scan.local_window(keys, chunk, order)
+    window = scan.in_slice(keys, order)
     # The unrolled terms can leave the bigint range where the result doesn't.
-    exact_time = F.col(time).cast("decimal(38,0)")
-    local = df.withColumns({
-        POS: F.row_number().over(w_local),
-        "_run": F.sum(F.col(value)).over(scan.running(w_local)),
-        "_t1": F.first(exact_time).over(scan.running(w_local)),
-    }).withColumn(
-        "_wmin", F.min(exact_time - F.lit(step) * F.col(POS)).over(scan.running(w_local)))
-    summary = local.groupBy(*keys, *chunk).agg(
-        F.count(F.lit(1)).alias(COUNT),
-        F.max_by(F.col("_run"), F.col(POS)).alias("_chunk_sum"),
-        F.min(F.col("_wmin")).alias("_chunk_wmin"),
-        F.min_by(F.col("_t1"), F.col(POS)).alias("_chunk_t1"),
-    )
-    ordered = Window.partitionBy(*keys).orderBy(*chunk)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.withColumns({
-        "_n_before": F.coalesce(F.sum(COUNT).over(before), F.lit(0)),
-        "_sum_before": F.sum("_chunk_sum").over(before),
-    })
-    # Minimum of u_i = t_i - step * max(i, 2) over each chunk, in key terms.
-    chunk_u = F.when(F.col("_n_before") == 0,
-                     F.least(F.col("_chunk_wmin"), F.col("_chunk_t1") - F.lit(2 * step))
-                     ).otherwise(F.col("_chunk_wmin")) - F.lit(step) * F.col("_n_before")
-    carried = carried.withColumn("_chunk_u", chunk_u).withColumn(
-        "_u_before", F.min("_chunk_u").over(before)).drop(COUNT, "_chunk_sum", "_chunk_wmin", "_chunk_t1", "_chunk_u")
-    out = scan.attach_carry(local, carried, keys, chunk, {
-        "_n_before": F.lit(0).cast("bigint"), "_sum_before": F.lit(None).cast("double"),
-        "_u_before": F.lit(None).cast(dict(local.dtypes)["_wmin"])})
-    local_u = F.when(F.col("_n_before") == 0,
-                     F.least(F.col("_wmin"), F.col("_t1") - F.lit(2 * step))
-                     ).otherwise(F.col("_wmin")) - F.lit(step) * F.col("_n_before")
-    n = F.col("_n_before") + F.col(POS)
-    red_time = F.lit(step) * (n + F.lit(1)) + F.least(local_u, F.col("_u_before"))
-    total = F.when(F.col("_sum_before").isNull(), F.col("_run")).otherwise(F.col("_sum_before") + F.col("_run"))
-    return out.withColumns({out_time: red_time.cast("bigint"), out_value: total}).drop(
-        POS, "_run", "_wmin", "_t1", "_n_before", "_sum_before", "_u_before")
-
-
-def _array_min_nan(values: Column) -> Column:
-    return F.when(F.exists(values, lambda x: F.isnan(x)), F.lit(NAN)).otherwise(F.array_min(values))
-
-
-def count_sliding_min(df: DataFrame, keys: Sequence[str], chunk: Sequence[str], order: Sequence,
-                      value: str = "temperature", size: int = 3,
-                      out_value: str = "min_temperature") -> DataFrame:
+    exact = F.col(time).cast("decimal(38,0)")
+    local = _running_sum(df.withColumn(_POS, F.row_number().over(window)), window, value).withColumns({
+        "_least": F.min(exact - step * F.col(_POS)).over(scan.so_far(window)),
+        "_least_first": F.min(exact - step * F.greatest(F.col(_POS), F.lit(2))).over(scan.so_far(window))})
+
+    def hand_on(sums: DataFrame, slices) -> DataFrame:
+        before = scan.before(slices)
+        counted = _hand_on_sum(sums, slices).withColumn("_n_before", F.sum("_n").over(before))
+        term = F.when(F.col("_n_before").isNull(), F.col("_first_term")).otherwise(F.col("_term") - step * F.col("_n_before"))
+        return counted.withColumn("_own", term).withColumn("_least_before", F.min("_own").over(before)).drop("_own")
+
+    out = scan.with_earlier(local, keys, {**_sum_summary(), "_n": F.count("*"), "_term": F.min("_least"),
+                                          "_first_term": F.min("_least_first")}, hand_on)
+    begins, shift = F.col("_n_before").isNull(), F.coalesce("_n_before", F.lit(0))
+    least = F.when(begins, F.col("_least_first")).otherwise(F.least(F.col("_least") - step * shift, F.col("_least_before")))
+    reduced = step * (shift + F.col(_POS) + 1) + least
+    return out.withColumns({out_time: reduced.cast("bigint"), out_value: _total()}).drop(
+        "_least", "_least_first", "_n_before", "_least_before", *_SUM_COLUMNS)
+
+
+def _min_or_nan(values: Column) -> Column:
+    return F.when(F.exists(values, F.isnan), F.lit(NAN)).otherwise(F.array_min(values))
+
+
+def count_sliding_min(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str = "temperature",
+                      size: int = 3, out_value: str = "min_temperature") -> DataFrame:
     """Minimum of each row's value and the ``size - 1`` rows of its key
     just before it (fewer at the start of a key); NaN if any is NaN."""
-    w_local = scan.local_window(keys, chunk, order)
-    cols = {
-        POS: F.row_number().over(w_local),
-        "_lastk": F.collect_list(F.col(value)).over(w_local.rowsBetween(-(size - 1), 0)),
-    }
-    if size > 1:
-        cols["_tail"] = F.collect_list(F.col(value)).over(w_local.rowsBetween(-(size - 2), 0))
-    local = df.withColumns(cols)
-    if size == 1:
-        return local.withColumn(out_value, F.col(value)).drop(POS, "_lastk")
-    summary = local.groupBy(*keys, *chunk).agg(F.max_by(F.col("_tail"), F.col(POS)).alias("_chunk_tail"))
-    ordered = Window.partitionBy(*keys).orderBy(*chunk)
-    lagged = [F.coalesce(F.lag("_chunk_tail", k).over(ordered), F.array().cast("array<double>"))
-              for k in range(size - 1, 0, -1)]
-    prev = F.concat(*lagged)
-    carried = summary.withColumn("_prev", F.filter(prev, lambda x, i: i >= F.size(prev) - F.lit(size - 1))).drop(
-        "_chunk_tail")
-    out = scan.attach_carry(local, carried, keys, chunk, {"_prev": F.array().cast("array<double>")})
-    need = F.lit(size) - F.col(POS)
-    vals = F.concat(F.filter(F.col("_prev"), lambda x, i: i >= F.size(F.col("_prev")) - need), F.col("_lastk"))
-    return out.withColumn(out_value, _array_min_nan(vals)).drop(POS, "_lastk", "_tail", "_prev")
-
-
-def count_tumbling_min(df: DataFrame, keys: Sequence[str], chunk: Sequence[str], order: Sequence,
-                       value: str = "temperature", size: int = 3,
-                       out_value: str = "min_temperature") -> DataFrame:
+    window = scan.in_slice(keys, order)
+    local = df.withColumns({_POS: F.row_number().over(window),
+                            "_last": F.collect_list(value).over(window.rowsBetween(1 - size, 0))})
+
+    def hand_on(sums: DataFrame, slices) -> DataFrame:
+        # A slice may hold fewer than size - 1 of the key's rows, so look back over several.
+        none = F.array().cast("array<double>")
+        earlier = F.concat(*[F.coalesce(F.lag("_tail", back).over(slices), none) for back in range(size - 1, 0, -1)], none)
+        return sums.withColumn("_earlier", earlier)
+
+    out = scan.with_earlier(local, keys, {"_tail": F.max_by("_last", _POS)}, hand_on)
+    joined = F.concat(F.coalesce("_earlier", F.array().cast("array<double>")), F.col("_last"))
+    # The slice's own rows are all in _last, up to ``size`` of them.
+    wanted = F.when(F.col(_POS) >= size, F.col("_last")).otherwise(
+        F.slice(joined, F.greatest(F.size(joined) - size + 1, F.lit(1)), F.lit(size)))
+    return out.withColumn(out_value, _min_or_nan(wanted)).drop(_POS, "_last", "_earlier", scan.SLICE)
+
+
+def count_tumbling_min(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str = "temperature",
+                       size: int = 3, out_value: str = "min_temperature") -> DataFrame:
     """Minimum over consecutive groups of ``size`` rows per key.
 
     Output: ``keys, window_no, min`` for complete groups only (window_no 0
@@ -181,42 +167,34 @@ def count_tumbling_min(df: DataFrame, keys: Sequence[str], chunk: Sequence[str],
     The groups are re-aggregated on ``(key, window_no)``, which spreads a
     hot key over many tasks.
     """
-    pos = global_positions(df.select(*keys, *chunk, *[c for c in order if isinstance(c, str)], value),
-                           keys, chunk, order)
-    grouped = pos.withColumn("window_no", F.floor((F.col(IDX) - F.lit(1)) / F.lit(size)).cast("bigint"))
-    return (grouped.groupBy(*keys, "window_no")
-            .agg(F.count(F.lit(1)).alias("_cnt"), nan_min(F.col(value)).alias(out_value))
-            .where(F.col("_cnt") == F.lit(size)).drop("_cnt"))
+    numbered = positions(df.select(*keys, scan.SLICE, *[c for c in order if c != value], value), keys, order)
+    return (numbered.groupBy(*keys, F.floor((F.col(IDX) - 1) / size).cast("bigint").alias("window_no"))
+            .agg(F.count("*").alias("_n"), nan_min(F.col(value)).alias(out_value)).where(F.col("_n") == size).drop("_n"))
 
 
-def previous_value(df: DataFrame, keys: Sequence[str], chunk: Sequence[str], order: Sequence,
-                   value: str, out_value: str = "previous") -> DataFrame:
+def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                   out_value: str = "previous") -> DataFrame:
     """Add the value of the key's previous row (null for its first row)."""
-    w_local = scan.local_window(keys, chunk, order)
-    local = df.withColumns({POS: F.row_number().over(w_local),
-                            "_lag": F.lag(F.col(value), 1).over(w_local)})
-    summary = local.groupBy(*keys, *chunk).agg(F.max_by(F.col(value), F.col(POS)).alias("_chunk_last"))
-    ordered = Window.partitionBy(*keys).orderBy(*chunk)
-    carried = summary.withColumn("_prev_last", F.lag("_chunk_last", 1).over(ordered)).drop("_chunk_last")
-    out = scan.attach_carry(local, carried, keys, chunk,
-                            {"_prev_last": F.lit(None).cast(dict(local.dtypes)[value])})
-    prev = F.when(F.col(POS) == 1, F.col("_prev_last")).otherwise(F.col("_lag"))
-    return out.withColumn(out_value, prev).drop(POS, "_lag", "_prev_last")
-
-
-def late_flags(df: DataFrame, keys: Sequence[str], chunk: Sequence[str], order: Sequence,
-               time: str = "timestamp", delay: int = 1, out: str = "late") -> DataFrame:
+    window = scan.in_slice(keys, order)
+    local = df.withColumns({_POS: F.row_number().over(window), "_lag": F.lag(value).over(window)})
+    out = scan.with_earlier(local, keys, {"_last": F.max_by(value, _POS)}, lambda sums, slices: sums.withColumn(
+        "_handed", F.lag("_last").over(slices)))
+    return out.withColumn(out_value, F.when(F.col(_POS) == 1, F.col("_handed")).otherwise(F.col("_lag"))).drop(
+        _POS, "_lag", "_handed", scan.SLICE)
+
+
+def greatest_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add the greatest ``value`` among the key's earlier rows (null for its first row)."""
+    local = df.withColumn("_greatest", F.max(value).over(scan.before(scan.in_slice(keys, order))))
+    joined = scan.with_earlier(local, keys, {"_top": F.max(value)}, lambda sums, slices: sums.withColumn(
+        "_handed", F.max("_top").over(scan.before(slices))))
+    return joined.withColumn(out, F.greatest("_greatest", "_handed")).drop("_greatest", "_handed", scan.SLICE)
+
+
+def late_flags(df: DataFrame, keys: Sequence[str], order: Sequence[str], time: str = "timestamp", delay: int = 1,
+               out: str = "late") -> DataFrame:
     """Flag rows whose time is below ``M - delay``, where ``M`` is the
     greatest time among the key's earlier rows; a key's first row is never
     late."""
-    w_local = scan.local_window(keys, chunk, order)
-    local = df.withColumn("_prev_max", F.max(F.col(time)).over(scan.preceding(w_local)))
-    summary = local.groupBy(*keys, *chunk).agg(F.max(F.col(time)).alias("_chunk_max"))
-    ordered = Window.partitionBy(*keys).orderBy(*chunk)
-    carried = summary.withColumn(
-        "_max_before", F.max("_chunk_max").over(ordered.rowsBetween(Window.unboundedPreceding, -1))).drop("_chunk_max")
-    joined = scan.attach_carry(local, carried, keys, chunk,
-                               {"_max_before": F.lit(None).cast(dict(local.dtypes)[time])})
-    m = F.greatest(F.col("_prev_max"), F.col("_max_before"))
-    flag = F.coalesce(F.col(time) < F.try_subtract(m, F.lit(delay)), F.lit(False))
-    return joined.withColumn(out, flag).drop("_prev_max", "_max_before")
+    late = F.col(time) < F.try_subtract(F.col("_seen"), F.lit(delay))
+    return greatest_before(df, keys, order, time, "_seen").withColumn(out, F.coalesce(late, F.lit(False))).drop("_seen")

@@ -1,189 +1,73 @@
 """Ordered per-key scans that stay balanced when one key is huge.
 
 Running folds per sensor (running sums, row numbers, previous values, count
-windows) need every row of a key in order.  The obvious plan,
-``Window.partitionBy(key).orderBy(order)``, sends all rows of a key to one
-task; a sensor holding a third of the data would then hold a third of the
-cluster's work.  Instead each key is cut into *chunks*: contiguous runs of
-its order, chosen by the caller from the order itself (an arrival-time
-bucket, a block of line numbers, a block of event ids).
-
-1. Rows are hash-partitioned by ``(key, chunk)`` - one shuffle of the data -
-   and each chunk is ordered locally (``local_window``).
-2. Each chunk is summarised into one row (count, sums, last values, ...).
-   The summaries are small: one row per key and chunk.
-3. A window over the summaries, ordered by chunk, carries each aggregate
-   from all earlier chunks of the key (``carry``).  Only this small table
-   is ordered per key.
-4. The carries are joined back on ``(key, chunk)``; the large side is
-   already partitioned that way, so only the summaries move.
-
-The chunk must be monotone in the order: every row of an earlier chunk
-comes before every row of a later one.  Chunk sizes bound task memory; the
-number of chunks per key bounds the summary window.  ``chunk_hot_keys`` cuts
-only keys above a row threshold, so ordinary keys stay one chunk and add a
-single summary row.
+windows) need every row of a key in order.  ``Window.partitionBy(key)`` would
+send all rows of a key to one task.  Here rows are dealt into *slices* instead:
+ranges of the sequence (key, order) with about equally many rows each.
+
+1. ``sliced`` deals the rows.  A small key lies in one slice, a huge one in many.
+2. The fold runs within each slice, and the rows are written to the shared
+   checkpoint folder with what the fold gave so far.
+3. ``with_earlier`` sums up each key and slice in one row, and hands the sums
+   on along the key's slices.  Only the first key of a slice can have begun in an
+   earlier one, so there is at most one such row per slice, whatever the number
+   of rows or keys; it is broadcast to the rows it completes.
+
+The plan is the same for all sizes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-POS = "_pos"
-COUNT = "_n"
-COUNT_BEFORE = "_n_before"
+from sensorflow.session import staged
 
+SLICE = "_slice"
 
-def local_window(keys: Sequence[str], chunk: Sequence[str], order: Sequence[str | Column]):
-    """Window over one chunk of one key, in scan order."""
-    return Window.partitionBy(*keys, *chunk).orderBy(*order)
 
+def sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None,
+           distinct: bool = False) -> DataFrame:
+    """``df`` with ``_slice``, dealt by keys and slice.
 
-def running(window) -> Window:
-    """Frame from the chunk's first row to the current row."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def preceding(window) -> Window:
-    """Frame from the chunk's first row to the row before the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def with_positions(df: DataFrame, keys: Sequence[str], chunk: Sequence[str],
-                   order: Sequence[str | Column], extra: dict[str, Column] | None = None) -> DataFrame:
-    """Add ``_pos`` (1-based position within the chunk) and any other
-    expressions over the chunk window.  ``extra`` values are callables
-    taking the chunk window and returning a column."""
-    w = local_window(keys, chunk, order)
-    cols = {POS: F.row_number().over(w)}
-    for name, make in (extra or {}).items():
-        cols[name] = make(w)
-    return df.withColumns(cols)
-
-
-_COMBINE = {
-    "sum": F.sum,
-    "min": F.min,
-    "max": F.max,
-}
-
-
-def carry(summary: DataFrame, keys: Sequence[str], chunk: Sequence[str],
-          combine: dict[str, str], lags: dict[str, tuple[str, int]] | None = None,
-          totals: dict[str, str] | None = None) -> DataFrame:
-    """Carry chunk summaries forward along each key.
-
-    ``combine`` maps a summary column to ``sum``, ``min`` or ``max``; the
-    result column ``<name>_before`` combines it over all earlier chunks of
-    the key (null for the first chunk).  ``lags`` maps an output name to a
-    ``(column, k)`` pair: the column's value ``k`` chunks back.  ``totals``
-    maps a summary column to a combine op over all chunks of the key,
-    giving ``<name>_total``.
+    ``order`` must be total within a key.  ``distinct`` drops copies: rows equal
+    in keys and order, which always share a slice.  ``slices`` fixes the number of
+    slices; without it adaptive execution sizes them.
     """
-    ordered = Window.partitionBy(*keys).orderBy(*chunk)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    cols: dict[str, Column] = {}
-    for name, op in combine.items():
-        cols[f"{name}_before"] = _COMBINE[op](F.col(name)).over(before)
-    for out, (name, k) in (lags or {}).items():
-        cols[out] = F.lag(F.col(name), k).over(ordered)
-    if totals:
-        whole = Window.partitionBy(*keys)
-        for name, op in totals.items():
-            cols[f"{name}_total"] = _COMBINE[op](F.col(name)).over(whole)
-    return summary.withColumns(cols)
-
-
-SINGLE_CHUNK = "single_chunk"
-
-
-def is_single_chunk(df: DataFrame, chunk: Sequence[str]) -> bool:
-    """True when every key is one chunk (marked by ``chunk_hot_keys``)."""
-    return all(df.schema[c].metadata.get(SINGLE_CHUNK, False) for c in chunk)
-
+    number = [slices] if slices else []
+    ranged = df.repartitionByRange(*number, *keys, *order).withColumn(SLICE, F.spark_partition_id())
+    dealt = ranged.repartition(*keys, SLICE)
+    return dealt.dropDuplicates([*keys, SLICE, *order]) if distinct else dealt
 
-def attach_carry(rows: DataFrame, carried: DataFrame, keys: Sequence[str], chunk: Sequence[str],
-                 first_chunk: dict[str, Column]) -> DataFrame:
-    """Attach the carried summaries, or - when every key is one chunk -
-    the values a key's first chunk carries (``first_chunk``), with no
-    summary, shuffle or join at all."""
-    if is_single_chunk(rows, chunk):
-        return rows.withColumns(first_chunk)
-    return join_carry(rows, carried, keys, chunk)
 
+def in_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """Window over one key's rows in one slice, in order."""
+    return Window.partitionBy(*keys, SLICE).orderBy(*order)
 
-def join_carry(rows: DataFrame, carried: DataFrame, keys: Sequence[str],
-               chunk: Sequence[str]) -> DataFrame:
-    """Attach the carried summary of each row's chunk."""
-    on = [*keys, *chunk]
-    keep = [c for c in carried.columns if c not in on]
-    return rows.join(carried.select(*on, *keep), on=on, how="inner")
-
-
-def time_bucket(ts: Column, seconds: float) -> Column:
-    """Chunk id from a timestamp: whole buckets of ``seconds`` since the epoch.
-
-    Chunk ids are declared non-null (see ``non_null``).
-    """
-    width = int(seconds * 1_000_000)
-    return non_null(F.floor(F.unix_micros(ts) / F.lit(width)).cast("bigint"), 0)
-
-
-def number_block(value: Column, block: int) -> Column:
-    """Chunk id from an ordered integer column: blocks of ``block`` values."""
-    return non_null(F.floor(value / F.lit(block)).cast("bigint"), 0)
 
+def so_far(window: WindowSpec) -> WindowSpec:
+    """Frame from the first row to the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int) -> list[tuple]:
-    """Keys holding more than ``hot_rows`` rows.
 
-    Counted with a map-side partial aggregate; the list returned to the
-    driver has at most ``rows / hot_rows`` entries, a bound fixed by the
-    caller's threshold, however many distinct keys there are.
-    """
-    heavy = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > F.lit(hot_rows))
-    return [tuple(r[k] for k in keys) for r in heavy.select(*keys).collect()]
+def before(window: WindowSpec) -> WindowSpec:
+    """Frame from the first row to the one before the current row."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def chunk_hot_keys(df: DataFrame, keys: Sequence[str], chunk: dict[str, Column], hot_rows: int | None) -> DataFrame:
-    """Add the chunk columns, cutting only hot keys into chunks.
+def with_earlier(rows: DataFrame, keys: Sequence[str], summary: dict[str, Column],
+                 hand_on: Callable[[DataFrame, WindowSpec], DataFrame]) -> DataFrame:
+    """Attach to each row what the earlier slices of its key hand on.
 
-    A key with at most ``hot_rows`` rows is one chunk (all chunk columns
-    constant), so it is scanned by one task and adds one summary row.  A
-    hot key is cut by the fine chunk expressions.  ``hot_rows=None`` cuts
-    every key.
-    """
-    if hot_rows is None:
-        return df.withColumns(chunk)
-    heavy = hot_keys(df, keys, hot_rows)
-    types = dict(df.select(*[expr.alias(name) for name, expr in chunk.items()]).dtypes)
-    if not heavy:
-        out = df.withColumns({name: F.lit("" if types[name] == "string" else 0).cast(types[name])
-                              for name in chunk})
-        for name in chunk:
-            out = out.withMetadata(name, {SINGLE_CHUNK: True})
-        return out
-    if len(keys) == 1:
-        is_hot = F.col(keys[0]).isin([h[0] for h in heavy])
-    else:
-        is_hot = F.struct(*keys).isin([F.struct(*[F.lit(v) for v in h]) for h in heavy])
-    cols = {}
-    for name, expr in chunk.items():
-        default = "" if types[name] == "string" else 0
-        cols[name] = non_null(F.when(is_hot, expr).otherwise(F.lit(default).cast(types[name])), default)
-    return df.withColumns(cols)
-
-
-def non_null(col: Column, default) -> Column:
-    """Declare a key or chunk column non-nullable.
-
-    The scan joins its summaries back on ``(key, chunk)``.  For nullable join
-    keys Spark infers ``IS NOT NULL`` filters and pushes them into one branch
-    only, so the two branches stop being identical and the shuffle of the
-    rows is planned twice instead of being reused.  Keys and chunks of a
-    scan are never null; coalescing states that to the optimizer.
+    ``summary`` aggregates a key's rows in one slice.  ``hand_on`` gets these
+    summaries and the window over a key's slices in order, and adds the columns to
+    attach; they are null in a key's first slice.  Slice limits come from a sample and
+    would change if the rows were worked out twice, so the rows are staged first.
     """
-    return F.coalesce(col, F.lit(default))
+    rows = staged(rows, "slices")
+    sums = rows.groupBy(*keys, SLICE).agg(*[column.alias(name) for name, column in summary.items()])
+    handed = hand_on(sums, Window.partitionBy(*keys).orderBy(SLICE)).drop(*summary)
+    later = handed.withColumn("_first", F.min(SLICE).over(Window.partitionBy(*keys))).where(F.col(SLICE) > F.col("_first"))
+    return rows.join(F.broadcast(later.drop("_first")), [*keys, SLICE], "left")  # at most a row per slice

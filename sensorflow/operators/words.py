@@ -26,22 +26,8 @@ def word_count(tokens: DataFrame, by: Sequence[str] = (), token: str = "token")
     return tokens.groupBy(*by, F.col(token).alias("word")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def running_word_count(tokens: DataFrame, order: Sequence[str], chunk: Sequence[str],
-                       token: str = "token", out: str = "running_n") -> DataFrame:
-    """Number of occurrences of each token at or before it in ``order``.
-
-    Uses the chunked scan keyed by the word, so a very frequent word is
-    counted over many chunks in parallel rather than in one task.
-    """
-    rows = tokens.withColumn("word", scan.non_null(F.col(token), ""))
-    pos = keyed.global_positions(rows, ["word"], chunk, order)
-    return pos.withColumnRenamed(keyed.IDX, out)
-
-
-def line_chunks(df: DataFrame, block: int, hot_rows: int | None = None, token: str = "token",
-                path: str = "path", line_no: str = "line_no") -> DataFrame:
-    """Chunk columns for a scan of tokens in (path, line) order: path and
-    line block for tokens with more than ``hot_rows`` occurrences (all
-    tokens when ``None``), one chunk for the others."""
-    return scan.chunk_hot_keys(df, [token], {"_cpath": F.col(path),
-                                             "_chunk": scan.number_block(F.col(line_no), block)}, hot_rows)
+def running_word_count(tokens: DataFrame, order: Sequence[str], slices: int | None = None, token: str = "token",
+                       out: str = "running_n") -> DataFrame:
+    """Number of occurrences of each token at or before it in ``order``."""
+    rows = scan.sliced(tokens.withColumnRenamed(token, "word"), ["word"], order, slices)
+    return keyed.positions(rows, ["word"], order).withColumnRenamed(keyed.IDX, out)

@@ -1,12 +1,10 @@
-"""Shared first steps of the jobs: read, validate, deduplicate, chunk."""
+"""Shared first steps of the jobs: read, validate, deduplicate, slice."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorflow.operators import records, scan
-from sensorflow.plans import defaults
 from sensorflow.sources.tables import read_table
 
 
@@ -26,33 +24,15 @@ def file_readings(spark: SparkSession, data_dir: str, deduplicate: bool = True)
     return records.file_readings(files(spark, data_dir), deduplicate=deduplicate)
 
 
-def chunked_topic_readings(spark: SparkSession, data_dir: str,
-                           chunk_seconds: float = defaults.TOPIC_CHUNK_SECONDS,
-                           hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
-    """Valid topic readings with ``_chunk``, partitioned by ``(id, _chunk)``
-    and deduplicated inside that partitioning.
-
-    A sensor with more than ``hot_rows`` records is cut into arrival-time
-    buckets of ``chunk_seconds``; any other sensor is one chunk.  Copies of
-    a record share id and chunk, so removing them after the one shuffle by
-    ``(id, _chunk)`` needs no second shuffle by position.
-    """
-    readings = records.topic_readings(topic(spark, data_dir), deduplicate=False)
-    readings = scan.chunk_hot_keys(readings, ["id"], {"_chunk": scan.time_bucket(F.col("arrived"), chunk_seconds)},
-                                   hot_rows)
-    return readings.repartition("id", "_chunk").dropDuplicates(["id", "_chunk", "partition", "offset"])
-
-
-def chunked_file_readings(spark: SparkSession, data_dir: str, block: int = defaults.LINE_BLOCK,
-                          hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
-    """Valid file readings with chunks ``(_cpath, _chunk)``: a sensor with
-    more than ``hot_rows`` lines is cut by (path, line block)."""
-    readings = records.file_readings(files(spark, data_dir), deduplicate=False)
-    readings = scan.chunk_hot_keys(readings, ["id"], {"_cpath": F.col("path"),
-                                                      "_chunk": scan.number_block(F.col("line_no"), block)}, hot_rows)
-    return readings.repartition("id", "_cpath", "_chunk").dropDuplicates(["id", "_cpath", "_chunk", "path", "line_no"])
-
-
-TOPIC_KEYS = ["id"]
-TOPIC_CHUNK = ["_chunk"]
-FILE_CHUNK = ["_cpath", "_chunk"]
+def sliced_topic_readings(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
+    """Valid topic readings in slices of each sensor's arrival order, copies removed."""
+    return scan.sliced(topic_readings(spark, data_dir, deduplicate=False), SENSOR, records.TOPIC_ARRIVAL_ORDER, slices,
+                       distinct=True)
+
+
+def sliced_file_readings(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
+    """Valid file readings in slices of each sensor's file order, copies removed."""
+    return scan.sliced(file_readings(spark, data_dir, deduplicate=False), SENSOR, records.FILE_ORDER, slices, distinct=True)
+
+
+SENSOR = ["id"]

@@ -17,13 +17,3 @@ WARMING, HEALTHY = "warming", "healthy"
 # Names of the key-value hash and the search index / document type.
 HASH_NAME = "sensor_temp"
 INDEX_NAME, DOC_TYPE = "sensor", "readingData"
-
-# Chunking of ordered per-key scans (see sensorflow.operators.scan).
-# Arrival-time bucket for topic records; line block for files; event-id
-# block for the events table.  Smaller values bound task memory for hot
-# keys more tightly at the price of a larger summary table.
-TOPIC_CHUNK_SECONDS = 10.0
-# Keys with more rows than this are cut into chunks; others are one chunk.
-HOT_KEY_ROWS = 1_000_000
-LINE_BLOCK = 1000
-EVENT_BLOCK = 1000

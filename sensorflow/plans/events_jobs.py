@@ -22,11 +22,8 @@ def _readings(spark: SparkSession, data_dir: str, deduplicate: bool = True) -> D
     return records.events_as_readings(read_table(spark, data_dir, "events"), deduplicate)
 
 
-def _chunked(spark: SparkSession, data_dir: str, block: int, hot_rows: int | None) -> DataFrame:
-    """Readings with ``_chunk``: blocks of event ids for sensors with more
-    than ``hot_rows`` readings, one chunk for the others."""
-    return scan.chunk_hot_keys(_readings(spark, data_dir), ["id"],
-                               {"_chunk": scan.number_block(F.col("seq"), block)}, hot_rows)
+def _sliced(spark: SparkSession, data_dir: str, slices: int | None) -> DataFrame:
+    return scan.sliced(_readings(spark, data_dir), ["id"], EVENT_ORDER, slices)
 
 
 def events_sliding_min(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,20 +32,16 @@ def events_sliding_min(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.windowed_min(readings, defaults.WINDOW_SECONDS, defaults.SLIDE_SECONDS)
 
 
-def events_rolling_reduce(spark: SparkSession, data_dir: str, block: int = defaults.EVENT_BLOCK,
-                          hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
+def events_rolling_reduce(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Rolling reduce per sensor in event order."""
-    out = keyed.rolling_reduce(_chunked(spark, data_dir, block, hot_rows), ["id"], ["_chunk"], EVENT_ORDER,
-                               step=defaults.REDUCE_STEP)
+    out = keyed.rolling_reduce(_sliced(spark, data_dir, slices), ["id"], EVENT_ORDER, step=defaults.REDUCE_STEP)
     return out.select("seq", "id", F.col("reduced_time").alias("timestamp"),
                       F.col("reduced_value").alias("temperature"))
 
 
-def events_count_tumbling_min(spark: SparkSession, data_dir: str, block: int = defaults.EVENT_BLOCK,
-                              hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
+def events_count_tumbling_min(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Minimum of every complete group of three readings per sensor."""
-    return keyed.count_tumbling_min(_chunked(spark, data_dir, block, hot_rows), ["id"], ["_chunk"], EVENT_ORDER,
-                                    size=defaults.COUNT_WINDOW)
+    return keyed.count_tumbling_min(_sliced(spark, data_dir, slices), ["id"], EVENT_ORDER, size=defaults.COUNT_WINDOW)
 
 
 # Reference SQL (DuckDB over the raw tables) stating what the jobs return.

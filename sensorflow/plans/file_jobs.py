@@ -14,7 +14,7 @@ from sensorflow.functions.readings import route_label
 from sensorflow.operators import keyed, records, routing, windows
 from sensorflow.operators.records import FILE_ORDER
 from sensorflow.plans import common, defaults
-from sensorflow.plans.common import FILE_CHUNK, TOPIC_KEYS
+from sensorflow.plans.common import SENSOR
 from sensorflow.plans.reference_sql import FILE_READINGS_CTE, TOPIC_READINGS_CTE, nan_min
 
 ROUTED_COLUMNS = ["path", "line_no", "id", "timestamp", "temperature", "route"]
@@ -74,27 +74,24 @@ def labelled_print_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.select("path", "line_no", label.alias("label"), line.alias("line"))
 
 
-def rolling_reduce_files(spark: SparkSession, data_dir: str, block: int = defaults.LINE_BLOCK,
-                         hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
+def rolling_reduce_files(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Per sensor, in file order, the rolling reduce of each reading."""
-    rows = common.chunked_file_readings(spark, data_dir, block, hot_rows)
-    out = keyed.rolling_reduce(rows, TOPIC_KEYS, FILE_CHUNK, FILE_ORDER, step=defaults.REDUCE_STEP)
+    rows = common.sliced_file_readings(spark, data_dir, slices)
+    out = keyed.rolling_reduce(rows, SENSOR, FILE_ORDER, step=defaults.REDUCE_STEP)
     return out.select("path", "line_no", "id", F.col("reduced_time").alias("timestamp"),
                       F.col("reduced_value").alias("temperature"))
 
 
-def count_tumbling_min_files(spark: SparkSession, data_dir: str, block: int = defaults.LINE_BLOCK,
-                             hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
+def count_tumbling_min_files(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Minimum of every complete group of three file readings per sensor."""
-    rows = common.chunked_file_readings(spark, data_dir, block, hot_rows)
-    return keyed.count_tumbling_min(rows, TOPIC_KEYS, FILE_CHUNK, FILE_ORDER, size=defaults.COUNT_WINDOW)
+    rows = common.sliced_file_readings(spark, data_dir, slices)
+    return keyed.count_tumbling_min(rows, SENSOR, FILE_ORDER, size=defaults.COUNT_WINDOW)
 
 
-def count_sliding_min_files(spark: SparkSession, data_dir: str, block: int = defaults.LINE_BLOCK,
-                            hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
+def count_sliding_min_files(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Per file reading, the minimum over it and the sensor's two previous ones."""
-    rows = common.chunked_file_readings(spark, data_dir, block, hot_rows)
-    out = keyed.count_sliding_min(rows, TOPIC_KEYS, FILE_CHUNK, FILE_ORDER, size=defaults.COUNT_WINDOW)
+    rows = common.sliced_file_readings(spark, data_dir, slices)
+    out = keyed.count_sliding_min(rows, SENSOR, FILE_ORDER, size=defaults.COUNT_WINDOW)
     return out.select("path", "line_no", "id", "min_temperature")
 
 

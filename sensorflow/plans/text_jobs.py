@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.text import split_lines
 from sensorflow.operators import sketches, words
-from sensorflow.plans import defaults
 from sensorflow.plans.reference_sql import TOKENS_CTE
 from sensorflow.sources.tables import read_table
 
@@ -50,14 +49,11 @@ def streaming_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_count(_tokens(spark, data_dir).where(F.col("token") != F.lit("")))
 
 
-def streaming_word_count(spark: SparkSession, data_dir: str, block: int = defaults.LINE_BLOCK,
-                         hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
+def streaming_word_count(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Running count of each non-empty token in (path, line_no, position)
-    order: one row per token with the word's total so far.  Words with more
-    than ``hot_rows`` occurrences are counted over (path, line block) chunks."""
+    order: one row per token with the word's total so far."""
     tokens = _tokens(spark, data_dir).where(F.col("token") != F.lit(""))
-    chunked = words.line_chunks(tokens, block, hot_rows)
-    out = words.running_word_count(chunked, TOKEN_ORDER, ["_cpath", "_chunk"])
+    out = words.running_word_count(tokens, TOKEN_ORDER, slices)
     return out.select("path", "line_no", "position", "word", "running_n")
 
 

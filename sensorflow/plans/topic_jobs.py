@@ -17,7 +17,7 @@ from sensorflow.functions.readings import is_high, route_label
 from sensorflow.operators import keyed, records, windows
 from sensorflow.operators.records import TOPIC_ARRIVAL_ORDER
 from sensorflow.plans import common, defaults
-from sensorflow.plans.common import TOPIC_CHUNK, TOPIC_KEYS
+from sensorflow.plans.common import SENSOR
 from sensorflow.plans.reference_sql import TOPIC_READINGS_CTE, nan_min
 
 READING_COLUMNS = ["partition", "offset", "id", "timestamp", "temperature"]
@@ -68,64 +68,52 @@ def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rolling_sum(spark: SparkSession, data_dir: str,
-                chunk_seconds: float = defaults.TOPIC_CHUNK_SECONDS,
-                hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
+def rolling_sum(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Running temperature sum per sensor in arrival order, with the
     sensor's first timestamp."""
-    rows = common.chunked_topic_readings(spark, data_dir, chunk_seconds, hot_rows)
-    out = keyed.rolling_sum(rows, TOPIC_KEYS, TOPIC_CHUNK, TOPIC_ARRIVAL_ORDER)
+    rows = common.sliced_topic_readings(spark, data_dir, slices)
+    out = keyed.rolling_sum(rows, SENSOR, TOPIC_ARRIVAL_ORDER)
     return out.select("partition", "offset", "id", F.col("first_time").alias("timestamp"),
                       F.col("sum_value").alias("temperature"))
 
 
-def rolling_reduce_topic(spark: SparkSession, data_dir: str,
-                         chunk_seconds: float = defaults.TOPIC_CHUNK_SECONDS,
-                hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
+def rolling_reduce_topic(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Per sensor, fold each reading into the previous result: earlier
     timestamp plus five, temperatures summed."""
-    rows = common.chunked_topic_readings(spark, data_dir, chunk_seconds, hot_rows)
-    out = keyed.rolling_reduce(rows, TOPIC_KEYS, TOPIC_CHUNK, TOPIC_ARRIVAL_ORDER, step=defaults.REDUCE_STEP)
+    rows = common.sliced_topic_readings(spark, data_dir, slices)
+    out = keyed.rolling_reduce(rows, SENSOR, TOPIC_ARRIVAL_ORDER, step=defaults.REDUCE_STEP)
     return out.select("partition", "offset", "id", F.col("reduced_time").alias("timestamp"),
                       F.col("reduced_value").alias("temperature"))
 
 
-def count_tumbling_min(spark: SparkSession, data_dir: str,
-                       chunk_seconds: float = defaults.TOPIC_CHUNK_SECONDS,
-                hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
+def count_tumbling_min(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Minimum of every complete group of three readings per sensor."""
-    rows = common.chunked_topic_readings(spark, data_dir, chunk_seconds, hot_rows)
-    return keyed.count_tumbling_min(rows, TOPIC_KEYS, TOPIC_CHUNK, TOPIC_ARRIVAL_ORDER,
+    rows = common.sliced_topic_readings(spark, data_dir, slices)
+    return keyed.count_tumbling_min(rows, SENSOR, TOPIC_ARRIVAL_ORDER,
                                     size=defaults.COUNT_WINDOW)
 
 
-def count_sliding_min(spark: SparkSession, data_dir: str,
-                      chunk_seconds: float = defaults.TOPIC_CHUNK_SECONDS,
-                hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
+def count_sliding_min(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Per reading, the minimum over it and the sensor's two previous readings."""
-    rows = common.chunked_topic_readings(spark, data_dir, chunk_seconds, hot_rows)
-    out = keyed.count_sliding_min(rows, TOPIC_KEYS, TOPIC_CHUNK, TOPIC_ARRIVAL_ORDER, size=defaults.COUNT_WINDOW)
+    rows = common.sliced_topic_readings(spark, data_dir, slices)
+    out = keyed.count_sliding_min(rows, SENSOR, TOPIC_ARRIVAL_ORDER, size=defaults.COUNT_WINDOW)
     return out.select("partition", "offset", "id", "min_temperature")
 
 
-def route_transitions(spark: SparkSession, data_dir: str,
-                      chunk_seconds: float = defaults.TOPIC_CHUNK_SECONDS,
-                hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
+def route_transitions(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Readings whose route differs from the sensor's previous reading's route."""
-    rows = common.chunked_topic_readings(spark, data_dir, chunk_seconds, hot_rows)
+    rows = common.sliced_topic_readings(spark, data_dir, slices)
     rows = rows.withColumn("route", route_label(F.col("temperature"), defaults.HIGH_THRESHOLD))
-    out = keyed.previous_value(rows, TOPIC_KEYS, TOPIC_CHUNK, TOPIC_ARRIVAL_ORDER, "route", "from_route")
+    out = keyed.previous_value(rows, SENSOR, TOPIC_ARRIVAL_ORDER, "route", "from_route")
     return out.where(F.col("from_route").isNotNull() & (F.col("from_route") != F.col("route"))).select(
         "partition", "offset", "id", "timestamp", "from_route", F.col("route").alias("to_route"))
 
 
-def late_reading_counts(spark: SparkSession, data_dir: str,
-                        chunk_seconds: float = defaults.TOPIC_CHUNK_SECONDS,
-                hot_rows: int | None = defaults.HOT_KEY_ROWS) -> DataFrame:
+def late_reading_counts(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Per sensor: readings, and readings behind the sensor's own
     one-second out-of-order bound."""
-    rows = common.chunked_topic_readings(spark, data_dir, chunk_seconds, hot_rows)
-    flagged = keyed.late_flags(rows, TOPIC_KEYS, TOPIC_CHUNK, TOPIC_ARRIVAL_ORDER,
+    rows = common.sliced_topic_readings(spark, data_dir, slices)
+    flagged = keyed.late_flags(rows, SENSOR, TOPIC_ARRIVAL_ORDER,
                                delay=defaults.WATERMARK_DELAY_SECONDS)
     return flagged.groupBy("id").agg(F.count(F.lit(1)).alias("readings"),
                                      F.sum(F.col("late").cast("bigint")).alias("late"))

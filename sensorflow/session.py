@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time so epoch arithmetic and
 # window bounds are zone-free, and adaptive execution so shuffle partition
@@ -48,12 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     A cluster names a folder every executor can reach; jobs write staged
-    outputs and stream checkpoints under it.  Only when the setting is
-    absent (a local run) is a private folder made, once per application.
+    outputs and stream checkpoints under it.  A local run without the setting
+    gets a private folder, once per application.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     app = spark.sparkContext.applicationId
     if app not in _FALLBACK_ROOTS:
         _FALLBACK_ROOTS[app] = tempfile.mkdtemp(prefix="sensorflow-ckpt-")
@@ -61,16 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new folder name under the checkpoint root for one job's output."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, f"{name}-{os.getpid()}-{next(_counter)}")
+    """A folder name, never used before, under the checkpoint root."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the checkpoint root and read it back.
 
-
-_counter = _count()
+    Later steps start from files that every executor can read, so a lost
+    executor costs its running tasks only, and the rows are worked out once.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

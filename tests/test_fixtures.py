@@ -109,11 +109,11 @@ def test_rolling_reduce_example_and_count_windows(spark):
     lines = [f"s, {t}, {v}" for t, v in zip(ts, vals)]
     folder = new_dir()
     write_topic(folder, topic_rows(lines))
-    red = _by_offset(topic_jobs.rolling_reduce_topic(spark, folder, chunk_seconds=2.0, hot_rows=0))
+    red = _by_offset(topic_jobs.rolling_reduce_topic(spark, folder, slices=4))
     assert [red[i]["timestamp"] for i in range(4)] == [100, 105, 110, 55]
-    tumbling = sorted((r["window_no"], r["min_temperature"]) for r in topic_jobs.count_tumbling_min(spark, folder, 2.0, 0).collect())
+    tumbling = sorted((r["window_no"], r["min_temperature"]) for r in topic_jobs.count_tumbling_min(spark, folder, slices=4).collect())
     assert tumbling == [(0, 3.0), (1, 6.0)]
-    sliding = _by_offset(topic_jobs.count_sliding_min(spark, folder, 2.0, 0))
+    sliding = _by_offset(topic_jobs.count_sliding_min(spark, folder, slices=4))
     assert [sliding[i]["min_temperature"] for i in range(7)] == [5, 3, 3, 3, 7, 6, 1]
 
 
@@ -121,7 +121,7 @@ def test_nan_in_count_window(spark):
     lines = ["s, 1, 5", "s, 2, NaN", "s, 3, 1", "s, 4, 2"]
     folder = new_dir()
     write_topic(folder, topic_rows(lines))
-    sliding = _by_offset(topic_jobs.count_sliding_min(spark, folder, 1.0, 0))
+    sliding = _by_offset(topic_jobs.count_sliding_min(spark, folder, slices=3))
     assert sliding[0]["min_temperature"] == 5
     assert all(math.isnan(sliding[i]["min_temperature"]) for i in (1, 2, 3))
 
