@@ -41,10 +41,12 @@ _SCALE = 2.0 ** -64
 _INF = float("inf")
 
 
-def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_idx``, the 1-based position of each row within its key."""
-    local = df.withColumn(_POS, F.row_number().over(scan.in_slice(keys, order)))
-    out = scan.with_earlier(local, keys, {"_n": F.count("*")}, lambda sums, slices: sums.withColumn(
+def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], counted: Column | None = None) -> DataFrame:
+    """Add ``_idx``, the 1-based position of each row within its key; with
+    ``counted``, the number of rows up to each one that meet this condition."""
+    found = F.lit(1) if counted is None else F.when(counted, 1)
+    local = df.withColumn(_POS, F.count(found).over(scan.so_far(scan.in_slice(keys, order))))
+    out = scan.with_earlier(local, keys, {"_n": F.max(_POS)}, lambda sums, slices: sums.withColumn(
         "_n_before", F.sum("_n").over(scan.before(slices))))
     return out.withColumn(IDX, F.coalesce("_n_before", F.lit(0)) + F.col(_POS)).drop(_POS, "_n_before", scan.SLICE)
 

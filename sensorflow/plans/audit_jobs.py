@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.plans import common
+from sensorflow.functions.readings import is_high
+from sensorflow.operators import keyed, scan
+from sensorflow.operators.records import TOPIC_ARRIVAL_ORDER
+from sensorflow.plans import common, defaults
 from sensorflow.plans.reference_sql import FILE_READINGS_CTE, TOPIC_READINGS_CTE
 from sensorflow.sources.tables import read_table
 
@@ -52,6 +55,28 @@ def _silent(before: str, after: str, silence: int) -> Column:
     return F.coalesce(exact > silence, F.lit(True))
 
 
+def warming_episodes(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
+    """Per sensor, every unbroken run of high readings in event-time order, and when
+    the sensor's next reading came.
+
+    All readings of an episode have the same number of low readings before them, and
+    the low one that ends it comes next in that count.  So an episode is a plain group,
+    however long it is and however many tasks put its sensor in order.
+    """
+    order = ["timestamp", *TOPIC_ARRIVAL_ORDER]
+    readings = common.topic_readings(spark, data_dir, deduplicate=False).withColumn(
+        "high", is_high(F.col("temperature"), defaults.HIGH_THRESHOLD))
+    counted = keyed.positions(scan.sliced(readings, common.SENSOR, order, slices, distinct=True), common.SENSOR, order, ~F.col("high"))
+    lows_before = F.col(keyed.IDX) - F.when(F.col("high"), 0).otherwise(1)
+    high = lambda column: F.when(F.col("high"), F.col(column))
+    episodes = counted.groupBy("id", lows_before.alias("lows")).agg(
+        F.min(high("timestamp")).alias("started_at"), F.max(high("timestamp")).alias("last_high_at"),
+        F.count(high("id")).alias("readings"), F.max(high("temperature")).alias("peak_temperature"),
+        F.max(F.when(~F.col("high"), F.col("timestamp"))).alias("recovered_at")).where("readings > 0")
+    return keyed.positions(scan.sliced(episodes, common.SENSOR, ["lows"], slices), common.SENSOR, ["lows"]).select(
+        "id", F.col(keyed.IDX).alias("episode_no"), "started_at", "last_high_at", "readings", "peak_temperature", "recovered_at")
+
+
 def reconcile_reading_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often landing files, topic and database hold each distinct reading."""
     sources = {
@@ -84,3 +109,15 @@ held AS (
 SELECT id, "timestamp", temperature, CAST(sum(f) AS BIGINT) AS in_files, CAST(sum(t) AS BIGINT) AS in_topic,
        CAST(sum(d) AS BIGINT) AS in_database
 FROM held GROUP BY id, "timestamp", temperature"""
+
+
+WARMING_EPISODES_SQL = TOPIC_READINGS_CTE + """,
+ordered AS (
+  SELECT *, temperature > 30 AND NOT isnan(temperature) AS high,
+         row_number() OVER w AS n, lead("timestamp") OVER w AS next_at
+  FROM topic_readings WINDOW w AS (PARTITION BY id ORDER BY "timestamp", arrived, partition, "offset")),
+grouped AS (SELECT *, n - row_number() OVER (PARTITION BY id ORDER BY n) AS episode FROM ordered WHERE high)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY min(n)) AS episode_no, min("timestamp") AS started_at,
+       max("timestamp") AS last_high_at, count(*) AS readings, max(temperature) AS peak_temperature,
+       last(next_at ORDER BY n) AS recovered_at
+FROM grouped GROUP BY id, episode"""

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.numbers import java_double_text
+from sensorflow.functions.numbers import nan_min as nan_min_of
 from sensorflow.functions.readings import is_high, route_label
-from sensorflow.operators import keyed, records, windows
+from sensorflow.operators import keyed, records, scan, windows
 from sensorflow.operators.records import TOPIC_ARRIVAL_ORDER
 from sensorflow.plans import common, defaults
 from sensorflow.plans.common import SENSOR
@@ -119,6 +120,29 @@ def late_reading_counts(spark: SparkSession, data_dir: str, slices: int | None =
                                      F.sum(F.col("late").cast("bigint")).alias("late"))
 
 
+def late_reading_drop(spark: SparkSession, data_dir: str, clock_ahead: int | None = 3600,
+                      slices: int | None = None) -> DataFrame:
+    """Per sensor and sliding window: readings kept and dropped, and the minimum of those kept.
+
+    A reading is dropped from a window that the watermark had closed when it arrived, and
+    still counts in the open ones.  The watermark trails the greatest event time among
+    all records that arrived earlier by one second.  A reading dated more than
+    ``clock_ahead`` seconds after its own arrival comes from a wrong clock; it doesn't move
+    the watermark, which would otherwise drop everything after it (``None``: it does).
+    """
+    readings = common.topic_readings(spark, data_dir, deduplicate=False)
+    arrived = F.unix_seconds("arrived")
+    plausible = F.lit(True) if clock_ahead is None else F.col("timestamp") <= arrived + clock_ahead
+    timed = readings.withColumn("_moves_to", F.when(plausible, F.col("timestamp")))
+    ordered = scan.sliced(timed, [], TOPIC_ARRIVAL_ORDER, slices, distinct=True)
+    seen = keyed.greatest_before(ordered, [], TOPIC_ARRIVAL_ORDER, "_moves_to", "_seen")
+    placed = windows.assign_windows(seen, "timestamp", defaults.WINDOW_SECONDS, defaults.SLIDE_SECONDS)
+    late = F.coalesce(F.col("window_end") <= F.col("_seen") - defaults.WATERMARK_DELAY_SECONDS, F.lit(False))
+    return placed.groupBy("id", "window_start", "window_end").agg(
+        F.count(F.when(~late, 1)).alias("kept"), F.count(F.when(late, 1)).alias("dropped"),
+        nan_min_of(F.when(~late, F.col("temperature"))).alias("min_temperature"))
+
+
 def event_time_sliding_min(spark: SparkSession, data_dir: str, size: int = defaults.WINDOW_SECONDS,
                            slide: int = defaults.SLIDE_SECONDS) -> DataFrame:
     """Minimum per sensor over 15 s event-time windows sliding by 5 s."""
@@ -303,6 +327,17 @@ paired AS (SELECT *, lag(route) OVER (PARTITION BY id {_ARRIVAL}) AS from_route
 SELECT partition, "offset", id, "timestamp", from_route, route AS to_route
 FROM paired WHERE from_route IS NOT NULL AND from_route <> route"""
 
+LATE_READING_DROP_SQL = TOPIC_READINGS_CTE + f""",
+seen AS (
+  SELECT *, max("timestamp") FILTER ("timestamp" <= floor(epoch(arrived)) + 3600)
+            OVER (ORDER BY arrived, partition, "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM topic_readings),
+placed AS (
+  SELECT *, ("timestamp" // 5 - k) * 5 AS window_start, ("timestamp" // 5 - k) * 5 + 15 AS window_end FROM seen, range(3) t(k)),
+judged AS (SELECT *, coalesce(window_end <= seen - 1, false) AS late FROM placed)
+SELECT id, window_start, window_end, count(*) FILTER (NOT late) AS kept, count(*) FILTER (late) AS dropped,
+       {nan_min('CASE WHEN NOT late THEN temperature END')} AS min_temperature
+FROM judged GROUP BY id, window_start, window_end"""
+
 LATE_READING_COUNTS_SQL = TOPIC_READINGS_CTE + f""",
 marked AS (
   SELECT *, max("timestamp") OVER (PARTITION BY id {_ARRIVAL}

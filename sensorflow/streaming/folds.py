@@ -83,8 +83,3 @@ def running_count(state: dict, n: int):
     """Running occurrence numbers ``c+1 .. c+n`` from the carried count."""
     c = int(state.get("count", 0))
     return np.arange(c + 1, c + n + 1, dtype="int64"), {"count": c + n}
-
-
-def after_marks(pdf: pd.DataFrame, partition: str, offset: str, marks: dict[str, int]) -> pd.Series:
-    """Rows beyond the last offset folded from their own partition."""
-    return pdf[offset] > pdf[partition].astype(str).map(marks).fillna(-1)

@@ -1,17 +1,18 @@
 """Keyed running folds on streams, with state that survives restarts.
 
-``fold_stream`` groups a streaming DataFrame by key and runs one of the
-folds in ``sensorflow.streaming.folds`` inside ``applyInPandasWithState``
-(append mode, one output row per input row or per completed count window).
-
-Each key's state holds the fold's carry and, per topic partition, the last
-offset folded.  Offsets rise within a partition, so a record at or below its own
-partition's mark is a redelivery and is skipped, while one from a slower
-partition is folded whenever it comes.  Rows are folded in micro-batch order, and
-by scan order within a micro-batch; results equal the batch operators whenever
-the scan order rises across micro-batches.  Rows of one key in one micro-batch are handled by one task;
-bound the micro-batch size (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``)
-to bound that.
+``fold_stream`` groups a streaming DataFrame by key and runs one of the folds in
+``sensorflow.streaming.folds`` inside ``applyInPandasWithState`` (append mode, one
+output row per input row or per completed count window).
+
+With ``arrival``, rows wait in the key's state until the watermark has passed their
+arrival time, and are then folded in order.  For a stream from
+``sources.topic.in_arrival_order`` this means that every partition has got so far.
+Results then equal the batch operators for any cut into micro-batches and however
+far one partition lags.  A record delivered again is dropped: as a copy while the
+first one waits, as a late row after that.  State holds the fold's carry and the
+waiting rows.
+
+Without ``arrival`` rows are folded in micro-batch order, sorted within each.
 """
 
 from __future__ import annotations
@@ -20,53 +21,59 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructField, StructType
 
 from sensorflow.streaming import folds
 
-STATE_SCHEMA = "marks string, carry string"
+
+def _packed(rows: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(rows, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> list[pd.DataFrame]:
+    return [pa.ipc.open_stream(data).read_pandas()] if data else []
 
 
 def fold_stream(stream: DataFrame, key: Sequence[str], order: Sequence[str], out_fields: Sequence[StructField],
-                step: Callable[[dict, pd.DataFrame], tuple[pd.DataFrame, dict]],
-                timeout: str = GroupStateTimeout.NoTimeout, position: tuple[str, str] | None = None) -> DataFrame:
-    """Run ``step(carry, rows) -> (out_rows, carry)`` per key and micro-batch.
-
-    ``rows`` are the key's new rows, sorted by ``order`` with copies removed;
-    ``out_rows`` must hold the key columns and ``out_fields``.  ``position``
-    names the partition and offset columns by which redelivered records are
-    known; without it every new row is folded.  Spark's checkpoint keeps a
-    replayed micro-batch from being folded twice either way.
+                step: Callable[[dict, pd.DataFrame], tuple[pd.DataFrame, dict]], arrival: str | None = None) -> DataFrame:
+    """Run ``step(carry, rows) -> (out_rows, carry)`` per key.
+
+    ``rows`` are the key's next rows, sorted by ``order`` with copies removed;
+    ``out_rows`` must hold ``out_fields``.  ``arrival`` names the arrival time in
+    microseconds.  Spark's checkpoint keeps a replayed micro-batch from being folded
+    twice.
     """
-    key = list(key)
-    order = list(order)
+    key, order = list(key), list(order)
     out_schema = StructType([stream.schema[k] for k in key] + list(out_fields))
     out_cols = [f.name for f in out_schema.fields]
 
     def run(key_values: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        marks, carry = {}, {}
-        if state.exists:
-            raw_marks, raw_carry = state.get
-            marks, carry = json.loads(raw_marks), json.loads(raw_carry)
-        pdf = pdf.sort_values(order, kind="mergesort").drop_duplicates(order)
-        if position:
-            pdf = pdf[folds.after_marks(pdf, *position, marks)]
-        pdf = pdf.reset_index(drop=True)
-        if pdf.empty:
-            return
-        out, carry = step(carry, pdf)
-        if position:
-            marks |= {str(k): int(v) for k, v in pdf.groupby(position[0])[position[1]].max().items()}
-        state.update((json.dumps(marks), json.dumps(carry)))
-        for k, v in zip(key, key_values):
-            out[k] = v
+        carry, waiting = ("{}", b"") if not state.exists else state.get
+        carry = json.loads(carry)
+        rows = pd.concat([*_unpacked(waiting), *([] if state.hasTimedOut else batches)], ignore_index=True)
+        rows = rows.sort_values(order, kind="mergesort").drop_duplicates(order)
+        later = rows.iloc[:0]
+        if arrival:
+            passed = rows[arrival] < state.getCurrentWatermarkMs() * 1000
+            rows, later = rows[passed], rows[~passed]
+        out = rows.iloc[:0]
+        if len(rows):
+            out, carry = step(carry, rows.reset_index(drop=True))
+        state.update((json.dumps(carry), _packed(later) if len(later) else b""))
+        if len(later):
+            state.setTimeoutTimestamp(int(later[arrival].min()) // 1000)
         if len(out):
-            yield out[out_cols]
+            yield out.assign(**dict(zip(key, key_values)))[out_cols]
 
-    return stream.groupBy(*key).applyInPandasWithState(run, out_schema, STATE_SCHEMA, "append", timeout)
+    timeout = GroupStateTimeout.EventTimeTimeout if arrival else GroupStateTimeout.NoTimeout
+    return stream.groupBy(*key).applyInPandasWithState(run, out_schema, "carry string, waiting binary", "append", timeout)
 
 
 def rolling_reduce_step(time: str = "timestamp", value: str = "temperature", step: int = 5,

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from sensorflow.plans import audit_jobs, file_jobs, text_jobs, topic_jobs
-from tests.helpers import new_dir, topic_rows, write_table, write_topic
+from tests.helpers import EPOCH, new_dir, topic_rows, write_table, write_topic
 
 # Six reading lines of four made-up sensors; lines 3/5 share id and time.
 READING_LINES = [
@@ -180,3 +180,27 @@ def test_reporting_sessions_across_stretches(spark):
     # No step puts all seconds of a sensor in order.
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "windowspecdefinition(id#" in plan and not re.search(r"windowspecdefinition\(id#\d+, timestamp#", plan)
+
+
+def test_late_readings_are_dropped_from_closed_windows_only(spark):
+    # Made-up readings of one sensor in arrival order.  When 101 and 80 come, the watermark is 105.
+    base = int(EPOCH.timestamp())
+    folder = new_dir()
+    write_topic(folder, topic_rows([f"s, {base + t}, {t}" for t in (100, 106, 101, 80)] + [f"s, {base * 1000}, 1", f"s, {base + 107}, 7"]))
+    for slices in (None, 3):
+        got = {r["window_start"] - base: (r["kept"], r["dropped"], r["min_temperature"])
+               for r in topic_jobs.late_reading_drop(spark, folder, slices=slices).collect() if r["window_start"] < 2 * base}
+        # A reading in milliseconds, far ahead of its arrival, closes nothing.
+        assert got == {70: (0, 1, None), 75: (0, 1, None), 80: (0, 1, None), 90: (1, 1, 100.0), 95: (4, 0, 7.0),
+                       100: (4, 0, 7.0), 105: (2, 0, 7.0)}
+
+
+def test_warming_episodes(spark):
+    # Made-up readings; the last one of "a" arrives late and splits its first episode.
+    lines = ["a, 10, 31", "a, 20, 35.5", "a, 30, Infinity", "a, 40, 30.0", "a, 50, 40", "A, 10, 29", "b, 5, NaN", "b, 6, 99", "a, 25, 2"]
+    folder = new_dir()
+    write_topic(folder, topic_rows(lines))
+    inf = math.inf
+    for slices in (None, 5):
+        assert sorted(map(tuple, audit_jobs.warming_episodes(spark, folder, slices).collect()), key=str) == [
+            ("a", 1, 10, 20, 2, 35.5, 25), ("a", 2, 30, 30, 1, inf, 40), ("a", 3, 50, 50, 1, 40.0, None), ("b", 1, 6, 6, 1, 99.0, None)]

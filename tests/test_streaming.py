@@ -3,14 +3,19 @@ restart from the checkpoint (all input rows are made up)."""
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from functools import partial
 
+import numpy as np
 import pandas as pd
 import pytest
 
-from sensorflow.plans import stream_jobs, text_jobs, topic_jobs
-from sensorflow.streaming import runner
+from sensorflow.plans import live_jobs, stream_jobs, text_jobs, topic_jobs
+from sensorflow.sources.topic import in_arrival_order
+from sensorflow.sources.tables import read_table_stream
+from sensorflow.streaming import clock, once, runner
 from tests.conftest import assert_same_rows
 from tests.helpers import new_dir, topic_rows, write_table, write_topic
 
@@ -43,9 +48,23 @@ def _stream_dir(rows: list[dict], parts: int) -> str:
     return folder
 
 
-def _run_twice(spark, make_stream, rows, parts=4):
+PARTITIONS = (0, 1, 2)
+
+
+def _last_signs(rows):
+    """Empty records, as idle producers send them, that move every partition past ``rows``."""
+    late = max(r["timestamp"] for r in rows) + pd.Timedelta(days=1)
+    return [dict(rows[0], partition=p, offset=10**6, timestamp=late, value=None) for p in PARTITIONS]
+
+
+def _in_order(make_stream):
+    """Let ``make_stream`` have the records in arrival order over all partitions."""
+    return lambda read: make_stream(in_arrival_order([read.where(f"partition = {p}") for p in PARTITIONS]))
+
+
+def _run_twice(spark, make_stream, rows, parts=4, src=None):
     """Run over the first half of the files, stop, add the rest, resume."""
-    src = _stream_dir(rows, parts)
+    src = src or _stream_dir(rows, parts)
     hidden = new_dir("stream-hold-")
     names = sorted(os.listdir(src))
     later = names[parts // 2:]
@@ -86,19 +105,99 @@ def batch_dir(records):
      ["partition", "offset", "id", "timestamp", "from_route", "to_route"]),
 ])
 def test_stream_equals_batch_after_restart(spark, records, batch_dir, stream_fn, batch_fn, cols):
-    got = _run_twice(spark, stream_fn, records).select(*cols).toPandas()
+    got = _run_twice(spark, _in_order(stream_fn), records + _last_signs(records)).select(*cols).toPandas()
     expected = batch_fn(spark, batch_dir).select(*cols).toPandas()
     assert_same_rows(got, expected)
 
 
-def test_replaying_the_same_files_adds_nothing(spark, records):
-    src = _stream_dir(records, 3)
-    out, ckpt = os.path.join(new_dir(), "out"), os.path.join(new_dir(), "c")
-    stream = stream_jobs.rolling_reduce_stream(spark.readStream.schema(spark.read.parquet(src).schema).parquet(src))
-    runner.run_to_table(stream, out, ckpt)
-    first = spark.read.parquet(out).count()
-    runner.run_to_table(stream, out, ckpt)
-    assert spark.read.parquet(out).count() == first
+def test_stream_waits_for_a_partition_far_behind(spark, records, batch_dir):
+    """Partition 2 comes several micro-batches after the others; results equal the batch job's."""
+    src = new_dir("behind-")
+    ahead = sorted((r for r in records if r["partition"] != 2), key=lambda r: r["timestamp"])
+    behind = sorted((r for r in records if r["partition"] == 2), key=lambda r: r["timestamp"])
+    parts = [ahead[:50], ahead[50:120], ahead[120:], behind[:40], behind[40:] + ahead[:3], _last_signs(records)]
+    for i, part in enumerate(parts):
+        write_topic(src, part, name=f"part-{i:03d}.parquet")
+        os.utime(os.path.join(src, f"part-{i:03d}.parquet"), (1_000_000 + i, 1_000_000 + i))
+    got = _run_twice(spark, _in_order(stream_jobs.rolling_reduce_stream), records, len(parts), src)
+    cols = ["partition", "offset", "id", "timestamp", "temperature"]
+    assert_same_rows(got.select(*cols).toPandas(), topic_jobs.rolling_reduce_topic(spark, batch_dir).select(*cols).toPandas())
+
+
+def test_seen_offsets_join_into_ranges():
+    pick, seen, ranges = random.Random(3), set(), np.empty(0, np.int64)
+    for _ in range(60):
+        offsets = np.array(pick.choices(range(200), k=pick.randint(0, 20)), np.int64)
+        known = once.is_in(ranges, offsets)
+        assert known.tolist() == [o in seen for o in offsets.tolist()]
+        ranges = once.joined(ranges, offsets[~known])
+        seen.update(offsets.tolist())
+    assert once.joined(ranges, np.array(sorted(set(range(200)) - seen), np.int64)).tolist() == [0, 200]
+
+
+def test_clock_windows_are_final_and_complete():
+    """Made-up batches at random times: each window comes once, with all its readings."""
+    pick = random.Random(5)
+    for _ in range(50):
+        now, panes, after, read, out = 7_001, {}, 5_000, [], {}
+        for _ in range(pick.randint(1, 12)):
+            values = [pick.choice([1.5, 30.0, -2.0, math.nan]) for _ in range(pick.randint(0, 3))]
+            read += [(now, v) for v in values]
+            clock.add_values(panes, now, 5_000, values)
+            for start, n, least in clock.closed_windows(panes, after, now, 15_000, 5_000):
+                assert start not in out and start + 15_000 <= now
+                out[start] = n, least
+            after, now = now, now + pick.choice([0, 900, 5_000, 16_000])
+        for start, n, least in clock.closed_windows(panes, after, now + 20_000, 15_000, 5_000):
+            assert start not in out
+            out[start] = n, least
+        assert not panes
+        expected = {}
+        for start in range(-10_000, now + 5_000, 5_000):
+            held = [v for t, v in read if start <= t < start + 15_000]
+            if held:
+                expected[start] = len(held), math.nan if any(map(math.isnan, held)) else min(held)
+        assert str(dict(sorted(out.items()))) == str(expected)
+
+
+def test_clock_windows_close_without_input(spark, records):
+    folder = new_dir("clock-")
+    write_topic(folder, records)
+    got = live_jobs.processing_time_sliding_min_wall_clock(spark, folder).toPandas()
+    valid = topic_jobs.parse_topic_readings(spark, folder).toPandas().groupby("id")["temperature"]
+    assert not got.duplicated(["id", "window_start"]).any()
+    assert ((got.window_end - got.window_start) == pd.Timedelta(seconds=15)).all()
+    assert got.groupby("id")["readings"].sum().to_dict() == (3 * valid.size()).to_dict()
+    nan = valid.apply(lambda t: t.isna().any())
+    assert got.groupby("id")["min_temperature"].apply(lambda t: t.isna().any()).to_dict() == nan.to_dict()
+    assert got.groupby("id")["min_temperature"].min()[~nan].to_dict() == valid.min()[~nan].to_dict()
+
+
+def test_status_job_prints_every_line_once(spark, monkeypatch):
+    folder, lines = new_dir("status-"), ["sensor_1, 1748822400, 35.8", "junk", "s, 5, 30", "s, 6, NaN", "", "t, 7, 1e7"]
+    table = pd.DataFrame({"path": ["a"] * 6, "line_no": range(1, 7), "value": lines})
+    write_table(folder, "sensor_files", pd.concat([table, table.iloc[:3]]))
+    expected = {("a", 1, "high", "high> SensorRecord(sensor_1,1748822400,35.8)"), ("a", 1, "all", "all> SensorRecord(sensor_1,1748822400,35.8)"),
+                ("a", 1, "coMapStream", "coMapStream> (sensor_1,35.8,warming)"), ("a", 3, "low", "low> SensorRecord(s,5,30.0)"),
+                ("a", 3, "all", "all> SensorRecord(s,5,30.0)"), ("a", 3, "coMapStream", "coMapStream> (s,30.0,healthy)"),
+                ("a", 4, "low", "low> SensorRecord(s,6,NaN)"), ("a", 4, "all", "all> SensorRecord(s,6,NaN)"),
+                ("a", 4, "coMapStream", "coMapStream> (s,NaN,healthy)"), ("a", 6, "high", "high> SensorRecord(t,7,1.0E7)"),
+                ("a", 6, "all", "all> SensorRecord(t,7,1.0E7)"), ("a", 6, "coMapStream", "coMapStream> (t,1.0E7,warming)")}
+    assert sorted(map(tuple, live_jobs.connect_job_outputs(spark, folder).collect())) == sorted(expected)
+
+    # Stop between two labels, then resume: the text outputs hold each line once.
+    out = new_dir("status-out-")
+    stream = live_jobs.status_lines(read_table_stream(spark, folder, "sensor_files"))
+
+    def stops_halfway(batch, batch_id):
+        batch.where("label = 'high'").select("line").write.mode("overwrite").text(f"{out}/high/batch_id={batch_id}")
+        raise RuntimeError("stopped")
+
+    with pytest.raises(Exception, match="stopped"):
+        runner.run_for_each_batch(stream, stops_halfway, f"{out}/checkpoint", mode="append")
+    runner.run_for_each_batch(stream, partial(live_jobs.write_labels, out), f"{out}/checkpoint", mode="append")
+    for label in live_jobs.LABELS:
+        assert sorted(r.value for r in spark.read.text(f"{out}/{label}").collect()) == sorted(e[3] for e in expected if e[2] == label)
 
 
 def test_running_word_count_stream(spark):
@@ -165,29 +264,6 @@ def test_word_totals_stream_equals_batch_after_restart(spark):
     assert_same_rows(got, expected)
 
 
-def test_dropped_readings_follow_the_watermark(spark):
-    """Micro-batches of (seconds, value), 15 s windows sliding by 5 s, 1 s delay."""
-    from sensorflow.streaming import windows
-
-    batches = [[(100, 20)], [(106, 30)], [(106, 31)], [(101, 5), (80, 1)], [(200, 99)]]
-    src = new_dir("late-count-")
-    offset = 0
-    for i, batch in enumerate(batches):
-        rows = topic_rows([f"s, {t}, {v}" for t, v in batch], start_offset=offset, start_second=i * 10)
-        offset += len(batch)
-        write_topic(src, rows, name=f"part-{i}.parquet")
-        os.utime(os.path.join(src, f"part-{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
-    out, ckpt = os.path.join(new_dir(), "late"), os.path.join(new_dir(), "c")
-    stream = stream_jobs.event_time_sliding_min_stream(
-        spark.readStream.schema(spark.read.parquet(src).schema).option("maxFilesPerTrigger", "1").parquet(src), counted=True)
-    runner.run_to_table(stream, out, ckpt)
-    readings = stream_jobs.stream_readings(spark.read.parquet(src))
-    got = {r["window_start"]: (r["kept"], r["dropped"])
-           for r in windows.dropped_readings(readings, spark.read.parquet(out)).collect()}
-    # The watermark is 105 when 101 and 80 come: 80 has all windows closed, 101 only [90, 105).
-    assert got == {70: (0, 1), 75: (0, 1), 80: (0, 1), 90: (1, 1), 95: (4, 0), 100: (4, 0), 105: (2, 0)}
-
-
 def test_archive_stream_writes_each_record_once(spark, records):
     # One partition is two hours behind the others.
     slow = [dict(r, partition=9, timestamp=r["timestamp"] - pd.Timedelta(hours=2)) for r in records[:5]]
@@ -228,22 +304,6 @@ def test_rolling_reduce_files_stream(spark):
     assert_same_rows(got, expected)
 
 
-def test_slower_partition_loses_nothing(spark):
-    """Made-up records of one sensor; partition 1 is read after partition 0."""
-    rows = topic_rows([f"sensor_1, {1748822400 + i}, {i}.0" for i in range(6)], partition=0)
-    for i, row in enumerate(rows):
-        row["partition"] = i % 2
-    folder = new_dir("slow-")
-    for number, part in enumerate((rows[::2], rows[1::2] + rows[:1])):
-        write_topic(folder, part, name=f"part-{number}.parquet")
-        os.utime(os.path.join(folder, f"part-{number}.parquet"), (1_000_000 + number, 1_000_000 + number))
-    stream = spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", "1").parquet(folder)
-    out = os.path.join(new_dir("slow-out-"), "out")
-    runner.run_to_table(stream_jobs.rolling_sum_stream(stream), out, os.path.join(new_dir("slow-ckpt-"), "c"))
-    got = spark.read.parquet(out).toPandas()
-    assert len(got) == 6 and got["temperature"].max() == 15.0
-
-
 def test_republished_messages_hold_every_record_once(spark, records):
     from sensorflow.plans import republish
 
