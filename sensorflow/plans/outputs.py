@@ -82,14 +82,13 @@ def index_readings(spark: SparkSession, data_dir: str, client_factory: Callable[
     stores.index_documents(payload, defaults.INDEX_NAME, client_factory, doc_type=doc_type)
 
 
-def append_readings_to_database(spark: SparkSession, data_dir: str, url: str, table: str = "sensorReading",
-                                properties: dict[str, str] | None = None, print_dir: str | None = None) -> None:
-    """Insert every valid distinct reading into the database table, skipping
-    rows already stored so a restart inserts nothing twice; optionally print
-    each reading as a labelled line to ``print_dir``."""
+def append_readings_to_database(spark: SparkSession, data_dir: str, run: str, connect: Callable[[], object],
+                                table: str = "sensorReading", mark: str = "?", print_dir: str | None = None) -> None:
+    """Insert every valid distinct reading into the database table; repeating ``run``
+    after a failure inserts nothing twice.  Optionally print each reading as a
+    labelled line to ``print_dir``."""
     readings = common.topic_readings(spark, data_dir)
-    rows = readings.select("id", "timestamp", "temperature")
-    database.append_new_only(rows, url, table, ["id", "timestamp", "temperature"], properties)
+    database.append_once(readings, run, ["id", "timestamp", "temperature"], ["partition", "offset"], connect, table, mark=mark)
     if print_dir:
         line = F.concat(F.lit("SensorRecord("), F.col("id"), F.lit(","), F.col("timestamp").cast("string"),
                         F.lit(","), F.col("temperature").cast("string"), F.lit(")"))

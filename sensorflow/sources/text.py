@@ -7,7 +7,7 @@ it stays in the line, as the reading jobs expect.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINES_SCHEMA = "path string, line_no bigint, value string"
@@ -26,10 +26,18 @@ def _numbered(whole: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every text file under ``path``: ``path, line_no, value``.
 
-    Each file is read whole by one task (so line numbers are exact); files
-    are read in parallel.  Blank lines are kept.
+    A large file is read in splits by several tasks.  Each split counts its lines, and
+    a line's number is its place in the split plus the lines of the file's earlier
+    splits.  Blank lines are kept.
     """
-    return _numbered(spark.read.text(path, wholetext=True))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_split"), "value",
+        F.monotonically_increasing_id().alias("_at"))  # rises by one from line to line of a split
+    splits = lines.groupBy("path", "_split").agg(F.min("_at").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    counted = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
+    return lines.join(counted, ["path", "_split"]).select(
+        "path", (F.col("_before") + F.col("_at") - F.col("_first") + 1).alias("line_no"), "value")
 
 
 def read_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

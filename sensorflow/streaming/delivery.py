@@ -3,7 +3,7 @@
 Each handler makes a replayed micro-batch (after a restart from the
 checkpoint) harmless: totals and latest values are written under the batch
 id and read back as the newest per key, hash fields are overwritten, and
-database rows are appended only when not already stored.
+database rows are written along with a ledger of what is done.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.plans import defaults, stream_jobs
 from sensorflow.sinks import database, stores
-from sensorflow.streaming import runner
+from sensorflow.streaming import once, runner
 
 
 def word_totals_to_table(lines_stream: DataFrame, out_dir: str, checkpoint: str) -> runner.StreamReport:
@@ -37,23 +37,25 @@ def read_word_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def latest_to_hash(records_stream: DataFrame, client_factory: Callable[[], object], checkpoint: str,
                    hash_name: str = defaults.HASH_NAME) -> runner.StreamReport:
-    """Set each sensor's last-arriving temperature of every micro-batch."""
+    """Set each sensor's last-arriving temperature.  A record of a slower partition that
+    arrived before the value already set changes nothing."""
     def send(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("id").agg(
-            F.max_by("temperature", F.struct("arrived", "partition", "offset")).alias("temperature"))
-        stores.write_hash(stores.hash_payload(latest, hash_name), client_factory)
+        stores.write_hash(stores.hash_payload(batch, hash_name), client_factory)
+
+    return runner.run_for_each_batch(stream_jobs.latest_temperatures(records_stream), send, checkpoint, mode="append")
 
-    return runner.run_for_each_batch(stream_jobs.stream_readings(records_stream), send, checkpoint, mode="append")
 
+def readings_to_database(records_stream: DataFrame, connect: Callable[[], object], checkpoint: str, job: str = "readings",
+                         table: str = "sensorReading", mark: str = "?") -> runner.StreamReport:
+    """Append every valid reading, once however often its record or micro-batch comes.
 
-def readings_to_database(records_stream: DataFrame, url: str, checkpoint: str, table: str = "sensorReading",
-                         properties: dict[str, str] | None = None) -> runner.StreamReport:
-    """Append each micro-batch's distinct valid readings not already stored."""
+    ``job`` names this checkpoint's entries in the ledger (see ``database.append_once``)."""
     def send(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["partition", "offset"]).select("id", "timestamp", "temperature")
-        database.append_new_only(rows, url, table, ["id", "timestamp", "temperature"], properties)
+        database.append_once(batch, f"{job}-{batch_id}", ["id", "timestamp", "temperature"], ["partition", "offset"], connect,
+                             table, mark=mark)
 
-    return runner.run_for_each_batch(stream_jobs.stream_readings(records_stream), send, checkpoint, mode="append")
+    readings = stream_jobs.stream_readings(once.each_record_once(records_stream.select(*stream_jobs.RECORD)))
+    return runner.run_for_each_batch(readings, send, checkpoint, mode="append")
 
 
 def readings_to_index(records_stream: DataFrame, client_factory: Callable[[], object], checkpoint: str,

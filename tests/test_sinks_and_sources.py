@@ -5,13 +5,16 @@ from __future__ import annotations
 import glob
 import json
 import os
+import sqlite3
+from contextlib import closing
+from functools import partial
 
 import pytest
 
 from sensorflow.plans import store_jobs, text_jobs, topic_jobs
-from sensorflow.sinks import stores, text
+from sensorflow.sinks import database, stores, text
 from sensorflow.sources.text import read_lines, read_lines_stream
-from sensorflow.streaming import runner
+from sensorflow.streaming import delivery, runner
 from tests.helpers import new_dir, topic_rows, write_topic
 
 
@@ -176,3 +179,64 @@ def test_ingest_and_route_outputs(spark):
     co = [r.value for r in spark.read.text(os.path.join(out, "printed", "label=coMapStream")).collect()]
     assert sorted(co) == ["coMapStream> (s,30.0,healthy)", "coMapStream> (s,35.0,warming)"]
     assert spark.read.text(os.path.join(out, "printed", "label=all")).count() == 2
+
+
+def test_lines_of_split_files_keep_their_numbers(spark):
+    folder, texts = new_dir(), {"long.txt": [f"line {i}" * (i % 4) for i in range(1, 700)], "short.txt": ["one", "", "three\r"], "empty.txt": []}
+    for name, lines in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write("".join(f"{line}\n" for line in lines))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = read_lines(spark, folder)
+        rows = found.collect()
+        assert found.select("value").rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((os.path.basename(r.path), r.line_no, r.value) for r in rows) == sorted(
+        (name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1))
+
+
+def _rows(path, query):
+    with closing(sqlite3.connect(path)) as db:
+        return db.execute(query).fetchall()
+
+
+def test_database_stores_each_record_once(spark):
+    """Equal readings of different records are all stored, and a repeated run adds none."""
+    path = os.path.join(new_dir(), "readings.db")  # a file of this test's own
+    with closing(sqlite3.connect(path)) as db:
+        db.execute("CREATE TABLE sensorReading (id TEXT, timestamp BIGINT, temperature DOUBLE)")
+        db.execute(database.LEDGER.format(ledger="written_slices"))
+    connect = partial(sqlite3.connect, path, timeout=60)
+    rows = topic_rows(["s, 1, 5.5", "s, 1, 5.5", "junk", "t, 2, 7"] + [f"u, {i}, 1" for i in range(50)])
+    source, checkpoint = new_dir("db-"), os.path.join(new_dir(), "c")
+    write_topic(source, rows[:30], name="one.parquet")
+
+    def stream():
+        return spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
+
+    delivery.readings_to_database(stream(), connect, checkpoint)
+    assert _rows(path, "SELECT count(*) FROM sensorReading WHERE id = 's'") == [(2,)]
+    write_topic(source, rows[20:], name="two.parquet")  # ten records come again
+    delivery.readings_to_database(stream(), connect, checkpoint)
+    assert _rows(path, "SELECT count(*) FROM sensorReading") == [(53,)]
+    # The same micro-batches again, as after a stop before the checkpoint was written.
+    write_topic(source + "-again", rows[:30])
+    again = spark.readStream.schema(spark.read.parquet(source).schema).parquet(source + "-again")
+    delivery.readings_to_database(again, connect, os.path.join(new_dir(), "c"))
+    assert _rows(path, "SELECT count(*) FROM sensorReading") == [(53,)]
+
+
+def test_an_older_record_does_not_replace_a_newer_one(spark):
+    source, sent = new_dir("latest-"), new_dir("sent-")
+    newer = topic_rows(["a, 1, 20", "b, 1, 7"], partition=0, start_second=100)
+    older = topic_rows(["a, 9, 10", "c, 1, 3"], partition=1, start_second=0)
+    for i, part in enumerate((newer, older)):
+        write_topic(source, part, name=f"part-{i}.parquet")
+        os.utime(os.path.join(source, f"part-{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
+    stream = spark.readStream.schema(spark.read.parquet(source).schema).option("maxFilesPerTrigger", "1").parquet(source)
+    delivery.latest_to_hash(stream, lambda: FileHashClient(sent), os.path.join(new_dir(), "c"))
+    fields = [pair for r in _read_jsonl(sent, "hset-*") for pair in r["mapping"].items()]
+    assert sorted(fields) == [("a", "20.0"), ("b", "7.0"), ("c", "3.0")]
