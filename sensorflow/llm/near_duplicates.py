@@ -230,5 +230,10 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each near-duplicate group, with all its columns."""
-    return docs.join(groups(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The first document of each near-duplicate group, with all its columns.
+
+    Rows that repeat an id are one document, of which one row stays."""
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    single = docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    single = single.union(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+    return single.join(groups(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)

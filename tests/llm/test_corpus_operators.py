@@ -44,6 +44,13 @@ def test_near_duplicates_equal_a_plain_comparison(spark):
     assert near_duplicates.groups(documents(spark, texts).where("false")).count() == 0
 
 
+def test_one_row_stays_of_repeated_documents(spark):
+    texts = [sentence(1, 40), sentence(2, 40), sentence(1, 40), None]
+    docs = documents(spark, texts)
+    kept = near_duplicates.keep_one_per_group(spark, docs.union(docs.where("doc_id in (1, 2)")), "")
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.where("doc_id <> 2").collect()))
+
+
 def test_sketches_agree_as_often_as_sets_do():
     random = np.random.default_rng(1)
     values = random.integers(0, 2**63, 1500).astype(np.uint64)
