@@ -8,7 +8,9 @@ and line).
 
 The folds:
 
+* ``running_totals``     - running sums of whole numbers.
 * ``positions``          - 1-based index of each row within its key.
+* ``values_around``      - the values of each row and its neighbours.
 * ``rolling_sum``        - running sum of a value; the key's first time kept.
 * ``rolling_reduce``     - the pairwise fold ``(min(t_prev, t) + step,
   v_prev + v)``; it is not associative, but it unrolls to
@@ -41,14 +43,21 @@ _SCALE = 2.0 ** -64
 _INF = float("inf")
 
 
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, Column]) -> DataFrame:
+    """Add running totals of whole numbers over each key's rows up to the current one."""
+    window = scan.so_far(scan.in_slice(keys, order))
+    local = df.withColumns({_POS: F.row_number().over(window), **{name: F.sum(value).over(window) for name, value in totals.items()}})
+    summary = {f"_{name}_sum": F.max_by(name, _POS) for name in totals}
+    out = scan.with_neighbours(local, keys, summary, lambda sums, slices: sums.withColumns(
+        {f"_{name}_before": F.sum(f"_{name}_sum").over(scan.before(slices)) for name in totals}))
+    return out.withColumns({name: F.coalesce(f"_{name}_before", F.lit(0)) + F.coalesce(name, F.lit(0)) for name in totals}).drop(
+        _POS, scan.SLICE, *[f"_{name}_before" for name in totals])
+
+
 def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], counted: Column | None = None) -> DataFrame:
     """Add ``_idx``, the 1-based position of each row within its key; with
     ``counted``, the number of rows up to each one that meet this condition."""
-    found = F.lit(1) if counted is None else F.when(counted, 1)
-    local = df.withColumn(_POS, F.count(found).over(scan.so_far(scan.in_slice(keys, order))))
-    out = scan.with_earlier(local, keys, {"_n": F.max(_POS)}, lambda sums, slices: sums.withColumn(
-        "_n_before", F.sum("_n").over(scan.before(slices))))
-    return out.withColumn(IDX, F.coalesce("_n_before", F.lit(0)) + F.col(_POS)).drop(_POS, "_n_before", scan.SLICE)
+    return running_totals(df, keys, order, {IDX: F.lit(1) if counted is None else counted.cast("int")})
 
 
 def _running_sum(df: DataFrame, window, value: str) -> DataFrame:
@@ -96,7 +105,7 @@ def rolling_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     window = scan.in_slice(keys, order)
     local = _running_sum(df.withColumns({_POS: F.row_number().over(window), "_first": F.first(time).over(scan.so_far(window))}),
                          window, value)
-    out = scan.with_earlier(local, keys, {**_sum_summary(), "_begin": F.min_by("_first", _POS)}, lambda sums, slices: (
+    out = scan.with_neighbours(local, keys, {**_sum_summary(), "_begin": F.min_by("_first", _POS)}, lambda sums, slices: (
         _hand_on_sum(sums, slices).withColumn("_first_before", F.first("_begin").over(scan.before(slices)))))
     return out.withColumns({out_value: _total(), out_time: F.coalesce("_first_before", "_first")}).drop(
         "_first", "_first_before", *_SUM_COLUMNS)
@@ -125,7 +134,7 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
         term = F.when(F.col("_n_before").isNull(), F.col("_first_term")).otherwise(F.col("_term") - step * F.col("_n_before"))
         return counted.withColumn("_own", term).withColumn("_least_before", F.min("_own").over(before)).drop("_own")
 
-    out = scan.with_earlier(local, keys, {**_sum_summary(), "_n": F.count("*"), "_term": F.min("_least"),
+    out = scan.with_neighbours(local, keys, {**_sum_summary(), "_n": F.count("*"), "_term": F.min("_least"),
                                           "_first_term": F.min("_least_first")}, hand_on)
     begins, shift = F.col("_n_before").isNull(), F.coalesce("_n_before", F.lit(0))
     least = F.when(begins, F.col("_least_first")).otherwise(F.least(F.col("_least") - step * shift, F.col("_least_before")))
@@ -134,6 +143,10 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
         "_least", "_least_first", "_n_before", "_least_before", *_SUM_COLUMNS)
 
 
+def _last(values: Column, n: int) -> Column:
+    return F.slice(values, F.greatest(F.size(values) - n + 1, F.lit(1)), F.lit(n))
+
+
 def _min_or_nan(values: Column) -> Column:
     return F.when(F.exists(values, F.isnan), F.lit(NAN)).otherwise(F.array_min(values))
 
@@ -152,14 +165,35 @@ def count_sliding_min(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         earlier = F.concat(*[F.coalesce(F.lag("_tail", back).over(slices), none) for back in range(size - 1, 0, -1)], none)
         return sums.withColumn("_earlier", earlier)
 
-    out = scan.with_earlier(local, keys, {"_tail": F.max_by("_last", _POS)}, hand_on)
+    out = scan.with_neighbours(local, keys, {"_tail": F.max_by("_last", _POS)}, hand_on)
     joined = F.concat(F.coalesce("_earlier", F.array().cast("array<double>")), F.col("_last"))
     # The slice's own rows are all in _last, up to ``size`` of them.
     wanted = F.when(F.col(_POS) >= size, F.col("_last")).otherwise(
-        F.slice(joined, F.greatest(F.size(joined) - size + 1, F.lit(1)), F.lit(size)))
+        _last(joined, size))
     return out.withColumn(out_value, _min_or_nan(wanted)).drop(_POS, "_last", "_earlier", scan.SLICE)
 
 
+def values_around(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, reach: int, out: str) -> DataFrame:
+    """Add the values of each row and up to ``reach`` rows of its key on either side."""
+    window, none = scan.in_slice(keys, order), F.array().cast("array<double>")
+    local = df.withColumns({
+        _POS: F.row_number().over(window), "_before": F.collect_list(value).over(window.rowsBetween(-reach, -1)),
+        "_after": F.collect_list(value).over(window.rowsBetween(0, reach))})
+    summary = {"_head": F.min_by(F.slice("_after", 1, reach), _POS),
+               "_tail": F.max_by(_last(F.concat("_before", F.slice("_after", 1, 1)), reach), _POS),
+               "_n": F.count("*")}
+
+    def hand_on(sums: DataFrame, slices) -> DataFrame:
+        # A slice may hold fewer than ``reach`` of the key's rows, so look over several.
+        beside = lambda move, name: [F.coalesce(move(name, i).over(slices), none) for i in range(1, reach + 1)]
+        return sums.withColumns({"_earlier": F.concat(*beside(F.lag, "_tail")[::-1]), "_later": F.concat(*beside(F.lead, "_head"))})
+
+    joined = scan.with_neighbours(local, keys, summary, hand_on)
+    before, after = F.concat(F.coalesce("_earlier", none), "_before"), F.concat("_after", F.coalesce("_later", none))
+    return joined.withColumn(out, F.concat(_last(before, reach), F.slice(after, 1, reach + 1))).drop(
+        _POS, "_before", "_after", "_earlier", "_later", scan.SLICE)
+
+
 def count_tumbling_min(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str = "temperature",
                        size: int = 3, out_value: str = "min_temperature") -> DataFrame:
     """Minimum over consecutive groups of ``size`` rows per key.
@@ -179,7 +213,7 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     """Add the value of the key's previous row (null for its first row)."""
     window = scan.in_slice(keys, order)
     local = df.withColumns({_POS: F.row_number().over(window), "_lag": F.lag(value).over(window)})
-    out = scan.with_earlier(local, keys, {"_last": F.max_by(value, _POS)}, lambda sums, slices: sums.withColumn(
+    out = scan.with_neighbours(local, keys, {"_last": F.max_by(value, _POS)}, lambda sums, slices: sums.withColumn(
         "_handed", F.lag("_last").over(slices)))
     return out.withColumn(out_value, F.when(F.col(_POS) == 1, F.col("_handed")).otherwise(F.col("_lag"))).drop(
         _POS, "_lag", "_handed", scan.SLICE)
@@ -188,7 +222,7 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
 def greatest_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
     """Add the greatest ``value`` among the key's earlier rows (null for its first row)."""
     local = df.withColumn("_greatest", F.max(value).over(scan.before(scan.in_slice(keys, order))))
-    joined = scan.with_earlier(local, keys, {"_top": F.max(value)}, lambda sums, slices: sums.withColumn(
+    joined = scan.with_neighbours(local, keys, {"_top": F.max(value)}, lambda sums, slices: sums.withColumn(
         "_handed", F.max("_top").over(scan.before(slices))))
     return joined.withColumn(out, F.greatest("_greatest", "_handed")).drop("_greatest", "_handed", scan.SLICE)
 

@@ -8,10 +8,10 @@ ranges of the sequence (key, order) with about equally many rows each.
 1. ``sliced`` deals the rows.  A small key lies in one slice, a huge one in many.
 2. The fold runs within each slice, and the rows are written to the shared
    checkpoint folder with what the fold gave so far.
-3. ``with_earlier`` sums up each key and slice in one row, and hands the sums
-   on along the key's slices.  Only the first key of a slice can have begun in an
-   earlier one, so there is at most one such row per slice, whatever the number
-   of rows or keys; it is broadcast to the rows it completes.
+3. ``with_neighbours`` sums up each key and slice in one row, and hands the sums
+   on along the key's slices.  Only the first and the last key of a slice can go on
+   in another one, so there are at most two such rows per slice, whatever the number
+   of rows or keys; they are broadcast to the rows they complete.
 
 The plan is the same for all sizes.
 """
@@ -57,17 +57,17 @@ def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_earlier(rows: DataFrame, keys: Sequence[str], summary: dict[str, Column],
-                 hand_on: Callable[[DataFrame, WindowSpec], DataFrame]) -> DataFrame:
-    """Attach to each row what the earlier slices of its key hand on.
+def with_neighbours(rows: DataFrame, keys: Sequence[str], summary: dict[str, Column],
+                    hand_on: Callable[[DataFrame, WindowSpec], DataFrame]) -> DataFrame:
+    """Attach to each row what the other slices of its key hand on.
 
     ``summary`` aggregates a key's rows in one slice.  ``hand_on`` gets these
     summaries and the window over a key's slices in order, and adds the columns to
-    attach; they are null in a key's first slice.  Slice limits come from a sample and
+    attach; they are null for a key that lies in one slice.  Slice limits come from a sample and
     would change if the rows were worked out twice, so the rows are staged first.
     """
     rows = staged(rows, "slices")
     sums = rows.groupBy(*keys, SLICE).agg(*[column.alias(name) for name, column in summary.items()])
     handed = hand_on(sums, Window.partitionBy(*keys).orderBy(SLICE)).drop(*summary)
-    later = handed.withColumn("_first", F.min(SLICE).over(Window.partitionBy(*keys))).where(F.col(SLICE) > F.col("_first"))
-    return rows.join(F.broadcast(later.drop("_first")), [*keys, SLICE], "left")  # at most a row per slice
+    spread = handed.withColumn("_slices", F.count("*").over(Window.partitionBy(*keys))).where("_slices > 1").drop("_slices")
+    return rows.join(F.broadcast(spread), [*keys, SLICE], "left")  # at most two rows per slice

@@ -14,6 +14,7 @@ WATERMARK_DELAY_SECONDS = 1
 # Route labels and connect-map statuses ("warming" is spelled so).
 HIGH, LOW = "high", "low"
 WARMING, HEALTHY = "warming", "healthy"
-# Names of the key-value hash and the search index / document type.
+# Names of the key-value hash, the search index / document type and the database table.
 HASH_NAME = "sensor_temp"
 INDEX_NAME, DOC_TYPE = "sensor", "readingData"
+TABLE_NAME = "sensorReading"
