@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.session import checkpoint_root
+from sensorflow.session import scratch_path as scratch_folder
+from sensorflow.session import staged
+
+__all__ = ["id_remainder", "map_columns", "scratch_folder", "staged", "table"]
 
 #: Rows handed to a per-batch function at once; bounds a task's Python memory
 #: to this many texts, whatever size Spark's own Arrow batches have.
@@ -25,23 +27,6 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A folder name, never used before, below the shared checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor costs its running tasks only.
-    """
-    spark = df.sparkSession
-    path = scratch_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def id_remainder(doc_id: Column, modulus: int) -> Column:
     """crc32 of the id as text, modulo ``modulus``: the fold of a document."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % F.lit(modulus)
