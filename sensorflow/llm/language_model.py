@@ -1,21 +1,26 @@
 """Text likelihood under a small causal self-attention model on subword ids.
 
 All training documents are counted: words for a unigram base line, and subword
-pairs for the model.  The most frequent subwords are classes of their own, the
-others share one.  The model's logits are the log odds of the class after the
-subword before it, as counted, plus what one head of masked self-attention makes
-of the wider context.  Its weights are trained in numpy on consecutive windows
-that cover every training document whole: each Spark task improves the shared
-weights on its own windows, and the results are averaged between passes.
+pairs for the model.  The most frequent subwords have codes of their own, the
+others share one.  The next code is predicted in two steps, a group of codes and
+then a member of it, so that a token costs two short rows of logits and not one
+for every code.  Logits are the log odds after the code before, as counted, plus
+what one head of masked self-attention makes of the wider context.
+
+The weights are trained in numpy on consecutive windows that cover every training
+document whole, each once.  The documents are dealt into rounds: in a round, each
+Spark task improves the shared weights on its own windows, and the results are
+averaged before the next one.
 
 Scoring cuts a text into overlapping windows, and each token is scored once, in
-the window in which it has the most context.  A subword of the shared class is
-also charged its share of that class after the subword before it.  A word's
-probability is the mean of the one the model gives its subwords and its smoothed
-share of the training text, the one that the base line takes.
+the window in which it has the most context.  A subword without a code is also
+charged its share of all such subwords.  The score is the model's alone; the base
+line has no part in it.
 
 Words are lower-cased (A-Z only) and split at ASCII white space; an end token
-follows the last one.  Null and empty texts are an end token alone.
+follows the last one.  Null and empty texts are an end token alone.  Each input
+row gives one output row, also where rows repeat an id.  Without training texts,
+all probabilities come from the smoothing alone.
 """
 
 from __future__ import annotations
@@ -38,17 +43,19 @@ from sensorflow.llm.common import LOWER_ASCII, id_remainder, map_columns, staged
 from sensorflow.llm.tokens import tokenizer_file
 
 #: Codes: the end, all subwords without a code, then the most frequent subwords.
-CODES, END, OTHER = 1024, 0, 1
+GROUPS, MEMBERS = 32, 32
+CODES, END, OTHER = GROUPS * MEMBERS, 0, 1
 START = CODES  # only ever a context
 #: More than the tokenizer has ids.
 SUBWORDS = 60_000
-#: The first codes are classes of their own; OTHER stands for the later ones as well.
-CLASSES = 128
-WINDOW, CONTEXT, WIDTH = 32, 8, 16
+WINDOW, CONTEXT, WIDTH, GATES = 32, 8, 16, 32
 #: Words at least this frequent are looked up in memory: so many at most, whatever the corpus.
 FREQUENT_WORDS = 500_000
-PASSES = 3
+#: Tenths of the training documents at which the rounds end; a short one first, for weights worth sharing.
+ROUND_ENDS = (1, 4, 10)
 CACHED_WORDS = 1_000_000
+#: Texts that a task handles together.
+TEXTS = 256
 #: How byte-level vocabularies write a space.
 SPACE = "\u0120"
 #: log10 share of a word that isn't looked up in memory.
@@ -131,14 +138,29 @@ def subword_pairs(counts: DataFrame, definition) -> DataFrame:
     return map_columns(words, schema, start).groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
+@dataclass(frozen=True)
+class Prior:
+    """Counted log probabilities of the next code, after each code."""
+
+    #: One row per code before.
+    group: np.ndarray
+    #: One row per code before and group.
+    member: np.ndarray
+
+
+def two_steps(follows: np.ndarray) -> Prior:
+    """Split rows of next-code probabilities into groups and members."""
+    parts = follows.reshape(-1, GROUPS, MEMBERS)
+    sums = parts.sum(axis=2)
+    return Prior(np.log(sums).astype(np.float32), np.log(parts / sums[..., None]).astype(np.float32).reshape(-1, MEMBERS))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Codes of frequent subwords, and what the counted pairs say of each code's successor."""
 
     codes: dict[int, int]
-    #: Log probability of the next class, and log10 share of the next code within OTHER's class.
-    prior: np.ndarray
-    share: np.ndarray
+    prior: Prior
     #: log10 shares of the subwords without a code.
     rare: dict[int, float]
     unseen: float
@@ -152,10 +174,6 @@ class Vocabulary:
         return codes, shares
 
 
-def class_of(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes < CLASSES, codes, OTHER)
-
-
 def vocabulary(pairs: DataFrame, texts: int) -> Vocabulary:
     """Cut the counted pairs down to codes; at most CODES squared counts reach the driver."""
     sizes = {r["b"]: r["n"] for r in pairs.where("b >= 0").groupBy("b").agg(F.sum("n").alias("n")).collect()}
@@ -180,21 +198,18 @@ def vocabulary(pairs: DataFrame, texts: int) -> Vocabulary:
     overall = follows[:CODES].sum(axis=0) + 0.01
     follows += 2.0 * overall / overall.sum()
     follows /= follows.sum(axis=1, keepdims=True)
-    others = np.r_[OTHER, CLASSES:CODES]
-    prior, share = follows[:, :CLASSES].copy(), np.zeros_like(follows, dtype=np.float32)
-    prior[:, OTHER] = follows[:, others].sum(axis=1)
-    share[:, others] = np.log10(follows[:, others] / prior[:, [OTHER]])
-    return Vocabulary(codes, np.log(prior).astype(np.float32), share, rare, float(-np.log10(total)))
+    return Vocabulary(codes, two_steps(follows), rare, float(-np.log10(total)))
 
 
 SHAPES = {"token": (CODES + 1, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-          "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
+          "value": (WIDTH, WIDTH), "group": (WIDTH, GROUPS), "lift": (WIDTH, GATES), "gate": (GROUPS, GATES), "member": (GATES, MEMBERS)}
 _VISIBLE = np.tri(WINDOW, dtype=np.float32)
+_ONE_GROUP = np.eye(GROUPS, dtype=np.float32)
 
 
 def fresh_weights() -> dict[str, np.ndarray]:
     random = np.random.default_rng(7)
-    scale = {"out": 0.02, "bias": 0.0}
+    scale = {"group": 0.02, "member": 0.02}
     return {k: (random.standard_normal(s) * scale.get(k, 0.25)).astype(np.float32) for k, s in SHAPES.items()}
 
 
@@ -202,81 +217,79 @@ def _row_sums(x: np.ndarray) -> np.ndarray:
     return x @ np.ones(x.shape[-1], x.dtype)
 
 
-def _visible_exp(x: np.ndarray) -> np.ndarray:
-    """exp() of attention scores, zero for later places; within these bounds it needs no shift."""
-    x = np.exp(np.clip(x, -40, 40, out=x), out=x)
-    x *= _VISIBLE
-    return x
-
-
 def attend(weights: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
     """Masked self-attention over a batch of windows of codes."""
-    x = np.take(weights["token"], inputs, axis=0) + weights["place"]
-    query, key, value = ((x.reshape(-1, WIDTH) @ weights[k]).reshape(x.shape) for k in ("query", "key", "value"))
-    focus = _visible_exp((query * np.float32(WIDTH ** -0.5)) @ key.transpose(0, 2, 1))
+    x = np.take(weights["token"], inputs, axis=0)
+    x += weights["place"]
+    heads = np.hstack([weights["query"] * np.float32(WIDTH ** -0.5), weights["key"], weights["value"]])
+    query, key, value = np.split((x.reshape(-1, WIDTH) @ heads).reshape(*inputs.shape, -1), 3, axis=-1)
+    focus = query @ key.transpose(0, 2, 1)
+    np.exp(np.clip(focus, -40, 40, out=focus), out=focus)  # within these bounds it needs no shift
+    focus *= _VISIBLE
     focus /= _row_sums(focus)[..., None]
     return x, query, key, value, focus, x + focus @ value
 
 
-@dataclass(frozen=True)
-class ScoringTables:
-    """All that depends on a single code or place alone, worked out once."""
+def odds(weights: dict[str, np.ndarray], prior: Prior, hidden: np.ndarray, before: np.ndarray,
+         group: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Logits of all groups, logits of the given group's members, and what the latter are made of."""
+    groups = hidden @ weights["group"]
+    groups += np.take(prior.group, before, axis=0)
+    lifted, gate = hidden @ weights["lift"], np.take(weights["gate"], group, axis=0)
+    members = (lifted * gate) @ weights["member"]
+    members += np.take(prior.member, before.astype(np.intp) * GROUPS + group, axis=0)
+    return groups, members, lifted, gate
+
+
+def log_likelihoods(weights: dict[str, np.ndarray], prior: Prior, inputs: np.ndarray, targets: np.ndarray,
+                    counted: np.ndarray) -> np.ndarray:
+    """Natural log probability of each counted target, in order."""
+    hidden, before = attend(weights, inputs)[-1][counted], inputs[counted]
+    group, member = np.divmod(targets[counted], MEMBERS)
+    groups, members, *_ = odds(weights, prior, hidden, before, group)
+    row = np.arange(len(group))
+    chosen = groups[row, group] + members[row, member]
+    # Logits stay near log probabilities, so exp() is safe without a shift.
+    return chosen - np.log(_row_sums(np.exp(groups, out=groups))) - np.log(_row_sums(np.exp(members, out=members)))
 
-    #: Query, key and value side by side.
-    token: np.ndarray
-    place: np.ndarray
-    token_logits: np.ndarray
-    place_logits: np.ndarray
-    out: np.ndarray
 
+def _errors(logits: np.ndarray, target: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Gradient of the summed negative log likelihood by the logits, in their place."""
+    np.exp(logits, out=logits)
+    logits *= (shares / _row_sums(logits))[:, None]
+    logits[np.arange(len(target)), target] -= shares
+    return logits
 
-def scoring_tables(weights: dict[str, np.ndarray], prior: np.ndarray) -> ScoringTables:
-    heads = np.hstack([weights["query"] * np.float32(WIDTH ** -0.5), weights["key"], weights["value"]])
-    return ScoringTables(weights["token"] @ heads, weights["place"] @ heads,
-                         prior + weights["bias"] + weights["token"] @ weights["out"], weights["place"] @ weights["out"], weights["out"])
-
-
-def log_likelihoods(tables: ScoringTables, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Natural log probability of each target class."""
-    heads = np.take(tables.token, inputs, axis=0)
-    heads += tables.place
-    query, key, value = (heads[..., i * WIDTH:(i + 1) * WIDTH] for i in range(3))
-    focus = _visible_exp(query @ key.transpose(0, 2, 1))
-    seen = focus @ value
-    seen /= _row_sums(focus)[..., None]
-    logits = seen @ tables.out
-    logits += np.take(tables.token_logits, inputs, axis=0)
-    logits += tables.place_logits
-    chosen = logits.reshape(-1, CLASSES)[np.arange(targets.size), targets.ravel()].reshape(targets.shape)
-    # Logits stay near log probabilities, so exp() is safe without a shift.
-    return chosen - np.log(_row_sums(np.exp(logits, out=logits)))
 
-
-def gradients(weights: dict[str, np.ndarray], prior: np.ndarray, inputs: np.ndarray, targets: np.ndarray,
+def gradients(weights: dict[str, np.ndarray], prior: Prior, inputs: np.ndarray, targets: np.ndarray,
               counted: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean negative log likelihood over the counted tokens."""
     x, query, key, value, focus, hidden = attend(weights, inputs)
     flat = lambda a: a.reshape(-1, a.shape[-1])
-    shares = counted.ravel() / max(counted.sum(), 1)
-    d_logits = flat(hidden) @ weights["out"]
-    d_logits += weights["bias"]
-    d_logits += np.take(prior, inputs.ravel(), axis=0)
-    np.exp(d_logits, out=d_logits)  # safe without a shift, as in log_likelihoods
-    d_logits *= (shares / _row_sums(d_logits))[:, None]
-    d_logits[np.arange(targets.size), targets.ravel()] -= shares
-    d_hidden = (d_logits @ weights["out"].T).reshape(hidden.shape)
+    before, (group, member), shares = inputs.ravel(), np.divmod(targets.ravel(), MEMBERS), counted.ravel() / max(counted.sum(), 1)
+    groups, members, lifted, gate = odds(weights, prior, flat(hidden), before, group)
+    d_groups, d_members = _errors(groups, group, shares), _errors(members, member, shares)
+    d_gated = d_members @ weights["member"].T
+    d_lifted = d_gated * gate
+    d_hidden = (d_groups @ weights["group"].T + d_lifted @ weights["lift"].T).reshape(hidden.shape)
     d_value = focus.transpose(0, 2, 1) @ d_hidden
     d_focus = d_hidden @ value.transpose(0, 2, 1)
-    d_scores = focus * (d_focus - (d_focus * focus).sum(axis=-1, keepdims=True)) * np.float32(WIDTH ** -0.5)
-    d_query, d_key = d_scores @ key, d_scores.transpose(0, 2, 1) @ query
-    d_x = d_hidden + d_query @ weights["query"].T + d_key @ weights["key"].T + d_value @ weights["value"].T
-    places = inputs.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
-    d_token = np.bincount(places.ravel(), d_x.ravel(), weights["token"].size).reshape(-1, WIDTH).astype(x.dtype)
-    return {"token": d_token, "place": d_x.sum(axis=0), "query": flat(x).T @ flat(d_query), "key": flat(x).T @ flat(d_key),
-            "value": flat(x).T @ flat(d_value), "out": flat(hidden).T @ d_logits, "bias": d_logits.sum(axis=0)}
-
-
-def improve(weights: dict[str, np.ndarray], prior: np.ndarray, parts: Iterable[np.ndarray], rate: float = 0.01,
+    d_focus -= np.einsum("bij,bij->bi", d_focus, focus)[..., None]
+    d_focus *= focus
+    # The query already holds the scale of the scores.
+    d_query, d_key = d_focus @ key * np.float32(WIDTH ** -0.5), d_focus.transpose(0, 2, 1) @ query
+    d_x = flat(d_hidden + d_query @ weights["query"].T + d_key @ weights["key"].T + d_value @ weights["value"].T)
+    order = np.argsort(before.astype(np.uint16), kind="stable")
+    codes, first = np.unique(before[order], return_index=True)
+    d_token = np.zeros_like(weights["token"])
+    d_token[codes] = np.add.reduceat(d_x[order], first, axis=0)
+    return {"token": d_token, "place": d_x.reshape(x.shape).sum(axis=0), "query": flat(x).T @ flat(d_query),
+            "key": flat(x).T @ flat(d_key), "value": flat(x).T @ flat(d_value), "group": flat(hidden).T @ d_groups,
+            "lift": flat(hidden).T @ d_lifted, "gate": np.take(_ONE_GROUP, group, axis=0).T @ (lifted * d_gated),
+            "member": (lifted * gate).T @ d_members}
+
+
+def improve(weights: dict[str, np.ndarray], prior: Prior, parts: Iterable[np.ndarray], rate: float = 0.01,
             batch: int = 64) -> tuple[dict[str, np.ndarray], int]:
     """One pass of Adam over rows of WINDOW + 1 tokens, and their number; -1 fills short rows."""
     weights = {k: v.copy() for k, v in weights.items()}
@@ -286,10 +299,10 @@ def improve(weights: dict[str, np.ndarray], prior: np.ndarray, parts: Iterable[n
     for step, rows in enumerate(batches, 1):
         seen += len(rows)
         counted, filled = (rows[:, 1:] >= 0).astype(np.float32), np.maximum(rows, 0)
-        for k, g in gradients(weights, prior, filled[:, :-1], class_of(filled[:, 1:]), counted).items():
-            mean[k] = 0.9 * mean[k] + 0.1 * g
-            square[k] = 0.99 * square[k] + 0.01 * g * g
-            weights[k] -= np.float32(rate) * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)
+        for k, g in gradients(weights, prior, filled[:, :-1], filled[:, 1:], counted).items():
+            mean[k] += 0.1 * (g - mean[k])
+            square[k] += 0.01 * (g * g - square[k])
+            weights[k] -= rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-8)
     return weights, seen
 
 
@@ -303,52 +316,40 @@ def windows_of(codes: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(tokens, WINDOW + 1)[::WINDOW]
 
 
-def training_windows(docs: DataFrame, known: Vocabulary, definition) -> DataFrame:
-    """The windows of all documents; those of neighbouring documents are shuffled."""
-    schema = pa.schema([("tokens", pa.list_(pa.int32()))])
-
-    def start():
-        table, random = WordTable(Subwords(definition.value), known, {}), np.random.default_rng(7)
-
-        def work(texts):
-            lists = [[*words_of(t), b""] for t in texts]
-            places = table.find(list(chain.from_iterable(lists)))
-            ends = np.cumsum(table.sizes[places])[np.cumsum([len(x) for x in lists]) - 1]
-            rows = np.concatenate([windows_of(codes) for codes in np.split(table.spell(places), ends[:-1])])
-            random.shuffle(rows)
-            return {"tokens": pa.ListArray.from_arrays(np.arange(0, rows.size + 1, WINDOW + 1, dtype=np.int32), rows.ravel())}
-
-        return work
-
-    return map_columns(docs.select("text"), schema, start, rows=256)
-
-
-def train(windows: DataFrame, prior: np.ndarray) -> dict[str, np.ndarray]:
-    """Weights averaged over the tasks' own passes; only sums reach the driver."""
-    weights = fresh_weights()
-    for number in range(PASSES):
-        def run(batches, weights=weights, rate=0.01 / (number + 1)):
-            parts = (b.column(0).flatten().to_numpy().reshape(-1, WINDOW + 1) for b in batches)
-            improved, seen = improve(weights, prior, parts, rate)
+def training_windows(table: WordTable, texts: list[str | None]) -> np.ndarray:
+    """The windows that cover these texts."""
+    lists = [[*words_of(t), b""] for t in texts]
+    places = table.find(list(chain.from_iterable(lists)))
+    ends = np.cumsum(table.sizes[places])[np.cumsum([len(x) for x in lists]) - 1]
+    return np.concatenate([windows_of(codes) for codes in np.split(table.spell(places), ends[:-1])])
+
+
+def train(docs: DataFrame, prior: Prior, make_table: Callable[[], WordTable]) -> dict[str, np.ndarray]:
+    """Weights averaged over the tasks of each round; only sums reach the driver."""
+    weights, begin = fresh_weights(), 0
+    tenth = F.pmod(F.xxhash64("doc_id"), F.lit(ROUND_ENDS[-1]))
+    for number, end in enumerate(ROUND_ENDS, 1):
+        def run(batches, weights=weights, rate=0.01 / number):
+            table, random = make_table(), np.random.default_rng(7)
+            texts = (b.column(0).slice(at, TEXTS).to_pylist() for b in batches for at in range(0, b.num_rows, TEXTS))
+            # Windows of neighbouring texts are mixed.
+            improved, seen = improve(weights, prior, (random.permutation(training_windows(table, t)) for t in texts), rate)
             if seen:
                 flat = np.concatenate([v.ravel() for v in improved.values()])
                 yield pa.RecordBatch.from_pydict({"i": np.arange(len(flat)), "w": flat.astype(np.float64) * seen,
                                                   "n": np.full(len(flat), float(seen))})
 
-        rows = windows.mapInArrow(run, "i bigint, w double, n double").groupBy("i").agg(
-            (F.sum("w") / F.sum("n")).alias("w")).collect()
-        if not rows:
-            break
-        flat, at = np.empty(len(rows), np.float32), 0
-        flat[[r["i"] for r in rows]] = [r["w"] for r in rows]
-        weights = {}
-        for name, shape in SHAPES.items():
-            weights[name] = flat[at:at + int(np.prod(shape))].reshape(shape)
-            at += int(np.prod(shape))
+        rows = docs.where((tenth >= begin) & (tenth < end)).select("text").mapInArrow(run, "i bigint, w double, n double").groupBy("i").agg(
+            (F.sum("w") / F.sum("n")).alias("w")).toPandas()
+        if len(rows):
+            flat = rows.sort_values("i")["w"].to_numpy(np.float32)
+            ends = np.cumsum([int(np.prod(shape)) for shape in SHAPES.values()])
+            weights = {k: part.reshape(SHAPES[k]) for k, part in zip(SHAPES, np.split(flat, ends[:-1]))}
+        begin = end
     return weights
 
 
-def token_scores(tables: ScoringTables, known: Vocabulary, texts: list[np.ndarray], together: int = 16) -> np.ndarray:
+def token_scores(weights: dict[str, np.ndarray], prior: Prior, texts: list[np.ndarray], together: int = 64) -> np.ndarray:
     """log10 probabilities of all tokens of all texts, in order.
 
     Each text is a sequence of codes that begins with START.
@@ -365,13 +366,8 @@ def token_scores(tables: ScoringTables, known: Vocabulary, texts: list[np.ndarra
         # The first tokens of a window are context, except at the start of the text.
         counted.append((rows < n) & ((rows >= begins[:, None] + CONTEXT) | (begins[:, None] == 0)))
     inputs, targets, counted = map(np.concatenate, (inputs, targets, counted))
-    parts = []
-    for at in range(0, len(inputs), together):
-        part = slice(at, at + together)
-        likely = log_likelihoods(tables, inputs[part], class_of(targets[part])) / np.log(10)
-        wanted = counted[part]
-        parts.append(likely[wanted] + known.share[inputs[part][wanted], targets[part][wanted]])
-    return np.concatenate(parts)
+    parts = [slice(at, at + together) for at in range(0, len(inputs), together)]
+    return np.concatenate([log_likelihoods(weights, prior, inputs[p], targets[p], counted[p]) for p in parts]) / np.log(10)
 
 
 class WordTable:
@@ -427,63 +423,63 @@ def word_table(model: str, make: Callable[[], WordTable]) -> WordTable:
 
 
 def score(docs: DataFrame, training: DataFrame, path: str | None = None) -> DataFrame:
-    """Base line and model score of ``docs``, learning from ``training``."""
+    """Base line and model score of ``docs``, learning from ``training``; both have doc_id and text."""
     spark = docs.sparkSession
     with open(path or tokenizer_file(), encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     counts = staged(word_counts(training), "word-counts")
     n, v, texts = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"),
                              F.coalesce(F.sum(F.when(F.length("word") == 0, F.col("n"))), F.lit(0))).first()
-    known = vocabulary(staged(subword_pairs(counts, definition), "subword-pairs"), texts)
-    weights = train(staged(training_windows(training, known, definition), "training-windows"), known.prior)
-    tables = scoring_tables(weights, known.prior)
+    known = spark.sparkContext.broadcast(vocabulary(subword_pairs(counts, definition), texts))
 
     # At most FREQUENT_WORDS words can each make up one part in FREQUENT_WORDS.
     is_frequent = (F.col("n") * FREQUENT_WORDS >= n) | (F.length("word") == 0)
     smallest, model_name = n + v + 1, uuid.uuid4().hex
     frequent = spark.sparkContext.broadcast({
         bytes(r["word"]): math.log10((r["n"] + 1) / smallest) for r in counts.where(is_frequent).toLocalIterator()})
-    other = pa.struct([("word", pa.binary()), ("likely", pa.float64())])
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
-                        ("score", pa.float64()), ("others", pa.list_(other))])
+
+    def make_table():
+        return word_table(model_name, lambda: WordTable(Subwords(definition.value), known.value, frequent.value))
+
+    weights = train(training, known.value.prior, make_table)
+    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
+                        ("base_score", pa.float64()), ("score", pa.float64()), ("others", pa.list_(pa.binary()))])
 
     def start():
-        table = word_table(model_name, lambda: WordTable(Subwords(definition.value), known, frequent.value))
+        table, prior = make_table(), known.value.prior
 
-        def work(ids, texts):
+        def work(rows, ids, texts):
             lists = [[*words_of(t), b""] for t in texts]
             words = list(chain.from_iterable(lists))
             lengths = np.array([len(x) for x in lists])
             starts = np.cumsum(lengths) - lengths
             places = table.find(words)
             sizes, share = table.sizes[places], table.share[places]
-            first = np.cumsum(sizes) - sizes
-            texts = [np.r_[np.uint16(START), codes] for codes in np.split(table.spell(places), first[starts[1:]])]
-            likely = np.add.reduceat(token_scores(tables, known, texts), first) + table.spelt[places]
+            first = (np.cumsum(sizes) - sizes)[starts]
+            codes = [np.r_[np.uint16(START), part] for part in np.split(table.spell(places), first[1:])]
+            likely = np.add.reduceat(token_scores(weights, prior, codes), first) + np.add.reduceat(table.spelt[places], starts)
             found = share > NEVER
-            mixed = np.log10((10.0 ** np.maximum(likely, -300) + 10.0 ** share) / 2, where=found, out=np.zeros(len(share)))
             others = np.flatnonzero(~found)
-            rows = pa.StructArray.from_arrays([pa.array([words[i] for i in others], pa.binary()), pa.array(likely[others])], fields=list(other))
-            return {"doc_id": ids, "n_tokens": lengths, "n_known": np.add.reduceat(found.astype(np.int64), starts),
-                    "base_score": np.add.reduceat(np.where(found, share, 0.0), starts), "score": np.add.reduceat(mixed, starts),
-                    "others": pa.ListArray.from_arrays(np.searchsorted(others, np.r_[starts, len(words)]).astype(np.int32), rows)}
+            return {"row": rows, "doc_id": ids, "n_tokens": lengths, "n_known": np.add.reduceat(found.astype(np.int64), starts),
+                    "base_score": np.add.reduceat(np.where(found, share, 0.0), starts), "score": likely,
+                    "others": pa.ListArray.from_arrays(np.searchsorted(others, np.r_[starts, len(words)]).astype(np.int32),
+                                                       pa.array([words[i] for i in others], pa.binary()))}
 
         return work
 
-    scored = map_columns(docs.select(F.col("doc_id").cast("bigint"), "text"), schema, start, rows=256)
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text")
+    scored = map_columns(numbered, schema, start, rows=TEXTS)
     # A document's own figures travel as one more row among its rarer words.
-    whole = F.struct(F.lit(None).cast("bigint").alias("word"), F.lit(None).cast("double").alias("likely"), "n_tokens", "n_known", "base_score", "score")
-    none = [F.lit(None).cast(k).alias(c) for c, k in (("n_tokens", "bigint"), ("n_known", "bigint"), ("base_score", "double"), ("score", "double"))]
-    rows = scored.select("doc_id", F.explode(F.concat(F.array(whole), F.transform(
-        "others", lambda o: F.struct(F.xxhash64(o["word"]).alias("word"), o["likely"].alias("likely"), *none)))).alias("row"))
-    rows = rows.select("doc_id", "row.*")
+    figures = {"doc_id": "bigint", "n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
+    whole = F.struct(F.lit(None).cast("bigint").alias("word"), *figures)
+    rarer = F.transform("others", lambda o: F.struct(F.xxhash64(o).alias("word"), *[F.lit(None).cast(k).alias(c) for c, k in figures.items()]))
+    rows = scored.select("row", F.explode(F.concat(F.array(whole), rarer)).alias("part")).select("row", "part.*")
     rest = counts.where(~is_frequent).select(F.xxhash64("word").alias("word"), "n")
-    share = F.when(F.col("likely").isNotNull(), (F.coalesce("n", F.lit(0)) + 1) / F.lit(float(smallest)))
-    return rows.join(rest, "word", "left").groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + F.count("n")).alias("n_known"),
-        F.lit(n).cast("bigint").alias("train_tokens"),
-        F.sum(F.coalesce("base_score", F.log10(share))).alias("base_score"),
-        F.sum(F.coalesce("score", F.log10((F.pow(F.lit(10.0), "likely") + share) / 2))).alias("score"))
+    share = F.when(F.col("word").isNotNull(), (F.coalesce("n", F.lit(0)) + 1) / F.lit(float(smallest)))
+    return rows.join(rest, "word", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + F.count("n")).alias("n_known"),
+        F.lit(n).cast("bigint").alias("train_tokens"), F.sum(F.coalesce("base_score", F.log10(share))).alias("base_score"),
+        F.sum("score").alias("score")).drop("row")
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

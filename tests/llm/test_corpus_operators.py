@@ -119,30 +119,41 @@ def test_language_model(spark):
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(x), sum(counts[w] > 0 for w in x), total)
 
 
+def test_language_model_keeps_repeated_rows_and_empty_tables(spark):
+    docs = documents(spark, [sentence(1, 20), "", None])
+    rows = language_model.score(docs.unionAll(docs), docs).collect()
+    assert Counter(r.doc_id for r in rows) == {0: 2, 1: 2, 2: 2} and len({tuple(r) for r in rows}) == 3
+    assert language_model.score(docs.limit(0), docs.limit(0)).collect() == []
+    assert {r.train_tokens for r in language_model.score(docs, docs.limit(0)).collect()} == {0}
+
+
 def test_attention_learns_from_whole_texts(spark):
     texts = [sentence(1, 500), sentence(2, 31), "", None]
     with open(tokenizer_file(), encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
-    docs = documents(spark, texts).coalesce(1)
-    pairs = language_model.subword_pairs(language_model.word_counts(docs), definition)
+    pairs = language_model.subword_pairs(language_model.word_counts(documents(spark, texts)), definition)
     known = language_model.vocabulary(pairs, len(texts))
-    rows = [r.tokens for r in language_model.training_windows(docs, known, definition).collect()]
     table = language_model.WordTable(language_model.Subwords(definition.value), known, {})
+    rows = language_model.training_windows(table, texts)
     expected = Counter()
     for text in texts:
         expected.update(table.spell(table.find([*language_model.words_of(text), b""])).tolist())
-    assert Counter(t for row in rows for t in row[1:] if t >= 0) == expected
-    assert {len(row) for row in rows} == {language_model.WINDOW + 1}
+    assert Counter(t for row in rows.tolist() for t in row[1:] if t >= 0) == expected
+    assert rows.shape[1] == language_model.WINDOW + 1
+
+
+def random_model(seed):
+    random = np.random.default_rng(seed)
+    weights = {k: random.standard_normal(v.shape) * 0.4 for k, v in language_model.fresh_weights().items()}
+    return random, weights, language_model.two_steps(random.dirichlet(np.ones(language_model.CODES), language_model.CODES + 1))
 
 
 def test_attention_gradients():
-    random = np.random.default_rng(3)
-    weights = {k: v.astype(np.float64) for k, v in language_model.fresh_weights().items()}
-    prior = random.standard_normal((language_model.CODES + 1, language_model.CLASSES))
-    tokens = random.integers(0, language_model.CLASSES, (2, language_model.WINDOW + 1))
-    inputs, targets, counted = tokens[:, :-1], tokens[:, 1:], np.ones((2, language_model.WINDOW))
+    random, weights, prior = random_model(3)
+    tokens = random.integers(0, language_model.CODES, (2, language_model.WINDOW + 1))
+    inputs, targets, counted = tokens[:, :-1], tokens[:, 1:], np.ones((2, language_model.WINDOW), bool)
     found = language_model.gradients(weights, prior, inputs, targets, counted)
-    loss = lambda: -language_model.log_likelihoods(language_model.scoring_tables(weights, prior), inputs, targets).mean()
+    loss = lambda: -language_model.log_likelihoods(weights, prior, inputs, targets, counted).mean()
     for name in weights:
         at = np.unravel_index(np.abs(found[name]).argmax(), found[name].shape)
         weights[name][at] += 1e-4
@@ -153,6 +164,27 @@ def test_attention_gradients():
         assert slope == pytest.approx(found[name][at], rel=1e-3)
 
 
+def test_token_scores_equal_a_plain_loop():
+    random, weights, prior = random_model(5)
+    texts = [np.r_[language_model.START, random.integers(0, language_model.CODES, n)] for n in (1, 31, 90)]
+    softmax = lambda x: np.exp(x - x.max()) / np.exp(x - x.max()).sum()
+    expected = []
+    for text in texts:
+        for at in range(len(text) - 1):
+            stride = language_model.WINDOW - language_model.CONTEXT
+            begin = max(at - language_model.CONTEXT, 0) // stride * stride  # the window in which this token is scored
+            x = weights["token"][text[begin:at + 1]] + weights["place"][:at + 1 - begin]
+            focus = softmax((x @ weights["key"]) @ (x[-1] @ weights["query"]) / math.sqrt(language_model.WIDTH))
+            hidden, before = x[-1] + focus @ (x @ weights["value"]), text[at]
+            group = softmax(hidden @ weights["group"] + prior.group[before])
+            codes = np.concatenate([
+                group[g] * softmax((hidden @ weights["lift"] * weights["gate"][g]) @ weights["member"] + prior.member[before * language_model.GROUPS + g])
+                for g in range(language_model.GROUPS)])
+            assert codes.sum() == pytest.approx(1)
+            expected.append(math.log10(codes[text[at + 1]]))
+    assert language_model.token_scores(weights, prior, texts) == pytest.approx(np.array(expected), rel=1e-4)
+
+
 def test_pipeline(spark, tmp_path):
     texts = [sentence(i, 60 + i) for i in range(60)]
     texts += [texts[3], re.sub(r"(\w+)", r"\1###", texts[5]), sentence(99, 30) + " " + sentence(500, 12)]
