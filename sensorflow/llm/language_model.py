@@ -329,7 +329,7 @@ def train(docs: DataFrame, prior: Prior, make_table: Callable[[], WordTable]) ->
     weights, begin = fresh_weights(), 0
     tenth = F.pmod(F.xxhash64("doc_id"), F.lit(ROUND_ENDS[-1]))
     for number, end in enumerate(ROUND_ENDS, 1):
-        def run(batches, weights=weights, rate=0.01 / number):
+        def run(batches, weights=weights, rate=0.03 / number):
             table, random = make_table(), np.random.default_rng(7)
             texts = (b.column(0).slice(at, TEXTS).to_pylist() for b in batches for at in range(0, b.num_rows, TEXTS))
             # Windows of neighbouring texts are mixed.
