@@ -54,10 +54,9 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], tot
         _POS, scan.SLICE, *[f"_{name}_before" for name in totals])
 
 
-def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], counted: Column | None = None) -> DataFrame:
-    """Add ``_idx``, the 1-based position of each row within its key; with
-    ``counted``, the number of rows up to each one that meet this condition."""
-    return running_totals(df, keys, order, {IDX: F.lit(1) if counted is None else counted.cast("int")})
+def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_idx``, the 1-based position of each row within its key."""
+    return running_totals(df, keys, order, {IDX: F.lit(1)})
 
 
 def _running_sum(df: DataFrame, window, value: str) -> DataFrame:

@@ -61,18 +61,26 @@ def warming_episodes(spark: SparkSession, data_dir: str, slices: int | None = No
 
     All readings of an episode have the same number of low readings before them, and
     the low one that ends it comes next in that count.  So an episode is a plain group,
-    however long it is and however many tasks put its sensor in order.
+    however long it is and however many tasks put its sensor in order.  It is grouped
+    within each slice of its sensor first; only these pieces are counted across slices
+    and joined.
     """
+    slices = slices or common.topic_parts(spark, data_dir)
     order = ["timestamp", *TOPIC_ARRIVAL_ORDER]
     readings = common.topic_readings(spark, data_dir, deduplicate=False).withColumn(
         "high", is_high(F.col("temperature"), defaults.HIGH_THRESHOLD))
-    counted = keyed.positions(scan.sliced(readings, common.SENSOR, order, slices, distinct=True), common.SENSOR, order, ~F.col("high"))
-    lows_before = F.col(keyed.IDX) - F.when(F.col("high"), 0).otherwise(1)
-    high = lambda column: F.when(F.col("high"), F.col(column))
-    episodes = counted.groupBy("id", lows_before.alias("lows")).agg(
+    high, low = lambda column: F.when(F.col("high"), F.col(column)), F.when(~F.col("high"), F.col("timestamp"))
+    counted = scan.sliced(readings, common.SENSOR, order, slices, distinct=True).withColumn(
+        "before", F.count(low).over(scan.before(scan.in_slice(common.SENSOR, order))))
+    pieces = counted.groupBy("id", scan.SLICE, "before").agg(
         F.min(high("timestamp")).alias("started_at"), F.max(high("timestamp")).alias("last_high_at"),
         F.count(high("id")).alias("readings"), F.max(high("temperature")).alias("peak_temperature"),
-        F.max(F.when(~F.col("high"), F.col("timestamp"))).alias("recovered_at")).where("readings > 0")
+        F.max(low).alias("recovered_at"), F.count(low).alias("ended"))
+    # A low reading alone ends an episode only if that began in an earlier slice.
+    placed = keyed.running_totals(pieces, common.SENSOR, ["before"], {"lows": F.col("ended")}).where("readings > 0 or before = 0")
+    episodes = placed.withColumn("lows", F.col("lows") - F.col("ended")).repartition(slices, "id", "lows").groupBy("id", "lows").agg(
+        F.min("started_at").alias("started_at"), F.max("last_high_at").alias("last_high_at"), F.sum("readings").alias("readings"),
+        F.max("peak_temperature").alias("peak_temperature"), F.max("recovered_at").alias("recovered_at")).where("readings > 0")
     return keyed.positions(scan.sliced(episodes, common.SENSOR, ["lows"], slices), common.SENSOR, ["lows"]).select(
         "id", F.col(keyed.IDX).alias("episode_no"), "started_at", "last_high_at", "readings", "peak_temperature", "recovered_at")
 

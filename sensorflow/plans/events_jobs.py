@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sensorflow.operators import keyed, records, scan, windows
 from sensorflow.plans import defaults
 from sensorflow.plans.reference_sql import EVENT_READINGS_CTE, nan_min
-from sensorflow.sources.tables import read_table
+from sensorflow.sources.tables import parts, read_table
 
 EVENT_ORDER = ["seq", "ts", "temperature", "event_type", "props", "user_id"]
 
@@ -23,7 +23,7 @@ def _readings(spark: SparkSession, data_dir: str, deduplicate: bool = True) -> D
 
 
 def _sliced(spark: SparkSession, data_dir: str, slices: int | None) -> DataFrame:
-    return scan.sliced(_readings(spark, data_dir), ["id"], EVENT_ORDER, slices)
+    return scan.sliced(_readings(spark, data_dir), ["id"], EVENT_ORDER, slices or parts(spark, data_dir, "events"))
 
 
 def events_sliding_min(spark: SparkSession, data_dir: str) -> DataFrame:
