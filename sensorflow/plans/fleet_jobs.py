@@ -35,10 +35,11 @@ def warming_sensors_over_time(spark: SparkSession, data_dir: str, lasts: int = S
     sensor to a number at its start and takes it off at its end; the numbers are the
     running totals of these changes, which are summed per second first.
     """
+    slices = slices or common.topic_parts(spark, data_dir)
     readings = common.topic_readings(spark, data_dir, deduplicate=False)
     last = F.max_by("temperature", F.struct(*TOPIC_ARRIVAL_ORDER))
     # Complements run backwards in time, so that the row before is the sensor's next reading.
-    seconds = readings.groupBy("id", "timestamp").agg(last.alias("temperature")).withColumn("_back", F.bitwise_not("timestamp"))
+    seconds = readings.repartition(slices, "id", "timestamp").groupBy("id", "timestamp").agg(last.alias("temperature")).withColumn("_back", F.bitwise_not("timestamp"))
     followed = keyed.previous_value(scan.sliced(seconds, common.SENSOR, ["_back"], slices), common.SENSOR, ["_back"], "timestamp", "_next")
     high = is_high(F.col("temperature"), defaults.HIGH_THRESHOLD).cast("int")
     change = lambda second, sign: F.struct(second.alias("since"), (high * sign).alias("warmer"), ((1 - high) * sign).alias("cooler"))
@@ -54,8 +55,8 @@ def temperature_spikes(spark: SparkSession, data_dir: str, degrees: float = SPIK
     """Readings more than ``degrees`` away from the median of the five readings around them."""
     order = ["timestamp", *TOPIC_ARRIVAL_ORDER]
     readings = common.topic_readings(spark, data_dir, deduplicate=False).where(_finite())
-    around = keyed.values_around(scan.sliced(readings, common.SENSOR, order, slices, distinct=True), common.SENSOR, order,
-                                 "temperature", 2, "_around")
+    dealt = scan.sliced(readings, common.SENSOR, order, slices or common.topic_parts(spark, data_dir), distinct=True)
+    around = keyed.values_around(dealt, common.SENSOR, order, "temperature", 2, "_around")
     values, n = F.array_sort("_around"), F.size("_around")
     # Halved first, so that the sum of two huge values stays finite.
     median = F.when(n % 2 == 1, F.get(values, F.floor(n / 2).cast("int"))).otherwise(
