@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from sensorflow.operators import scan
-from sensorflow.plans import audit_jobs, fleet_jobs
+from sensorflow.plans import audit_jobs, fleet_jobs, topic_jobs
 from sensorflow.session import staged
 from sensorflow.sources import tables
 from tests.helpers import new_dir, topic_rows, write_topic
@@ -20,6 +20,7 @@ LINES = [f"s{i % 40 if i % 40 < 20 else 'busy'}, {1000 + i}, {i * i % 47}" for i
 SCANS = [
     audit_jobs.warming_episodes,
     fleet_jobs.temperature_spikes,
+    topic_jobs.route_transitions,
 ]
 
 
