@@ -194,17 +194,19 @@ def values_around(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
 
 
 def count_tumbling_min(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str = "temperature",
-                       size: int = 3, out_value: str = "min_temperature") -> DataFrame:
+                       size: int = 3, out_value: str = "min_temperature", parts: int | None = None) -> DataFrame:
     """Minimum over consecutive groups of ``size`` rows per key.
 
     Output: ``keys, window_no, min`` for complete groups only (window_no 0
     is the first group); a trailing group with fewer rows emits nothing.
     The groups are re-aggregated on ``(key, window_no)``, which spreads a
-    hot key over many tasks.
+    hot key over many tasks, or over ``parts`` if given.
     """
     numbered = positions(df.select(*keys, scan.SLICE, *[c for c in order if c != value], value), keys, order)
-    return (numbered.groupBy(*keys, F.floor((F.col(IDX) - 1) / size).cast("bigint").alias("window_no"))
-            .agg(F.count("*").alias("_n"), nan_min(F.col(value)).alias(out_value)).where(F.col("_n") == size).drop("_n"))
+    numbered = numbered.withColumn("window_no", F.floor((F.col(IDX) - 1) / size).cast("bigint"))
+    dealt = numbered.repartition(parts, *keys, "window_no") if parts else numbered
+    return (dealt.groupBy(*keys, "window_no").agg(F.count("*").alias("_n"), nan_min(F.col(value)).alias(out_value))
+            .where(F.col("_n") == size).drop("_n"))
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,

@@ -85,7 +85,8 @@ def rolling_reduce_files(spark: SparkSession, data_dir: str, slices: int | None
 def count_tumbling_min_files(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:
     """Minimum of every complete group of three file readings per sensor."""
     rows = common.sliced_file_readings(spark, data_dir, slices)
-    return keyed.count_tumbling_min(rows, SENSOR, FILE_ORDER, size=defaults.COUNT_WINDOW)
+    return keyed.count_tumbling_min(rows, SENSOR, FILE_ORDER, size=defaults.COUNT_WINDOW,
+                                    parts=common.file_parts(spark, data_dir))
 
 
 def count_sliding_min_files(spark: SparkSession, data_dir: str, slices: int | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ SCANS = [
     audit_jobs.warming_episodes,
     fleet_jobs.temperature_spikes,
     topic_jobs.route_transitions,
+    topic_jobs.count_tumbling_min,
 ]
 
 
