@@ -22,6 +22,7 @@ SCANS = [
     fleet_jobs.temperature_spikes,
     topic_jobs.route_transitions,
     topic_jobs.count_tumbling_min,
+    topic_jobs.count_sliding_min,
 ]
 
 
