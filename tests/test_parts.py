@@ -23,6 +23,7 @@ SCANS = [
     topic_jobs.route_transitions,
     topic_jobs.count_tumbling_min,
     topic_jobs.count_sliding_min,
+    topic_jobs.late_reading_counts,
 ]
 
 
