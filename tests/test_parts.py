@@ -25,6 +25,7 @@ SCANS = [
     topic_jobs.count_sliding_min,
     topic_jobs.late_reading_counts,
     topic_jobs.rolling_reduce_topic,
+    topic_jobs.rolling_sum,
 ]
 
 
