@@ -48,7 +48,7 @@ def stored_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table after upserting by (id, timestamp), the last
     arriving record winning."""
     latest = (common.topic_readings(spark, data_dir, deduplicate=False)
-              .groupBy("id", "timestamp")
+              .repartition(common.topic_parts(spark, data_dir), "id", "timestamp").groupBy("id", "timestamp")
               .agg(F.max_by(F.col("temperature"), F.struct(*ARRIVAL)).alias("temperature")))
     kept = _stored(spark, data_dir).join(latest.select("id", "timestamp"), ["id", "timestamp"], "left_anti")
     return kept.unionByName(latest)

@@ -6,13 +6,14 @@ whatever number the session has for its shuffles, and give the same answer as in
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
 from sensorflow.operators import scan
-from sensorflow.plans import audit_jobs, fleet_jobs, topic_jobs
+from sensorflow.plans import audit_jobs, fleet_jobs, store_jobs, topic_jobs
 from sensorflow.session import staged
 from sensorflow.sources import tables
-from tests.helpers import new_dir, topic_rows, write_topic
+from tests.helpers import new_dir, topic_rows, write_table, write_topic
 
 # One busy sensor and 20 others; temperatures are whole, so that sums are exact.
 LINES = [f"s{i % 40 if i % 40 < 20 else 'busy'}, {1000 + i}, {i * i % 47}" for i in range(1000)]
@@ -47,3 +48,13 @@ def test_ordered_scan_follows_the_table(spark, monkeypatch, small_parts, job):
     got = sorted(map(str, job(spark, folder).collect()))
     assert 40 <= slices[0] <= 50
     assert got == sorted(map(str, job(spark, folder, slices=1).collect()))
+
+
+def test_upsert_follows_the_table(spark, small_parts):
+    folder = new_dir()
+    write_topic(folder, topic_rows(LINES + ["s1, 1, 5", "s1, 1, 6"]))
+    write_table(folder, "stored_readings", pd.DataFrame({"id": ["s1", "old"], "timestamp": [1, 1], "temperature": [7.0, 8.0]}))
+    table = store_jobs.stored_readings_upsert(spark, folder)
+    assert table.rdd.getNumPartitions() > 50
+    rows = {(r.id, r.timestamp): r.temperature for r in table.collect()}
+    assert len(rows) == 1002 and rows["s1", 1] == 6 and rows["old", 1] == 8
