@@ -22,7 +22,8 @@ ROUTED_COLUMNS = ["path", "line_no", "id", "timestamp", "temperature", "route"]
 
 def land_sensor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines, one per distinct (path, line_no), exactly as read."""
-    return records.dedupe(common.files(spark, data_dir).select("path", "line_no", "value"), records.FILE_POSITION)
+    return records.dedupe(common.files(spark, data_dir).select("path", "line_no", "value"), records.FILE_POSITION,
+                          common.file_parts(spark, data_dir))
 
 
 def file_ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from sensorflow.operators import scan
-from sensorflow.plans import audit_jobs, fleet_jobs, store_jobs, topic_jobs
+from sensorflow.plans import audit_jobs, file_jobs, fleet_jobs, store_jobs, topic_jobs
 from sensorflow.session import staged
 from sensorflow.sources import tables
 from tests.helpers import new_dir, topic_rows, write_table, write_topic
@@ -58,3 +58,11 @@ def test_upsert_follows_the_table(spark, small_parts):
     assert table.rdd.getNumPartitions() > 50
     rows = {(r.id, r.timestamp): r.temperature for r in table.collect()}
     assert len(rows) == 1002 and rows["s1", 1] == 6 and rows["old", 1] == 8
+
+
+def test_routes_follow_the_table(spark, small_parts):
+    folder = new_dir()
+    write_table(folder, "sensor_files", pd.DataFrame({"path": "a.txt", "line_no": [*range(1000), 0], "value": [*LINES, LINES[0]]}))
+    merged = file_jobs.route_then_union(spark, folder)
+    assert merged.rdd.getNumPartitions() >= 50
+    assert sorted(r.line_no for r in merged.collect()) == list(range(1000))
