@@ -7,10 +7,10 @@ lies in every window whose start is a multiple of ``slide`` in
 Event time here is an integer count of seconds (or milliseconds) taken from
 the reading, so windows are computed with integer arithmetic and any value
 in bigint range works, including readings whose clock is wildly wrong.
-Each row is expanded to its ``ceil(size / slide)`` windows and reduced with
-a partial (map-side) aggregate before the shuffle, so the shuffle carries at
-most one row per key and window per input split, and a hot sensor is
-pre-aggregated instead of landing whole in one task.
+Each row is expanded to its ``ceil(size / slide)`` windows.  With ``parts`` these
+rows are dealt into so many parts by key and window, which spreads a hot sensor
+over its windows and keeps a task's groups few, however many rows there are.
+Without it they are grouped per input split first.
 """
 
 from __future__ import annotations
@@ -51,22 +51,24 @@ def assign_windows(df: DataFrame, time_col: str, size: int, slide: int | None =
 
 def windowed_min(readings: DataFrame, size: int, slide: int | None = None,
                  key: str = "id", time_col: str = "timestamp",
-                 value_col: str = "temperature") -> DataFrame:
+                 value_col: str = "temperature", parts: int | None = None) -> DataFrame:
     """Minimum per key and integer-time window; NaN if any value is NaN.
 
     Output: ``key, window_start, window_end, min_temperature``.
     """
     win = assign_windows(readings.select(key, time_col, value_col), time_col, size, slide)
-    return win.groupBy(key, "window_start", "window_end").agg(
+    dealt = win.repartition(parts, key, "window_start") if parts else win
+    return dealt.groupBy(key, "window_start", "window_end").agg(
         nan_min(F.col(value_col)).alias(MIN_TEMPERATURE))
 
 
 def windowed_stats(readings: DataFrame, size: int, slide: int | None = None,
                    key: str = "id", time_col: str = "timestamp",
-                   value_col: str = "temperature") -> DataFrame:
+                   value_col: str = "temperature", parts: int | None = None) -> DataFrame:
     """Count, minimum and maximum per key and window (NaN-propagating)."""
     win = assign_windows(readings.select(key, time_col, value_col), time_col, size, slide)
-    return win.groupBy(key, "window_start", "window_end").agg(
+    dealt = win.repartition(parts, key, "window_start") if parts else win
+    return dealt.groupBy(key, "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("readings"),
         nan_min(F.col(value_col)).alias(MIN_TEMPERATURE),
         F.max(F.col(value_col)).alias("max_temperature"),

@@ -100,7 +100,8 @@ def count_sliding_min_files(spark: SparkSession, data_dir: str, slices: int | No
 def files_event_time_sliding_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding event-time minimum per sensor from landing-file readings."""
     readings = common.file_readings(spark, data_dir, deduplicate=False)
-    return windows.windowed_min(readings, defaults.WINDOW_SECONDS, defaults.SLIDE_SECONDS)
+    return windows.windowed_min(readings, defaults.WINDOW_SECONDS, defaults.SLIDE_SECONDS,
+                                parts=common.file_parts(spark, data_dir))
 
 
 def union_file_and_topic_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,11 @@ def test_routes_follow_the_table(spark, small_parts):
     merged = file_jobs.route_then_union(spark, folder)
     assert merged.rdd.getNumPartitions() >= 50
     assert sorted(r.line_no for r in merged.collect()) == list(range(1000))
+
+
+def test_windows_follow_the_table(spark, small_parts):
+    folder = new_dir()
+    write_topic(folder, topic_rows(LINES) + topic_rows(LINES[:1]))
+    stats = topic_jobs.event_time_sliding_stats(spark, folder)
+    assert stats.rdd.getNumPartitions() >= 50
+    assert sum(r.readings for r in stats.collect()) == 3 * 1000
