@@ -204,8 +204,8 @@ def count_tumbling_min(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     numbered = positions(df.select(*keys, scan.SLICE, *[c for c in order if c != value], value), keys, order)
     numbered = numbered.withColumn("window_no", F.floor((F.col(IDX) - 1) / size).cast("bigint"))
-    dealt = numbered.repartition(parts, *keys, "window_no") if parts else numbered
-    return (dealt.groupBy(*keys, "window_no").agg(F.count("*").alias("_n"), nan_min(F.col(value)).alias(out_value))
+    return (scan.dealt(numbered, parts, *keys, "window_no").groupBy(*keys, "window_no")
+            .agg(F.count("*").alias("_n"), nan_min(F.col(value)).alias(out_value))
             .where(F.col("_n") == size).drop("_n"))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.numbers import nan_min
+from sensorflow.operators.scan import dealt
 
 MIN_TEMPERATURE = "min_temperature"
 
@@ -57,8 +58,7 @@ def windowed_min(readings: DataFrame, size: int, slide: int | None = None,
     Output: ``key, window_start, window_end, min_temperature``.
     """
     win = assign_windows(readings.select(key, time_col, value_col), time_col, size, slide)
-    dealt = win.repartition(parts, key, "window_start") if parts else win
-    return dealt.groupBy(key, "window_start", "window_end").agg(
+    return dealt(win, parts, key, "window_start").groupBy(key, "window_start", "window_end").agg(
         nan_min(F.col(value_col)).alias(MIN_TEMPERATURE))
 
 
@@ -67,8 +67,7 @@ def windowed_stats(readings: DataFrame, size: int, slide: int | None = None,
                    value_col: str = "temperature", parts: int | None = None) -> DataFrame:
     """Count, minimum and maximum per key and window (NaN-propagating)."""
     win = assign_windows(readings.select(key, time_col, value_col), time_col, size, slide)
-    dealt = win.repartition(parts, key, "window_start") if parts else win
-    return dealt.groupBy(key, "window_start", "window_end").agg(
+    return dealt(win, parts, key, "window_start").groupBy(key, "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("readings"),
         nan_min(F.col(value_col)).alias(MIN_TEMPERATURE),
         F.max(F.col(value_col)).alias("max_temperature"),

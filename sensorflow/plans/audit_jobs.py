@@ -78,7 +78,8 @@ def warming_episodes(spark: SparkSession, data_dir: str, slices: int | None = No
         F.max(low).alias("recovered_at"), F.count(low).alias("ended"))
     # A low reading alone ends an episode only if that began in an earlier slice.
     placed = keyed.running_totals(pieces, common.SENSOR, ["before"], {"lows": F.col("ended")}).where("readings > 0 or before = 0")
-    episodes = placed.withColumn("lows", F.col("lows") - F.col("ended")).repartition(slices, "id", "lows").groupBy("id", "lows").agg(
+    placed = placed.withColumn("lows", F.col("lows") - F.col("ended"))
+    episodes = scan.dealt(placed, slices, "id", "lows").groupBy("id", "lows").agg(
         F.min("started_at").alias("started_at"), F.max("last_high_at").alias("last_high_at"), F.sum("readings").alias("readings"),
         F.max("peak_temperature").alias("peak_temperature"), F.max("recovered_at").alias("recovered_at")).where("readings > 0")
     return keyed.positions(scan.sliced(episodes, common.SENSOR, ["lows"], slices), common.SENSOR, ["lows"]).select(

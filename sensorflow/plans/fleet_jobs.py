@@ -39,7 +39,8 @@ def warming_sensors_over_time(spark: SparkSession, data_dir: str, lasts: int = S
     readings = common.topic_readings(spark, data_dir, deduplicate=False)
     last = F.max_by("temperature", F.struct(*TOPIC_ARRIVAL_ORDER))
     # Complements run backwards in time, so that the row before is the sensor's next reading.
-    seconds = readings.repartition(slices, "id", "timestamp").groupBy("id", "timestamp").agg(last.alias("temperature")).withColumn("_back", F.bitwise_not("timestamp"))
+    seconds = scan.dealt(readings, slices, "id", "timestamp").groupBy("id", "timestamp").agg(
+        last.alias("temperature")).withColumn("_back", F.bitwise_not("timestamp"))
     followed = keyed.previous_value(scan.sliced(seconds, common.SENSOR, ["_back"], slices), common.SENSOR, ["_back"], "timestamp", "_next")
     high = is_high(F.col("temperature"), defaults.HIGH_THRESHOLD).cast("int")
     change = lambda second, sign: F.struct(second.alias("since"), (high * sign).alias("warmer"), ((1 - high) * sign).alias("cooler"))

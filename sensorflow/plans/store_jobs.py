@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.numbers import java_double_text
+from sensorflow.operators import scan
 from sensorflow.plans import common, defaults
 from sensorflow.plans.reference_sql import TOPIC_READINGS_CTE
 from sensorflow.sources.tables import read_table
@@ -47,8 +48,8 @@ def stored_readings_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table after upserting by (id, timestamp), the last
     arriving record winning."""
-    latest = (common.topic_readings(spark, data_dir, deduplicate=False)
-              .repartition(common.topic_parts(spark, data_dir), "id", "timestamp").groupBy("id", "timestamp")
+    readings = common.topic_readings(spark, data_dir, deduplicate=False)
+    latest = (scan.dealt(readings, common.topic_parts(spark, data_dir), "id", "timestamp").groupBy("id", "timestamp")
               .agg(F.max_by(F.col("temperature"), F.struct(*ARRIVAL)).alias("temperature")))
     kept = _stored(spark, data_dir).join(latest.select("id", "timestamp"), ["id", "timestamp"], "left_anti")
     return kept.unionByName(latest)
