@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sensorflow.operators import scan
 from sensorflow.plans import audit_jobs, file_jobs, fleet_jobs, store_jobs, topic_jobs
@@ -50,6 +51,13 @@ def test_ordered_scan_follows_the_table(spark, monkeypatch, small_parts, job):
     assert got == sorted(map(str, job(spark, folder, slices=1).collect()))
 
 
+def test_a_task_gets_one_slice(spark):
+    rows = spark.range(1000).selectExpr("id % 7 AS sensor", "id")
+    dealt = scan.sliced(rows, ["sensor"], ["id"], 50, distinct=True)
+    held = dealt.groupBy(F.spark_partition_id()).agg(F.count_distinct(scan.SLICE).alias("slices"), F.count("*").alias("rows")).collect()
+    assert len(held) >= 40 and {r.slices for r in held} == {1} and sum(r["rows"] for r in held) == 1000
+
+
 def test_upsert_follows_the_table(spark, small_parts):
     folder = new_dir()
     write_topic(folder, topic_rows(LINES + ["s1, 1, 5", "s1, 1, 6"]))
