@@ -26,7 +26,7 @@ The folds:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -150,6 +150,15 @@ def _min_or_nan(values: Column) -> Column:
     return F.when(F.exists(values, F.isnan), F.lit(NAN)).otherwise(F.array_min(values))
 
 
+def _handed_list(name: str, values: Column, n: int, pick: Callable[[Column, Column], Column]) -> tuple[dict[str, Column], Column]:
+    """Summary of a slice that picks one row's list of up to ``n`` values, and the list made of it.
+
+    The values are summed up one by one: Spark sorts all rows of an input split to aggregate lists.
+    """
+    parts = {f"{name}{i}": pick(F.get(values, F.lit(i)), F.col(_POS)) for i in range(n)}
+    return parts, F.filter(F.array(*parts), F.isnotnull)
+
+
 def count_sliding_min(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str = "temperature",
                       size: int = 3, out_value: str = "min_temperature") -> DataFrame:
     """Minimum of each row's value and the ``size - 1`` rows of its key
@@ -158,13 +167,15 @@ def count_sliding_min(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     local = df.withColumns({_POS: F.row_number().over(window),
                             "_last": F.collect_list(value).over(window.rowsBetween(1 - size, 0))})
 
+    summary, tail = _handed_list("_tail", F.col("_last"), size, F.max_by)
+
     def hand_on(sums: DataFrame, slices) -> DataFrame:
         # A slice may hold fewer than size - 1 of the key's rows, so look back over several.
         none = F.array().cast("array<double>")
-        earlier = F.concat(*[F.coalesce(F.lag("_tail", back).over(slices), none) for back in range(size - 1, 0, -1)], none)
+        earlier = F.concat(*[F.coalesce(F.lag(tail, back).over(slices), none) for back in range(size - 1, 0, -1)], none)
         return sums.withColumn("_earlier", earlier)
 
-    out = scan.with_neighbours(local, keys, {"_tail": F.max_by("_last", _POS)}, hand_on)
+    out = scan.with_neighbours(local, keys, summary, hand_on)
     joined = F.concat(F.coalesce("_earlier", F.array().cast("array<double>")), F.col("_last"))
     # The slice's own rows are all in _last, up to ``size`` of them.
     wanted = F.when(F.col(_POS) >= size, F.col("_last")).otherwise(
@@ -178,16 +189,15 @@ def values_around(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     local = df.withColumns({
         _POS: F.row_number().over(window), "_before": F.collect_list(value).over(window.rowsBetween(-reach, -1)),
         "_after": F.collect_list(value).over(window.rowsBetween(0, reach))})
-    summary = {"_head": F.min_by(F.slice("_after", 1, reach), _POS),
-               "_tail": F.max_by(_last(F.concat("_before", F.slice("_after", 1, 1)), reach), _POS),
-               "_n": F.count("*")}
+    heads, head = _handed_list("_head", F.col("_after"), reach, F.min_by)
+    tails, tail = _handed_list("_tail", _last(F.concat("_before", F.slice("_after", 1, 1)), reach), reach, F.max_by)
 
     def hand_on(sums: DataFrame, slices) -> DataFrame:
         # A slice may hold fewer than ``reach`` of the key's rows, so look over several.
-        beside = lambda move, name: [F.coalesce(move(name, i).over(slices), none) for i in range(1, reach + 1)]
-        return sums.withColumns({"_earlier": F.concat(*beside(F.lag, "_tail")[::-1]), "_later": F.concat(*beside(F.lead, "_head"))})
+        beside = lambda move, values: [F.coalesce(move(values, i).over(slices), none) for i in range(1, reach + 1)]
+        return sums.withColumns({"_earlier": F.concat(*beside(F.lag, tail)[::-1]), "_later": F.concat(*beside(F.lead, head))})
 
-    joined = scan.with_neighbours(local, keys, summary, hand_on)
+    joined = scan.with_neighbours(local, keys, {**heads, **tails}, hand_on)
     before, after = F.concat(F.coalesce("_earlier", none), "_before"), F.concat("_after", F.coalesce("_later", none))
     return joined.withColumn(out, F.concat(_last(before, reach), F.slice(after, 1, reach + 1))).drop(
         _POS, "_before", "_after", "_earlier", "_later", scan.SLICE)

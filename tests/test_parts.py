@@ -58,6 +58,14 @@ def test_a_task_gets_one_slice(spark):
     assert len(held) >= 40 and {r.slices for r in held} == {1} and sum(r["rows"] for r in held) == 1000
 
 
+@pytest.mark.parametrize("job", [topic_jobs.count_sliding_min, fleet_jobs.temperature_spikes], ids=lambda job: job.__name__)
+def test_slices_are_summed_up_without_sorting_their_rows(spark, small_parts, job):
+    folder = new_dir()
+    write_topic(folder, topic_rows(LINES))
+    plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_upsert_follows_the_table(spark, small_parts):
     folder = new_dir()
     write_topic(folder, topic_rows(LINES + ["s1, 1, 5", "s1, 1, 6"]))
