temperature_spikes: test readings before they are staged

Symptom: Every reading was staged with the lists of its neighbours' temperatures and then read twice, though few readings are spikes.
Evidence: Of 3.42 million records, 3,360,650 rows were staged and read again for the slice sums and for the final join, which gave 9,119 spikes. 16,972,387 rows were read, with 836 CPU seconds a GB.
Fix: A reading with all its neighbours in its own slice is tested there. Only spikes and each sensor's first and last two readings of a slice are staged.
Effect: at 1 GB of input CPU 834 -> 753 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.39 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3795 -> 3165 s, shuffle 9.52 -> 9.52 GB, spill 0.00 -> 0.00 GB, read 18.51 -> 8.53 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 887 -> 740 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.39 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -183,12 +183,21 @@ def count_sliding_min(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return out.withColumn(out_value, _min_or_nan(wanted)).drop(_POS, "_last", "_earlier", scan.SLICE)
 
 
-def values_around(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, reach: int, out: str) -> DataFrame:
-    """Add the values of each row and up to ``reach`` rows of its key on either side."""
+def values_around(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, reach: int, out: str,
+                  where: Column | None = None) -> DataFrame:
+    """Add the values of each row and up to ``reach`` rows of its key on either side.
+
+    ``where`` keeps only rows that meet a condition on these values.  A row with all its
+    neighbours in its own slice is tested before it is staged.  The key's first and last
+    rows of a slice are staged in any case: other slices need them, and may complete them.
+    """
     window, none = scan.in_slice(keys, order), F.array().cast("array<double>")
     local = df.withColumns({
         _POS: F.row_number().over(window), "_before": F.collect_list(value).over(window.rowsBetween(-reach, -1)),
         "_after": F.collect_list(value).over(window.rowsBetween(0, reach))})
+    if where is not None:
+        incomplete = (F.size("_before") < reach) | (F.size("_after") <= reach)
+        local = local.withColumn(out, F.concat("_before", "_after")).where(incomplete | where).drop(out)
     heads, head = _handed_list("_head", F.col("_after"), reach, F.min_by)
     tails, tail = _handed_list("_tail", _last(F.concat("_before", F.slice("_after", 1, 1)), reach), reach, F.max_by)
 
@@ -199,8 +208,8 @@ def values_around(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
 
     joined = scan.with_neighbours(local, keys, {**heads, **tails}, hand_on)
     before, after = F.concat(F.coalesce("_earlier", none), "_before"), F.concat("_after", F.coalesce("_later", none))
-    return joined.withColumn(out, F.concat(_last(before, reach), F.slice(after, 1, reach + 1))).drop(
-        _POS, "_before", "_after", "_earlier", "_later", scan.SLICE)
+    around = joined.withColumn(out, F.concat(_last(before, reach), F.slice(after, 1, reach + 1)))
+    return (around if where is None else around.where(where)).drop(_POS, "_before", "_after", "_earlier", "_later", scan.SLICE)
 
 
 def count_tumbling_min(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str = "temperature",

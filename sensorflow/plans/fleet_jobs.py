@@ -57,14 +57,13 @@ def temperature_spikes(spark: SparkSession, data_dir: str, degrees: float = SPIK
     order = ["timestamp", *TOPIC_ARRIVAL_ORDER]
     readings = common.topic_readings(spark, data_dir, deduplicate=False).where(_finite())
     dealt = scan.sliced(readings, common.SENSOR, order, slices or common.topic_parts(spark, data_dir), distinct=True)
-    around = keyed.values_around(dealt, common.SENSOR, order, "temperature", 2, "_around")
     values, n = F.array_sort("_around"), F.size("_around")
     # Halved first, so that the sum of two huge values stays finite.
     median = F.when(n % 2 == 1, F.get(values, F.floor(n / 2).cast("int"))).otherwise(
         F.get(values, (n / 2 - 1).cast("int")) / 2 + F.get(values, (n / 2).cast("int")) / 2)
-    return around.where(n >= 3).withColumn("expected_temperature", median).where(
-        F.abs(F.col("temperature") - F.col("expected_temperature")) > degrees).select(
-        "partition", "offset", "id", "timestamp", "temperature", "expected_temperature")
+    spike = (n >= 3) & (F.abs(F.col("temperature") - median) > degrees)
+    return keyed.values_around(dealt, common.SENSOR, order, "temperature", 2, "_around", spike).select(
+        "partition", "offset", "id", "timestamp", "temperature", median.alias("expected_temperature"))
 
 
 def _compatible(name: str) -> Column:
