@@ -200,6 +200,23 @@ def test_status_job_prints_every_line_once(spark, monkeypatch):
         assert sorted(r.value for r in spark.read.text(f"{out}/{label}").collect()) == sorted(e[3] for e in expected if e[2] == label)
 
 
+def test_status_texts_are_written_from_their_own_lines(spark):
+    # Made-up lines: a sensor without a name, a line twice, lines that are no readings, and no high reading.
+    folder, out, setting = new_dir("status-"), new_dir("status-out-"), "spark.sql.maxConcurrentOutputFileWriters"
+    table = pd.DataFrame({"path": ["a"] * 5, "line_no": range(1, 6), "value": [", 1, 2", None, "s, 5, 30", "", "s, x, 1"]})
+    write_table(folder, "sensor_files", pd.concat([table, table.iloc[:3]]))
+    before = spark.conf.get(setting)
+    lines = live_jobs.status_lines(read_table_stream(spark, folder, "sensor_files"))
+    runner.run_for_each_batch(lines, partial(live_jobs.write_labels, out), f"{out}/checkpoint", mode="append")
+    held = spark.read.parquet(f"{out}/lines")
+    assert {name for name in os.listdir(f"{out}/lines/batch_id=0") if "=" in name} == {"label=low", "label=all", "label=coMapStream"}
+    for label, texts in {"high": 0, "low": 2, "all": 2, "coMapStream": 2}.items():
+        assert spark.read.text(f"{out}/{label}").count() == held.where(held.label == label).count() == texts
+    assert sorted(r.line for r in held.where("label <> 'coMapStream'").collect()) == [
+        "all> SensorRecord(,1,2.0)", "all> SensorRecord(s,5,30.0)", "low> SensorRecord(,1,2.0)", "low> SensorRecord(s,5,30.0)"]
+    assert spark.conf.get(setting) == before
+
+
 def test_running_word_count_stream(spark):
     # Made-up prose lines in three files.
     folder = new_dir()
